@@ -5,16 +5,20 @@ The watermark trails the greatest event time seen by ``delay_ms``; a window
 is at least ``s + size + delay``.  An event is *late* when its window closed
 before it arrived, *pending* when its window never closed, else *emitted*.
 
-The closing arrival of every window is a suffix minimum over window indexes:
-each event closes all windows up to ``start(ts - size - delay)``, so the
-first closer of window ``s`` is the least arrival key among events whose
-newest closed window is at or after ``s``.  The minimum is taken in two
-levels (within blocks of windows, then across blocks) so no task holds every
-window.
+The closing arrival of every window is a suffix minimum over window starts:
+an event with time ``t`` closes every window up to ``start(t - size - delay)``,
+so the first closer of window ``s`` is the least arrival key among events
+whose newest closed window is at or after ``s``.  Events are first reduced to
+the first arrival per distinct millisecond (map-side partial aggregation),
+and the minimum is taken in two levels, within blocks of windows and then
+across blocks, so no task holds every window and no running maximum over
+all events is needed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +26,7 @@ from chronoline.functions import window_start
 from chronoline.settings import EVENT_WINDOW_MS, WATERMARK_DELAY_MS
 
 BLOCK_WINDOWS = 4096  # windows per block of the two-level suffix minimum
+STATUSES = ("emitted", "late", "pending")
 
 
 def window_close(
@@ -29,9 +34,9 @@ def window_close(
     order: str = "seq",
     ts: str = "ts_ms",
     size_ms: int = EVENT_WINDOW_MS,
-    delay_ms: int = WATERMARK_DELAY_MS,
+    delays_ms: Sequence[int] = (WATERMARK_DELAY_MS,),
 ) -> DataFrame:
-    """One row per occupied window: ``window_start_ms, n_events, close_key``.
+    """One row per occupied window and delay: ``delay_ms, window_start_ms, n_events, close_key``.
 
     ``close_key`` is the least ``order`` value among events with
     ``ts >= window_end + delay``, or null when no event closes the window.
@@ -41,63 +46,111 @@ def window_close(
     occupied = events.groupBy(window_start(t, size_ms).alias("window_start_ms")).agg(
         F.count(F.lit(1)).alias("n_events")
     )
-    closers = events.groupBy(
-        window_start(t - (size_ms + delay_ms), size_ms).alias("window_start_ms")
-    ).agg(F.min(order).alias("_first"))
-    windows = occupied.join(closers, "window_start_ms", "full_outer").withColumn(
+    first_per_ms = events.groupBy(t.alias("_ts")).agg(F.min(order).alias("_first"))
+    delays = F.explode(F.array(*[F.lit(int(d)) for d in delays_ms])).alias("delay_ms")
+    closers = (
+        first_per_ms.select(delays, "_ts", "_first")
+        .groupBy(
+            "delay_ms",
+            window_start(F.col("_ts") - F.lit(size_ms) - F.col("delay_ms"), size_ms).alias(
+                "window_start_ms"
+            ),
+        )
+        .agg(F.min("_first").alias("_first"))
+    )
+    occupied_per_delay = occupied.select(delays, "window_start_ms", "n_events")
+    windows = occupied_per_delay.join(closers, ["delay_ms", "window_start_ms"], "full_outer").withColumn(
         "_block", window_start(F.col("window_start_ms"), size_ms * BLOCK_WINDOWS)
     )
-    newest_first = Window.partitionBy("_block").orderBy(F.desc("window_start_ms")).rowsBetween(
-        Window.unboundedPreceding, 0
+    newest_first = (
+        Window.partitionBy("delay_ms", "_block")
+        .orderBy(F.desc("window_start_ms"))
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
     in_block = windows.withColumn("_local", F.min("_first").over(newest_first))
     later_blocks = (
-        windows.groupBy("_block")
+        windows.groupBy("delay_ms", "_block")
         .agg(F.min("_first").alias("_block_first"))
         .withColumn(
             "_later",
             F.min("_block_first").over(
-                Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy("delay_ms")
+                .orderBy(F.desc("_block"))
+                .rowsBetween(Window.unboundedPreceding, -1)
             ),
         )
-        .select("_block", "_later")
+        .select("delay_ms", "_block", "_later")
     )
     return (
         in_block.where(F.col("n_events").isNotNull())
-        .join(later_blocks, "_block")
-        .select(
-            "window_start_ms",
-            "n_events",
-            F.least("_local", "_later").alias("close_key"),
-        )
+        .join(later_blocks, ["delay_ms", "_block"])
+        .select("delay_ms", "window_start_ms", "n_events", F.least("_local", "_later").alias("close_key"))
+    )
+
+
+def status_of(order: str, close: str) -> F.Column:
+    return (
+        F.when(F.col(close).isNull(), "pending")
+        .when(F.col(order) > F.col(close), "late")
+        .otherwise("emitted")
     )
 
 
 def classify(
     events: DataFrame,
-    closes: DataFrame,
     order: str = "seq",
     ts: str = "ts_ms",
     size_ms: int = EVENT_WINDOW_MS,
+    delay_ms: int = WATERMARK_DELAY_MS,
 ) -> DataFrame:
     """Add ``window_start_ms`` and ``status`` (emitted, late or pending) to each event."""
-    keyed = events.withColumn("window_start_ms", window_start(F.col(ts), size_ms))
-    close = closes.select("window_start_ms", F.col("close_key").alias("_close"))
-    return (
-        keyed.join(close, "window_start_ms")
-        .withColumn(
-            "status",
-            F.when(F.col("_close").isNull(), "pending")
-            .when(F.col(order) > F.col("_close"), "late")
-            .otherwise("emitted"),
-        )
-        .drop("_close")
+    closes = window_close(events, order, ts, size_ms, (delay_ms,)).select(
+        "window_start_ms", F.col("close_key").alias("_close")
     )
+    keyed = events.withColumn("window_start_ms", window_start(F.col(ts), size_ms))
+    return keyed.join(closes, "window_start_ms").withColumn("status", status_of(order, "_close")).drop("_close")
 
 
-def status_counts(classified: DataFrame, groups: list[str]) -> DataFrame:
+def status_counts(classified: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``n_emitted, n_late, n_pending`` per group, from ``classify`` output."""
-    def n(status: str):
-        return F.count(F.when(F.col("status") == status, 1)).alias(f"n_{status}")
+    return classified.groupBy(*groups).agg(
+        *[F.count(F.when(F.col("status") == s, 1)).alias(f"n_{s}") for s in STATUSES]
+    )
+
 
-    return classified.groupBy(*groups).agg(n("emitted"), n("late"), n("pending"))
+def delay_sweep(
+    events: DataFrame,
+    delays_ms: Sequence[int],
+    order: str = "seq",
+    ts: str = "ts_ms",
+    size_ms: int = EVENT_WINDOW_MS,
+) -> DataFrame:
+    """Emitted, late and pending counts for each watermark delay, in one pass.
+
+    Closing keys for all delays are pivoted into one row per window, so the
+    events are joined to the windows once rather than once per delay.
+    """
+    closes = window_close(events, order, ts, size_ms, delays_ms)
+    wide = closes.groupBy("window_start_ms").pivot("delay_ms", [int(d) for d in delays_ms]).agg(
+        F.first("close_key")
+    )
+    wide = wide.select("window_start_ms", *[F.col(str(int(d))).alias(f"_c{int(d)}") for d in delays_ms])
+    keyed = events.select(order, window_start(F.col(ts), size_ms).alias("window_start_ms"))
+    joined = keyed.join(wide, "window_start_ms")
+    sums = []
+    for d in delays_ms:
+        st = status_of(order, f"_c{int(d)}")
+        sums += [F.count(F.when(st == s, 1)).alias(f"{s}_{int(d)}") for s in STATUSES]
+    totals = joined.agg(*sums)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(int(d)).cast("bigint").alias("delay_ms"),
+                *[F.col(f"{s}_{int(d)}").alias(f"n_{s}") for s in STATUSES],
+            )
+            for d in delays_ms
+        ]
+    )
+    out = totals.select(F.inline(rows))
+    total = F.col("n_emitted") + F.col("n_late") + F.col("n_pending")
+    return out.withColumn("late_fraction", F.col("n_late") / total)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoline.functions import render_text, window_start, wire_line
-from chronoline.operators.lateness import classify, window_close
+from chronoline.operators.lateness import classify
 from chronoline.operators.ordering import collect_items, item_struct, positions, sort_items
 from chronoline.plans import inputs
 from chronoline.plans.inputs import WITH_CLASSIFIED, WITH_MUTATIONS, WITH_TIMED
@@ -51,8 +51,7 @@ def replay_rows(
 ) -> DataFrame:
     """Replay-mode event-time reorder: only emitted events, late ones dropped."""
     base = events.select("id", "operation", "ts_ms", "seq")
-    closes = window_close(base, "seq", "ts_ms", size_ms, delay_ms)
-    emitted = classify(base, closes, "seq", "ts_ms", size_ms).where(F.col("status") == "emitted")
+    emitted = classify(base, "seq", "ts_ms", size_ms, delay_ms).where(F.col("status") == "emitted")
     windowed = emitted.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
     return order_in_windows(windowed).select(*ORDERED_COLUMNS)
 

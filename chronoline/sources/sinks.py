@@ -16,6 +16,7 @@ def write_table(
     name: str,
     path: str | None = None,
     sort_within: Sequence[str] | None = None,
+    partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write ``df`` as a Parquet table and return the table read back.
 
@@ -26,7 +27,12 @@ def write_table(
     spark = df.sparkSession
     target = path or fresh_path(spark, name)
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    out.write.mode("errorifexists").parquet(target)
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    if partition_by:
+        return spark.read.parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 
 

@@ -77,11 +77,15 @@ def item_struct(ts: str = "ts_ms", seq: str = "seq", operation: str = "operation
     )
 
 
-def collect_items(df: DataFrame, groups: Sequence[str], item: Column | None = None) -> DataFrame:
-    """Per group: ``n_items`` and ``items``, every event once per row, unspecified order."""
-    item = item_struct() if item is None else item
+def collect_items(df: DataFrame, groups: Sequence[str], seq: str = "seq") -> DataFrame:
+    """Per group: ``n_items`` and ``items`` in arrival (``seq``) order, copies kept.
+
+    This is the list an append-only accumulator builds, before any sorting
+    by event time.
+    """
+    arrived = F.sort_array(F.collect_list(F.struct(F.col(seq).alias("_k"), item_struct(seq=seq).alias("_v"))))
     return df.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n_items"), F.collect_list(item).alias("items")
+        F.count(F.lit(1)).alias("n_items"), F.transform(arrived, lambda x: x["_v"]).alias("items")
     )
 
 
@@ -90,12 +94,13 @@ def sort_items(items: ColumnLike) -> Column:
     return F.sort_array(_col(items))
 
 
-def merge_lists(df: DataFrame, groups: Sequence[str], items: str = "items") -> DataFrame:
-    """Concatenate stored lists per group: ``n_partials, n_items, items``."""
+def merge_lists(df: DataFrame, groups: Sequence[str], items: str = "items", order: str = "partial_id") -> DataFrame:
+    """Concatenate stored lists per group in ``order``: ``n_partials, n_items, items``."""
+    parts = F.sort_array(F.collect_list(F.struct(F.col(order).alias("_k"), F.col(items).alias("_v"))))
     return df.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n_partials"),
         F.sum(F.size(items)).cast("bigint").alias("n_items"),
-        F.flatten(F.collect_list(items)).alias("items"),
+        F.flatten(F.transform(parts, lambda x: x["_v"])).alias("items"),
     )
 
 

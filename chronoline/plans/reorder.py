@@ -84,16 +84,19 @@ def reorder_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collect_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (id, 5 s window): every event as a list in unspecified order."""
+    """Per (id, 5 s window): every event as a list in arrival order, before sorting."""
     windowed = with_window(inputs.timed(spark, tables_dir), "ts_ms", EVENT_WINDOW_MS)
-    lists = collect_items(windowed, ["id", "window_start_ms", "window_end_ms"], item_struct())
+    lists = collect_items(windowed, ["id", "window_start_ms", "window_end_ms"])
     return lists.select("id", "window_start_ms", "window_end_ms", "n_items", "items")
 
 
 def sort_window_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (id, 5 s window): the events as one list sorted by time, then seq."""
-    lists = collect_window(spark, tables_dir)
-    return lists.withColumn("items", sort_items("items"))
+    windowed = with_window(inputs.timed(spark, tables_dir), "ts_ms", EVENT_WINDOW_MS)
+    lists = windowed.groupBy("id", "window_start_ms", "window_end_ms").agg(
+        F.count(F.lit(1)).alias("n_items"), sort_items(F.collect_list(item_struct())).alias("items")
+    )
+    return lists
 
 
 def tied_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,3 +231,8 @@ EXPORT_REORDERED_LINES_SQL = "WITH ordered AS (" + REORDER_EVENT_TIME_SQL + """)
 SELECT id, window_start_ms, pos, id || ',' || operation || ',' || ts_ms AS line,
        encode(id || ',' || operation || ',' || ts_ms) AS payload
 FROM ordered"""
+
+COLLECT_WINDOW_SQL = WITH_TIMED + """
+SELECT id, window_start_ms, window_start_ms + 5000 AS window_end_ms, count(*) AS n_items,
+       list({'ts_ms': ts_ms, 'seq': seq, 'operation': operation} ORDER BY seq, ts_ms, operation) AS items
+FROM timed GROUP BY id, window_start_ms"""

@@ -35,6 +35,19 @@ STREAM_RECORDS_SCHEMA = StructType(
 STARTING_POSITIONS = ("earliest", "latest")
 
 
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream source can watch.
+
+    File stream sources watch a folder or a glob pattern.  A table stored as
+    a single file is watched through a glob that matches exactly that file.
+    """
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_stream_records(spark: SparkSession, path: str) -> DataFrame:
     """Stored records as a batch table, with the declared schema."""
     return spark.read.schema(STREAM_RECORDS_SCHEMA).parquet(path)
@@ -68,7 +81,7 @@ def read_stream_records_stream(
         reader = reader.option("startingOffsets", starting)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(stream_source_path(spark, path) if fmt in ("parquet", "json", "csv", "text", "orc") else path)
 
 
 def scan_records(records: DataFrame) -> DataFrame:

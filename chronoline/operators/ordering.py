@@ -28,31 +28,41 @@ def positions(
     df: DataFrame,
     groups: Sequence[str],
     bucket: ColumnLike,
-    tiebreak: Sequence[ColumnLike],
+    tiebreak: Sequence[str],
     pos: str = "pos",
 ) -> DataFrame:
     """Add ``pos``: 0-based rank within ``groups`` by ``(bucket, *tiebreak)``.
 
+    ``tiebreak`` names columns compared ascending, nulls first.
+
     ``groups`` columns and ``bucket`` must be non-null (callers map nulls to a
     sentinel bucket and keep the null in ``tiebreak``).  Rows equal in every
     key take adjacent positions in an arbitrary order among themselves.
     """
     groups = list(groups)
-    keyed = df.withColumn("_bucket", _col(bucket))
+    tiebreak = list(tiebreak)
+    rest = [c for c in df.columns if c not in groups and c not in tiebreak]
+    # Tiebreak columns lead the packed row, so ordering by the whole struct
+    # orders by them (later fields only break ties among otherwise equal
+    # rows).  Both branches below need the whole struct, so their plans match
+    # and the shuffle of the full rows runs once and is reused.
+    packed = df.select(
+        *groups, _col(bucket).alias("_bucket"), F.struct(*tiebreak, *rest).alias("_row")
+    )
     keys = [*groups, "_bucket"]
-    # One exchange of the full rows; the count below and the join reuse it.
-    spread = keyed.repartition(*keys)
-    counts = spread.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    bucket_rows = Window.partitionBy(*keys)
+    ranked = (
+        packed.repartition(*keys)
+        .withColumn("_in", F.row_number().over(bucket_rows.orderBy(F.col("_row").asc_nulls_first())))
+        .withColumn("_n", F.count(F.lit(1)).over(bucket_rows))
     )
+    counts = ranked.where(F.col("_in") == 1).select(*keys, "_n")
+    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     first_pos = counts.select(*keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first"))
-    within = Window.partitionBy(*keys).orderBy(*[_col(c) for c in tiebreak])
-    return (
-        spread.join(first_pos, keys)
-        .withColumn(pos, (F.col("_first") + F.row_number().over(within) - 1).cast("bigint"))
-        .drop("_bucket", "_first")
+    out = ranked.join(first_pos, keys).select(
+        *groups, "_row.*", (F.col("_first") + F.col("_in") - 1).cast("bigint").alias(pos)
     )
+    return out.select(*df.columns, pos)
 
 
 def positions_single_pass(

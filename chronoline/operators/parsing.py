@@ -33,7 +33,11 @@ def parse_mutations(lines: DataFrame, value: str = "value", keep: list[str] | No
 def valid_mutations(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Only well-formed lines, as ``id, operation, ts_ms, *keep``; rejects vanish silently."""
     keep = ["seq", "arrival_ms"] if keep is None else keep
-    parsed = lines.select(parse_line(F.col(value)).alias("_m"), *keep).where(F.col("_m").isNotNull())
+    # Exploding a list of zero or one parsed rows drops rejects without a
+    # Filter, so later filters on the parsed fields stay above the parse
+    # instead of being pushed below it with the whole parse repeated inside.
+    one_or_none = F.filter(F.array(parse_line(F.col(value))), lambda m: m.isNotNull())
+    parsed = lines.select(F.explode(one_or_none).alias("_m"), *keep)
     return parsed.select("_m.id", "_m.operation", "_m.ts_ms", *keep)
 
 

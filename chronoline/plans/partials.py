@@ -75,7 +75,7 @@ def finish_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
         items,
         ["id", "window_start_ms"],
         bucket,
-        [F.col("ts_ms").asc_nulls_first(), F.col("seq").asc_nulls_first(), F.col("operation").asc_nulls_first()],
+        ["ts_ms", "seq", "operation"],
     )
     # A window's end is stored on each partial; all partials of a window agree.
     rows = ordered.select("id", "window_start_ms", "window_end_ms", "pos", "ts_ms", "seq", "operation")

@@ -37,7 +37,7 @@ def with_window(df: DataFrame, on: str, size_ms: int) -> DataFrame:
 
 def order_in_windows(events: DataFrame, ts: str = "ts_ms", seq: str = "seq") -> DataFrame:
     """Positions within (id, window) by event time, ties by arrival ``seq``."""
-    return positions(events, ["id", "window_start_ms"], F.col(ts), [F.col(seq)])
+    return positions(events, ["id", "window_start_ms"], F.col(ts), [seq])
 
 
 def reorder_event_time_rows(events: DataFrame, size_ms: int = EVENT_WINDOW_MS) -> DataFrame:

@@ -35,9 +35,10 @@ def positions(
 
     ``tiebreak`` names columns compared ascending, nulls first.
 
-    ``groups`` columns and ``bucket`` must be non-null (callers map nulls to a
-    sentinel bucket and keep the null in ``tiebreak``).  Rows equal in every
-    key take adjacent positions in an arbitrary order among themselves.
+    ``groups`` columns and ``bucket`` must be non-null; rows where one is null
+    are not ranked (callers map a null time to a sentinel bucket and keep the
+    null in ``tiebreak``).  Rows equal in every key take adjacent positions
+    in an arbitrary order among themselves.
     """
     groups = list(groups)
     tiebreak = list(tiebreak)
@@ -50,6 +51,13 @@ def positions(
         *groups, _col(bucket).alias("_bucket"), F.struct(*tiebreak, *rest).alias("_row")
     )
     keys = [*groups, "_bucket"]
+    # Stating the keys' non-null requirement here puts the same filter in both
+    # branches; otherwise the join's inferred filters reach them differently
+    # and the shuffle could not be shared.
+    non_null = F.col("_bucket").isNotNull()
+    for g in groups:
+        non_null = non_null & F.col(g).isNotNull()
+    packed = packed.where(non_null)
     bucket_rows = Window.partitionBy(*keys)
     ranked = (
         packed.repartition(*keys)

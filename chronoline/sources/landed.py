@@ -20,10 +20,11 @@ def read_landed_folder(spark: SparkSession, folder: str, glob: str = "*.csv") ->
     ``folder``.
     """
     files = (
-        spark.read.option("wholetext", "true")
+        spark.read.format("text")
+        .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .text(folder)
+        .load(folder)
         .select(
             F.col("value").alias("_text"),
             F.col("_metadata.file_path").alias("_full"),
@@ -31,10 +32,11 @@ def read_landed_folder(spark: SparkSession, folder: str, glob: str = "*.csv") ->
         )
     )
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    root_uri = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().toString()
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root_path = fs.makeQualified(root).toUri().getPath().rstrip("/") + "/"
     body = F.regexp_replace("_text", r"\n\z", "")
     lines = files.select(
-        F.regexp_replace("_full", "^" + _regex_quote(root_uri.rstrip("/") + "/"), "").alias("file_path"),
+        F.regexp_replace("_full", "^[^/]*/*" + _regex_quote(root_path.lstrip("/")), "").alias("file_path"),
         "file_mtime",
         F.posexplode(F.split(body, "\n", -1)).alias("_i", "value"),
         F.length("_text").alias("_len"),

@@ -33,13 +33,15 @@ def parse_line(value: Column) -> Column:
     a single split yields the fields, so each line is scanned twice at most.
     """
     parts = F.split(value, ",", -1)
-    ts = parts.getItem(2).try_cast("bigint")
+    # get() yields null past the end (ANSI mode makes getItem throw there), so
+    # the fields are safe to evaluate in any order on any line.
+    ts = F.get(parts, 2).try_cast("bigint")
     ok = value.rlike(LINE_PATTERN) & ts.isNotNull()
     return F.when(
         ok,
         F.struct(
-            parts.getItem(0).alias("id"),
-            parts.getItem(1).alias("operation"),
+            F.get(parts, 0).alias("id"),
+            F.get(parts, 1).alias("operation"),
             ts.alias("ts_ms"),
         ),
     )

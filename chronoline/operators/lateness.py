@@ -42,26 +42,32 @@ def window_close(
     ``ts >= window_end + delay``, or null when no event closes the window.
     ``order`` may be a struct column (compared field by field).
     """
-    t = F.col(ts)
-    occupied = events.groupBy(window_start(t, size_ms).alias("window_start_ms")).agg(
-        F.count(F.lit(1)).alias("n_events")
+    per_ms = events.groupBy(F.col(ts).alias("_ts")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first")
     )
-    first_per_ms = events.groupBy(t.alias("_ts")).agg(F.min(order).alias("_first"))
-    delays = F.explode(F.array(*[F.lit(int(d)) for d in delays_ms])).alias("delay_ms")
-    closers = (
-        first_per_ms.select(delays, "_ts", "_first")
-        .groupBy(
-            "delay_ms",
-            window_start(F.col("_ts") - F.lit(size_ms) - F.col("delay_ms"), size_ms).alias(
-                "window_start_ms"
-            ),
-        )
-        .agg(F.min("_first").alias("_first"))
-    )
-    occupied_per_delay = occupied.select(delays, "window_start_ms", "n_events")
-    windows = occupied_per_delay.join(closers, ["delay_ms", "window_start_ms"], "full_outer").withColumn(
-        "_block", window_start(F.col("window_start_ms"), size_ms * BLOCK_WINDOWS)
+    # Each distinct millisecond counts toward its own window and offers its
+    # first arrival to the newest window it closes, for every delay; one
+    # aggregate builds the whole (small) window table from one scan.
+    entries = []
+    for d in delays_ms:
+        d = int(d)
+        entries.append(F.struct(
+            F.lit(d).alias("delay_ms"), window_start(F.col("_ts"), size_ms).alias("window_start_ms"),
+            F.col("_n").alias("_n"), F.lit(None).cast(per_ms.schema["_first"].dataType).alias("_first"),
+        ))
+        entries.append(F.struct(
+            F.lit(d).alias("delay_ms"), window_start(F.col("_ts") - F.lit(size_ms + d), size_ms).alias("window_start_ms"),
+            F.lit(None).cast("bigint").alias("_n"), F.col("_first").alias("_first"),
+        ))
+    windows = (
+        per_ms.select(F.inline(F.array(*entries)))
+        .groupBy("delay_ms", "window_start_ms")
+        .agg(F.sum("_n").alias("n_events"), F.min("_first").alias("_first"))
+        .withColumn("_block", window_start(F.col("window_start_ms"), size_ms * BLOCK_WINDOWS))
     )
+    # One row per window and delay: stored once in the checkpoint folder so the
+    # two uses below do not each rescan the events.
+    windows = windows.checkpoint()
     newest_first = (
         Window.partitionBy("delay_ms", "_block")
         .orderBy(F.desc("window_start_ms"))

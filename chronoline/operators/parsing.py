@@ -36,9 +36,10 @@ def valid_mutations(lines: DataFrame, value: str = "value", keep: list[str] | No
     # Exploding a list of zero or one parsed rows drops rejects without a
     # Filter, so later filters on the parsed fields stay above the parse
     # instead of being pushed below it with the whole parse repeated inside.
-    one_or_none = F.filter(F.array(parse_line(F.col(value))), lambda m: m.isNotNull())
-    parsed = lines.select(F.explode(one_or_none).alias("_m"), *keep)
-    return parsed.select("_m.id", "_m.operation", "_m.ts_ms", *keep)
+    # A null list explodes to nothing, so rejects need no lambda either.
+    parsed = parse_line(F.col(value))
+    one_or_none = F.when(parsed.isNotNull(), F.array(parsed))
+    return lines.select(F.inline(one_or_none), *keep)
 
 
 def malformed_lines(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from chronoline.operators.lateness import classify, delay_sweep, status_counts, window_close
 from chronoline.plans import inputs
 from chronoline.plans.inputs import WITH_CLASSIFIED, WITH_TIMED
-from chronoline.plans.reorder import replay_rows, reorder_processing_time_rows
+from chronoline.operators.parsing import timed_events
+from chronoline.plans.reorder import order_in_windows, reorder_processing_time_rows
 from chronoline.settings import EVENT_WINDOW_MS
 from chronoline.sources.sinks import write_table
 
@@ -91,8 +92,10 @@ def compare_reorder_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each side is reduced to one row per ``seq`` by an aggregate, so the joins
     on ``seq`` meet co-partitioned inputs.
     """
-    muts = inputs.mutations(spark, tables_dir)
-    timed = inputs.timed(spark, tables_dir)
+    # Parsed once and stored: every branch below reads these columns instead
+    # of decoding and parsing the raw payloads again.
+    muts = inputs.mutations(spark, tables_dir).checkpoint()
+    timed = timed_events(muts)
     arrival = reorder_processing_time_rows(muts).groupBy("seq").agg(
         F.first("id").alias("id"),
         F.first("ts_ms").alias("ts_ms"),
@@ -100,10 +103,14 @@ def compare_reorder_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.first("window_start_ms").alias("arrival_window_ms"),
         F.min("pos").alias("arrival_pos"),
     )
-    replay = replay_rows(timed).groupBy("seq").agg(
+    labelled = classify(timed.select("id", "operation", "ts_ms", "seq"))
+    emitted = labelled.where(F.col("status") == "emitted").withColumn(
+        "window_end_ms", F.col("window_start_ms") + F.lit(EVENT_WINDOW_MS)
+    )
+    replay = order_in_windows(emitted).groupBy("seq").agg(
         F.first("window_start_ms").alias("event_window_ms"), F.min("pos").alias("event_pos")
     )
-    status = classify(timed.select("seq", "ts_ms")).groupBy("seq").agg(F.first("status").alias("status"))
+    status = labelled.groupBy("seq").agg(F.first("status").alias("status"))
     return (
         arrival.join(replay, "seq", "left")
         .join(status, "seq", "left")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoline.functions import window_start
-from chronoline.settings import EVENT_WINDOW_MS, WATERMARK_DELAY_MS
+from chronoline.settings import EVENT_WINDOW_MS, WATERMARK_DELAY_MS, checkpoint_root
 
 BLOCK_WINDOWS = 4096  # windows per block of the two-level suffix minimum
 STATUSES = ("emitted", "late", "pending")
@@ -67,6 +67,7 @@ def window_close(
     )
     # One row per window and delay: stored once in the checkpoint folder so the
     # two uses below do not each rescan the events.
+    checkpoint_root(events.sparkSession)
     windows = windows.checkpoint()
     newest_first = (
         Window.partitionBy("delay_ms", "_block")

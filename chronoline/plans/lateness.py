@@ -16,7 +16,7 @@ from chronoline.plans import inputs
 from chronoline.plans.inputs import WITH_CLASSIFIED, WITH_TIMED
 from chronoline.operators.parsing import timed_events
 from chronoline.plans.reorder import order_in_windows, reorder_processing_time_rows
-from chronoline.settings import EVENT_WINDOW_MS
+from chronoline.settings import EVENT_WINDOW_MS, checkpoint_root
 from chronoline.sources.sinks import write_table
 
 # Watermark delays compared by watermark_delay_sweep, in ms.
@@ -94,6 +94,7 @@ def compare_reorder_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     # Parsed once and stored: every branch below reads these columns instead
     # of decoding and parsing the raw payloads again.
+    checkpoint_root(spark)
     muts = inputs.mutations(spark, tables_dir).checkpoint()
     timed = timed_events(muts)
     arrival = reorder_processing_time_rows(muts).groupBy("seq").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,21 +20,24 @@ OUTPUT_DIR_CONF = "chronoline.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints, also set on the SparkContext.
 
-    Taken from ``spark.checkpoint.dir`` or the SparkContext's checkpoint dir.
-    Jobs never fall back to a machine-local folder: on a cluster every
-    executor must see what is written, so a missing setting is an error.
+    Taken from the SparkContext's checkpoint folder or ``spark.checkpoint.dir``.
+    On a cluster a missing setting is an error: every executor must see what
+    is written, so no machine-local folder will do.  Only a local-mode session
+    without one (a test or a laptop run) gets a fresh temporary folder.
     """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get().rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder configured: set spark.checkpoint.dir to a shared path"
-        )
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("no checkpoint folder configured: set spark.checkpoint.dir to a shared path")
+        root = tempfile.mkdtemp(prefix="chronoline-checkpoints-")
+    sc.setCheckpointDir(root)
+    return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ the arrival time stamped by the stream and the payload bytes.
 
 from __future__ import annotations
 
-import time
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ STREAM_RECORDS_SCHEMA = StructType(
 )
 
 STARTING_POSITIONS = ("earliest", "latest")
+FILE_FORMATS = ("parquet", "json", "csv", "text", "orc")
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -64,24 +65,28 @@ def read_stream_records_stream(
     """Records as a streaming DataFrame with the declared schema.
 
     ``starting`` picks the first records read: ``earliest`` reads what is
-    already stored, ``latest`` only what lands after the query starts (for a
-    file source, files modified after now; for Kafka-like sources it becomes
-    ``startingOffsets``).  ``fmt`` and ``options`` pass through to the source.
+    already stored, ``latest`` only records that arrive after the query
+    starts.  For Kafka-like sources ``latest`` becomes ``startingOffsets``;
+    file sources have no such option, so records stamped before the start
+    are filtered out (existing files are read once and contribute nothing;
+    land new data in a fresh folder to skip that read).  ``fmt`` and
+    ``options`` pass through to the source.
     """
     if starting not in STARTING_POSITIONS:
         raise ValueError(f"starting must be one of {STARTING_POSITIONS}, got {starting!r}")
     reader = spark.readStream.format(fmt).options(**(options or {}))
-    if fmt in ("parquet", "json", "csv", "text", "orc"):
+    is_files = fmt in FILE_FORMATS
+    if is_files:
         reader = reader.schema(STREAM_RECORDS_SCHEMA)
-        if starting == "latest":
-            reader = reader.option(
-                "modifiedAfter", time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime())
-            )
     else:
         reader = reader.option("startingOffsets", starting)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(stream_source_path(spark, path) if fmt in ("parquet", "json", "csv", "text", "orc") else path)
+    records = reader.load(stream_source_path(spark, path) if is_files else path)
+    if is_files and starting == "latest":
+        started = datetime.datetime.now(datetime.timezone.utc)
+        records = records.where(F.col("arrival_ts") >= F.lit(started))
+    return records
 
 
 def scan_records(records: DataFrame) -> DataFrame:

@@ -65,3 +65,15 @@ def test_dedupe_drops_late_copies_across_restart(spark, scratch_dir):
     run_once(start_dedupe(spark, src + "/*", out, ckpt, max_files_per_trigger=1))
     seqs = sorted(r.seq for r in spark.read.schema(STREAM_RECORDS_SCHEMA).parquet(out).collect())
     assert seqs == [0, 1, 2]
+
+
+def test_latest_start_skips_stored_records(spark, scratch_dir):
+    from chronoline.sources.records import read_stream_records_stream
+
+    src = os.path.join(scratch_dir, "src")
+    land(spark, src, 0, [(0, line("a", 1)), (1, line("b", 2))])
+    stream = read_stream_records_stream(spark, src + "/*", starting="latest")
+    query = stream.writeStream.format("memory").queryName("latest_start").trigger(availableNow=True).start()
+    query.awaitTermination(120)
+    assert query.exception() is None
+    assert spark.table("latest_start").count() == 0

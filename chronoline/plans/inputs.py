@@ -16,8 +16,21 @@ from chronoline.sources import (
 )
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster's cores.
+
+    A table stored as a few large unsplittable files reads as a few tasks;
+    spreading its rows round-robin lets decoding and parsing use every core.
+    Scans of many files are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_stream_records(spark, table_path(tables_dir, "stream_records"))
+    return spread_small_scan(read_stream_records(spark, table_path(tables_dir, "stream_records")))
 
 
 def stream_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,15 +49,15 @@ def timed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_landed_lines(spark, table_path(tables_dir, "landed_lines"))
+    return spread_small_scan(read_landed_lines(spark, table_path(tables_dir, "landed_lines")))
 
 
 def change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_change_rows(spark, table_path(tables_dir, "change_rows"))
+    return spread_small_scan(read_change_rows(spark, table_path(tables_dir, "change_rows")))
 
 
 def window_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_window_partials(spark, table_path(tables_dir, "window_partials"))
+    return spread_small_scan(read_window_partials(spark, table_path(tables_dir, "window_partials")))
 
 
 def shard_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:

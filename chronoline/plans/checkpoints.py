@@ -93,7 +93,7 @@ def consumer_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB over the same tables), used by tests.
+# Check SQL (DuckDB over the same tables), used by tests.
 _LATEST_SQL = """latest AS (
   SELECT consumer, shard_id, max(saved_at) AS saved_at,
          arg_max(resume_after_seq, saved_at) AS resume_after_seq

@@ -36,7 +36,7 @@ def processing_time_residual_disorder(spark: SparkSession, tables_dir: str) -> D
     return boundary_descents(rows)
 
 
-# Reference SQL (DuckDB over the same tables), used by tests.  Pairs are
+# Check SQL (DuckDB over the same tables), used by tests.  Pairs are
 # enumerated here only because the test tables are small.
 WINDOW_DISORDER_STATS_SQL = WITH_TIMED + """,
 g AS (SELECT id, window_start_ms, seq, ts_ms FROM timed),

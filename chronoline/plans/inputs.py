@@ -64,7 +64,7 @@ def shard_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_shard_checkpoints(spark, table_path(tables_dir, "shard_checkpoints"))
 
 
-# Reference SQL (DuckDB) for the same derived inputs, used by tests to check the
+# Check SQL (DuckDB) for the same derived inputs, used by tests to check the
 # jobs.  Payload repair works on the hex form of the bytes: each well-formed
 # UTF-8 sequence (per the Unicode table of well-formed byte sequences) is kept
 # and each maximal ill-formed subpart, or else single byte, becomes U+FFFD.

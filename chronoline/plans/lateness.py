@@ -123,7 +123,7 @@ def compare_reorder_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB over the same tables), used by tests.
+# Check SQL (DuckDB over the same tables), used by tests.
 WATERMARK_WINDOW_CLOSE_SQL = WITH_CLASSIFIED + """
 SELECT window_start_ms, window_start_ms + 5000 AS window_end_ms, count(*) AS n_events,
        any_value(close_seq) AS close_seq

@@ -82,7 +82,7 @@ def finish_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(rows, "finished_partials")
 
 
-# Reference SQL (DuckDB over the same tables), used by tests.
+# Check SQL (DuckDB over the same tables), used by tests.
 MERGE_PARTIALS_SQL = """
 SELECT id, window_start_ms, max(window_end_ms) AS window_end_ms, count(*) AS n_partials,
        sum(len(items)) AS n_items, flatten(list(items ORDER BY partial_id)) AS items

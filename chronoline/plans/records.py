@@ -120,7 +120,7 @@ def latest_event_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(latest, "latest_event_per_entity")
 
 
-# Reference SQL (DuckDB over the same tables), used by tests.
+# Check SQL (DuckDB over the same tables), used by tests.
 STREAM_SCAN_SQL = WITH_LINES + "\nSELECT seq, shard_id, value, arrival_ms FROM lines"
 
 PARSE_MUTATIONS_SQL = WITH_LINES + """

@@ -181,7 +181,7 @@ def export_reordered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(lines.orderBy("id", "window_start_ms", "pos"), "reordered_lines")
 
 
-# Reference SQL (DuckDB over the same tables), used by tests.
+# Check SQL (DuckDB over the same tables), used by tests.
 REORDER_EVENT_TIME_SQL = WITH_TIMED + """
 SELECT id, window_start_ms, window_start_ms + 5000 AS window_end_ms,
        row_number() OVER (PARTITION BY id, window_start_ms ORDER BY ts_ms, seq) - 1 AS pos,

@@ -42,6 +42,6 @@ def dedupe_stream_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(STREAM_RECORDS_SCHEMA).parquet(run + "/records")
 
 
-# Reference SQL (DuckDB over the same tables), used by tests: once the whole
+# Check SQL (DuckDB over the same tables), used by tests: once the whole
 # table has been read, the stream's table equals the batch job's result.
 DEDUPE_STREAM_CONTINUOUS_SQL = DEDUPE_STREAM_RECORDS_SQL

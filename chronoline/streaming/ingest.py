@@ -73,6 +73,6 @@ def ingest_stream_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, run + "/valid", VALID_COLUMNS)
 
 
-# Reference SQL (DuckDB over the same tables), used by tests: once the whole
+# Check SQL (DuckDB over the same tables), used by tests: once the whole
 # table has been read, the stream's table equals the batch job's result.
 INGEST_STREAM_CONTINUOUS_SQL = DROP_MALFORMED_SQL

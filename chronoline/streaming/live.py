@@ -6,7 +6,7 @@ Each entity's events are buffered in its group state, tagged with the
 ``(ts_ms, seq)`` and emitted, and the timeout is set to the end of the
 oldest window still open, so a quiet entity is flushed on time and a busy
 one cannot postpone its own flush.  Event time only orders events inside a
-window; disorder across windows survives, as in the reference job.
+window; disorder across windows survives, as in the batch arrival-time job.
 """
 
 from __future__ import annotations

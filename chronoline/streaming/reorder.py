@@ -114,7 +114,7 @@ def reorder_processing_time_stream(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
-# Reference SQL (DuckDB over the same tables), used by tests: the whole table
+# Check SQL (DuckDB over the same tables), used by tests: the whole table
 # read as one micro-batch emits exactly the closed windows of the batch jobs.
 REORDER_EVENT_TIME_STREAM_SQL = (
     "WITH r AS (" + REORDER_EVENT_TIME_SQL + ")\n"

@@ -67,6 +67,6 @@ def latest_event_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     return read_keyed_table(spark, run + "/table")
 
 
-# Reference SQL (DuckDB over the same tables), used by tests: once the whole
+# Check SQL (DuckDB over the same tables), used by tests: once the whole
 # table has been read, the stream's table equals the batch job's result.
 LATEST_EVENT_STREAM_UPSERT_SQL = LATEST_EVENT_PER_ENTITY_SQL

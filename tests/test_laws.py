@@ -1,4 +1,4 @@
-"""Laws between jobs that have no exact reference SQL, on the small tables."""
+"""Laws between jobs that have no exact check SQL, on the small tables."""
 
 import re
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chronoline.functions import decode_payload, parse_line, render_text, wire_line
+from chronoline.functions import decode_payload, parse_line, render_text, window_start, wire_line
 
 # (line, expected (id, operation, ts_ms) or None when rejected)
 LINE_CASES = [
@@ -86,7 +86,5 @@ def test_encode_then_parse_round_trips_unless_a_comma(spark, rows):
 
 @pytest.mark.parametrize("ts,start", [(4999, 0), (5000, 5000), (-1, -5000), (0, 0), (-5000, -5000)])
 def test_window_start(spark, ts, start):
-    from chronoline.functions import window_start
-
     got = spark.range(1).select(window_start(F.lit(ts).cast("bigint"), 5000).alias("s")).first().s
     assert got == start

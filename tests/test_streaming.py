@@ -4,10 +4,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from chronoline.functions import render_text
 from chronoline.sources.records import STREAM_RECORDS_SCHEMA, read_stream_records_stream
+from chronoline.sources.sinks import console_stream
 from chronoline.streaming.dedupe import start_dedupe
 from chronoline.streaming.ingest import QUARANTINE_COLUMNS, VALID_COLUMNS, read_batches, start_ingest
-from chronoline.streaming.common import run_once
+from chronoline.streaming.common import finish, run_once, stream_mutations
 from chronoline.streaming.reorder import run_event_time_stream
 
 BASE = 1_700_000_000_000
@@ -75,3 +77,11 @@ def test_latest_start_skips_stored_records(spark, scratch_dir):
     query.awaitTermination(120)
     assert query.exception() is None
     assert spark.table("latest_start").count() == 0
+
+
+def test_console_stream_prints_rendered_mutations(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    land(spark, src, 0, [(0, line("a", 1)), (1, b"bad")])
+    muts = stream_mutations(spark, src + "/*")
+    text = muts.select(render_text(F.col("id"), F.col("operation"), F.col("ts_ms")).alias("text"))
+    finish(console_stream(text, os.path.join(scratch_dir, "ckpt")))

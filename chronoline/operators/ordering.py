@@ -45,10 +45,15 @@ def positions(
     rest = [c for c in df.columns if c not in groups and c not in tiebreak]
     # Tiebreak columns lead the packed row, so ordering by the whole struct
     # orders by them (later fields only break ties among otherwise equal
-    # rows).  Both branches below need the whole struct, so their plans match
-    # and the shuffle of the full rows runs once and is reused.
+    # rows).  Both branches below read the whole struct (one sorts by it, one
+    # counts it), so their plans match and the shuffle of the full rows runs
+    # once and is reused; the counting branch aggregates without sorting.
+    row = F.struct(*tiebreak, *rest)
     packed = df.select(
-        *groups, _col(bucket).alias("_bucket"), F.struct(*tiebreak, *rest).alias("_row")
+        *groups,
+        _col(bucket).alias("_bucket"),
+        # Nullable in form (never null in fact), so counting rows must read it.
+        F.when(_col(bucket).isNotNull(), row).alias("_row"),
     )
     keys = [*groups, "_bucket"]
     # Stating the keys' non-null requirement here puts the same filter in both
@@ -58,13 +63,11 @@ def positions(
     for g in groups:
         non_null = non_null & F.col(g).isNotNull()
     packed = packed.where(non_null)
-    bucket_rows = Window.partitionBy(*keys)
-    ranked = (
-        packed.repartition(*keys)
-        .withColumn("_in", F.row_number().over(bucket_rows.orderBy(F.col("_row").asc_nulls_first())))
-        .withColumn("_n", F.count(F.lit(1)).over(bucket_rows))
+    spread = packed.repartition(*keys)
+    ranked = spread.withColumn(
+        "_in", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_row").asc_nulls_first()))
     )
-    counts = ranked.where(F.col("_in") == 1).select(*keys, "_n")
+    counts = spread.groupBy(*keys).agg(F.count("_row").alias("_n"))
     earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     first_pos = counts.select(*keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first"))
     out = ranked.join(first_pos, keys).select(

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoline.settings import fresh_path
+from chronoline.shipping import ship_by_value
+
+# Printing runs in Python workers; send this module with the tasks.
+ship_by_value(__name__)
 
 
 def write_table(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoline.functions import epoch_ms, is_valid_payload, parse_line
+from chronoline.functions import is_valid_payload, parse_line
 from chronoline.operators import parsing
 from chronoline.operators.latest import latest_per_key
 from chronoline.plans import inputs

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chronoline.operators.latest import latest_per_key, merge_latest
 from chronoline.operators.ordering import merge_lists, positions, positions_single_pass, sort_items, unpack_items
 
 
@@ -79,3 +80,14 @@ def test_merge_then_sort_equals_unpack_then_position(spark):
     ranked = positions(flat, ["id", "window_start_ms"], F.col("ts_ms"), ["seq", "operation"])
     by_pos = [tuple(r[1:]) for r in ranked.where("id = 'e'").select("pos", "ts_ms", "seq", "operation").orderBy("pos").collect()]
     assert by_pos == lists["e"]
+
+
+def test_latest_per_entity_is_the_same_merged_in_any_order(spark):
+    rows = [("a", 5, 1, "x"), ("a", 5, 2, "y"), ("a", 3, 9, "z"), ("b", 1, 1, "p"), ("b", 1, 1, "p"), ("c", 7, 3, None)]
+    df = spark.createDataFrame(rows, "id string, ts_ms long, seq long, operation string")
+    whole = sorted(map(tuple, latest_per_key(df).collect()))
+    parts = [spark.createDataFrame(rows[:2], df.schema), spark.createDataFrame(rows[2:], df.schema)]
+    forward = merge_latest(latest_per_key(parts[0]), latest_per_key(parts[1]))
+    backward = merge_latest(latest_per_key(parts[1]), latest_per_key(parts[0]))
+    assert sorted(map(tuple, forward.collect())) == whole == sorted(map(tuple, backward.collect()))
+    assert whole == [("a", 5, 2, "y", 3), ("b", 1, 1, "p", 2), ("c", 7, 3, None, 1)]

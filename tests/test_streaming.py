@@ -11,6 +11,7 @@ from chronoline.streaming.dedupe import start_dedupe
 from chronoline.streaming.ingest import QUARANTINE_COLUMNS, VALID_COLUMNS, read_batches, start_ingest
 from chronoline.streaming.common import finish, run_once, stream_mutations
 from chronoline.streaming.reorder import run_event_time_stream
+from chronoline.streaming.upsert import read_keyed_table, start_latest_upsert
 
 BASE = 1_700_000_000_000
 
@@ -85,3 +86,14 @@ def test_console_stream_prints_rendered_mutations(spark, scratch_dir):
     muts = stream_mutations(spark, src + "/*")
     text = muts.select(render_text(F.col("id"), F.col("operation"), F.col("ts_ms")).alias("text"))
     finish(console_stream(text, os.path.join(scratch_dir, "ckpt")))
+
+
+def test_latest_upsert_survives_restart_and_ignores_stragglers(spark, scratch_dir):
+    src, table, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "table", "ckpt"))
+    land(spark, src, 0, [(0, line("a", 100)), (1, line("b", 50))])
+    run_once(start_latest_upsert(spark, src + "/*", table, ckpt, max_files_per_trigger=1))
+    # A straggler with an older time arrives after the restart and must not win.
+    land(spark, src, 1, [(2, line("a", 90)), (3, line("b", 60)), (3, line("b", 60))])
+    run_once(start_latest_upsert(spark, src + "/*", table, ckpt, max_files_per_trigger=1))
+    got = sorted((r.id, r.ts_ms, r.seq, r.n_events) for r in read_keyed_table(spark, table).collect())
+    assert got == [("a", 100, 0, 2), ("b", 60, 3, 3)]

@@ -114,6 +114,27 @@ def entity_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def entity_key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that name one entity in several spellings: case, surrounding spaces, Unicode form.
+
+    Jobs match ids exactly, so such variants split one entity's events into
+    separate groups.  Ids are grouped by their trimmed value under the
+    case-insensitive Unicode collation (canonically equivalent forms compare
+    equal); groups with two or more exact spellings are listed with the
+    spellings sorted by code point and the events they carry.
+    """
+    muts = inputs.mutations(spark, tables_dir).select("id")
+    key = F.collate(F.trim(F.col("id")), "UNICODE_CI")
+    groups = muts.groupBy(key.alias("_key")).agg(
+        F.min(F.trim(F.col("id"))).alias("key"),
+        F.sort_array(F.collect_set("id")).alias("variants"),
+        F.count(F.lit(1)).alias("n_events"),
+    )
+    return groups.where(F.size("variants") >= 2).select(
+        "key", "variants", F.size("variants").cast("bigint").alias("n_variants"), "n_events"
+    )
+
+
 def latest_event_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each id's latest timed event (greatest time, then seq), written as a keyed table."""
     latest = latest_per_key(inputs.timed(spark, tables_dir))

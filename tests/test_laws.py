@@ -1,6 +1,8 @@
 """Laws between jobs that have no exact check SQL, on the small tables."""
 
+import os
 import re
+import unicodedata
 
 from pyspark.sql import functions as F
 
@@ -54,3 +56,20 @@ def test_render_prints_each_line(spark, capfd):
     tables = data_dir("sf0.001")
     text = reorder.render_mutations(spark, tables, echo=False)
     assert text.where(~F.col("text").startswith("Mutation{id='")).count() == 0
+
+
+def test_entity_key_variants_groups_case_space_and_unicode_form(spark, scratch_dir):
+    # Made-up ids: one name in NFC and NFD form, in upper case and padded.
+    nfc, nfd = unicodedata.normalize("NFC", "caf\u00e9-1"), unicodedata.normalize("NFD", "caf\u00e9-1")
+    ids = [nfc, nfd, "CAF\u00c9-1", " " + nfc + " ", nfc, "other", "Other", "solo"]
+    data = [(i, "s", "k", 1_700_000_000_000 + i, f"{v},op,{i}".encode()) for i, v in enumerate(ids)]
+    df = spark.createDataFrame(data, "seq long, shard_id string, partition_key string, t long, data binary")
+    tables = os.path.join(scratch_dir, "tables")
+    df.select("seq", "shard_id", "partition_key", F.timestamp_millis("t").alias("arrival_ts"), "data").write.parquet(
+        os.path.join(tables, "stream_records.parquet")
+    )
+    got = {tuple(r.variants): (r.n_variants, r.n_events) for r in records.entity_key_variants(spark, tables).collect()}
+    assert got == {
+        tuple(sorted({" " + nfc + " ", "CAF\u00c9-1", nfc, nfd})): (4, 5),
+        ("Other", "other"): (2, 2),
+    }

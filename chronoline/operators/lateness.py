@@ -161,3 +161,54 @@ def delay_sweep(
     out = totals.select(F.inline(rows))
     total = F.col("n_emitted") + F.col("n_late") + F.col("n_pending")
     return out.withColumn("late_fraction", F.col("n_late") / total)
+
+
+ARRIVAL_BLOCK_MS = 60_000  # arrival-time blocks of the two-level running maximum
+
+
+def max_time_before(events: DataFrame, order: str = "seq", ts: str = "ts_ms", arrival: str = "arrival_ms") -> DataFrame:
+    """Add ``_max_before``: the greatest event time among events that arrived earlier.
+
+    Arrival order is ``order``; ``arrival`` (never smaller for a later
+    ``order``) cuts it into one-minute blocks.  The maximum is taken within
+    each block, then across earlier blocks (one row per block), so no task
+    scans the whole stream.
+    """
+    keyed = events.withColumn("_block", window_start(F.col(arrival), ARRIVAL_BLOCK_MS))
+    within = F.max(ts).over(
+        Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    blocks = keyed.groupBy("_block").agg(F.max(ts).alias("_bmax"))
+    earlier = blocks.select(
+        "_block",
+        F.max("_bmax").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+    )
+    return (
+        keyed.withColumn("_within", within)
+        .join(earlier, "_block")
+        .withColumn("_max_before", F.greatest("_within", "_earlier"))
+        .drop("_block", "_within", "_earlier")
+    )
+
+
+def delay_needed(
+    events: DataFrame,
+    size_ms: int = EVENT_WINDOW_MS,
+    delay_ms: int = WATERMARK_DELAY_MS,
+    order: str = "seq",
+    ts: str = "ts_ms",
+    arrival: str = "arrival_ms",
+) -> DataFrame:
+    """Late events under ``delay_ms`` with ``delay_needed_ms``, the least delay that keeps each.
+
+    An event is kept when no earlier arrival reached its window's end plus
+    the delay, so the least such delay is one more than the greatest earlier
+    event time minus the window end.
+    """
+    # The running maximum needs every event, so it is taken before keeping the late ones.
+    ranked = max_time_before(events, order, ts, arrival)
+    late = classify(ranked, order, ts, size_ms, delay_ms).where(F.col("status") == "late")
+    window_end = F.col("window_start_ms") + F.lit(size_ms)
+    return late.withColumn(
+        "delay_needed_ms", F.greatest(F.lit(0).cast("bigint"), F.col("_max_before") - window_end + F.lit(1))
+    ).drop("_max_before", "status")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoline.operators.lateness import classify, delay_sweep, status_counts, window_close
+from chronoline.operators.lateness import classify, delay_needed, delay_sweep, status_counts, window_close
 from chronoline.plans import inputs
 from chronoline.plans.inputs import WITH_CLASSIFIED, WITH_TIMED
 from chronoline.operators.parsing import timed_events
@@ -86,6 +86,13 @@ def watermark_delay_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay_sweep(events, SWEEP_DELAYS_MS)
 
 
+def late_event_delay_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event dropped as late under the 1 s watermark: the least delay that would keep it."""
+    events = inputs.timed(spark, tables_dir).select("seq", "id", "ts_ms", "arrival_ms")
+    late = delay_needed(events)
+    return late.select("seq", "id", "ts_ms", "window_start_ms", "delay_needed_ms")
+
+
 def compare_reorder_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct record: its place in the arrival-time job beside its place and fate in the event-time job.
 
@@ -182,3 +189,9 @@ c AS (SELECT seq, any_value(status) AS status FROM classified GROUP BY seq)
 SELECT a.seq, id, ts_ms, copies, arrival_window_ms, arrival_pos, event_window_ms, event_pos,
        coalesce(status, 'out_of_range') AS status
 FROM a LEFT JOIN b USING (seq) LEFT JOIN c USING (seq)"""
+
+LATE_EVENT_DELAY_NEEDED_SQL = WITH_CLASSIFIED + """
+SELECT seq, id, ts_ms, window_start_ms, greatest(0, max_before - (window_start_ms + 5000) + 1) AS delay_needed_ms
+FROM (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+      FROM classified)
+WHERE status = 'late'"""

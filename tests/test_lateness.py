@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chronoline.operators.lateness import classify, delay_sweep, window_close
+from chronoline.operators.lateness import classify, delay_needed, delay_sweep, window_close
 from chronoline.plans.reorder import reorder_processing_time_rows, replay_rows
 
 # seq, id, operation, ts_ms, arrival_ms, arrival-window pos, replay status, replay pos.
@@ -77,3 +77,23 @@ def test_struct_arrival_keys_close_windows(spark):
     df = feed(spark).withColumn("k", F.struct(F.col("arrival_ms"), F.col("seq")))
     got = {r.seq: r.status for r in classify(df, order="k").collect()}
     assert got == {r[0]: r[6] for r in FEED}
+
+
+def test_delay_needed_keeps_each_late_event_and_no_less(spark):
+    got = {r.seq: r.delay_needed_ms for r in delay_needed(feed(spark)).collect()}
+    # seq 14 (ts 3000, window 0 .. 5000) arrived after seq 13 (ts 6000).
+    assert got == {14: 1001}
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    events=st.lists(st.tuples(st.integers(0, 10**6), st.integers(0, 40000)), min_size=2, max_size=25, unique_by=lambda e: e[0])
+)
+def test_delay_needed_is_the_least_delay_that_keeps_the_event(spark, events):
+    rows = [(seq, ts, seq // 10) for seq, ts in events]
+    df = spark.createDataFrame(rows, "seq long, ts_ms long, arrival_ms long")
+    for r in delay_needed(df).collect():
+        end = r.window_start_ms + 5000
+        earlier = [t for s, t, _ in rows if s < r.seq]
+        need = max(0, max(earlier) - end + 1)
+        assert r.delay_needed_ms == need and need > 1000

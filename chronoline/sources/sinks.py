@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,20 +41,25 @@ def write_table(
     return spark.read.schema(df.schema).parquet(target)
 
 
-def _print_partition(rows: Iterable) -> None:
+def _print_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     out = sys.stdout
-    for row in rows:
-        out.write(f"{row[0]}\n")
+    for batch in batches:
+        lines = batch.iloc[:, 0]
+        if len(lines):
+            out.write("\n".join(lines.astype(str)) + "\n")
+        yield pd.DataFrame({"n": [len(lines)]})
     out.flush()
 
 
-def print_lines(df: DataFrame, text: str = "text") -> None:
+def print_lines(df: DataFrame, text: str = "text") -> int:
     """Print one column to the executors' standard output, one line per row.
 
     Each task prints its own partition, as a console sink does on a cluster;
-    nothing is collected to the driver.  Order holds within a partition.
+    rows travel to Python in Arrow batches and only the number of printed
+    lines comes back to the driver.  Order holds within a partition.
     """
-    df.select(text).foreachPartition(_print_partition)
+    printed = df.select(text).mapInPandas(_print_batches, "n long").agg(F.sum("n").alias("n")).first()
+    return int(printed.n or 0)
 
 
 def print_in_entity_order(

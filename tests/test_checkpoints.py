@@ -7,6 +7,7 @@ from chronoline.plans.checkpoints import latest_positions, resume_records, save_
 
 def test_resume_from_latest_positions(spark):
     t = dt.datetime(2026, 3, 2, 6, 0, tzinfo=dt.timezone.utc)
+    # Saved positions and records made up for the test.
     saves = spark.createDataFrame(
         [
             ("c", "s0", t, 5),

@@ -28,7 +28,7 @@ def test_grouped_inversions_keep_groups_apart():
 
 
 def test_inversion_stats_with_copies(spark):
-    # Two copies of seq 3 never pair with each other.
+    # Events made up for the test; the two copies of seq 3 never pair with each other.
     rows = [("a", 0, 1, 30), ("a", 0, 2, 10), ("a", 0, 3, 20), ("a", 0, 3, 20), ("b", 0, 1, 5), ("c", 5, 1, 1), ("c", 5, 2, 2)]
     df = spark.createDataFrame(rows, "id string, w long, seq long, ts_ms long")
     got = {(r.id, r.w): (r.n_events, r.n_inversions, r.out_of_order) for r in inversion_stats(df, ["id", "w"]).collect()}

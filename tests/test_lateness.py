@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from chronoline.operators.lateness import classify, delay_needed, delay_sweep, window_close
 from chronoline.plans.reorder import reorder_processing_time_rows, replay_rows
 
-# seq, id, operation, ts_ms, arrival_ms, arrival-window pos, replay status, replay pos.
+# A feed made up for the test: seq, id, operation, ts_ms, arrival_ms, then the
+# expected arrival-window pos, replay status and replay pos.
 FEED = [
     (0, "a", "update1", 1010, 1100, 1, "emitted", 1),
     (1, "a", "create", 1000, 1101, 0, "emitted", 0),

@@ -47,7 +47,7 @@ def test_positions_match_brute_force(spark, rows):
 
 def test_hot_group_spread_over_many_buckets(spark):
     rng = random.Random(7)
-    # One hot group holding most rows, plus a few small ones; copies included.
+    # Rows made up for the test: one hot group holding most rows, a few small ones, and copies.
     rows = [("hot", rng.randint(0, 999), rng.randint(0, 10**6), "op") for _ in range(3000)]
     rows += [(f"k{i}", rng.randint(0, 5), i, "op") for i in range(50)]
     rows += rows[:20]

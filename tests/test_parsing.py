@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chronoline.functions import decode_payload, parse_line, render_text, window_start, wire_line
 
-# (line, expected (id, operation, ts_ms) or None when rejected)
+# Lines made up for the test: (line, expected (id, operation, ts_ms) or None when rejected).
 LINE_CASES = [
     ("a,create,1000", ("a", "create", 1000)),
     ("a,create,1000,,,", ("a", "create", 1000)),

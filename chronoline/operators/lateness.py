@@ -163,18 +163,20 @@ def delay_sweep(
     return out.withColumn("late_fraction", F.col("n_late") / total)
 
 
-ARRIVAL_BLOCK_MS = 60_000  # arrival-time blocks of the two-level running maximum
+ORDER_BLOCKS = 4096  # blocks of arrival order in the two-level running maximum
 
 
-def max_time_before(events: DataFrame, order: str = "seq", ts: str = "ts_ms", arrival: str = "arrival_ms") -> DataFrame:
-    """Add ``_max_before``: the greatest event time among events that arrived earlier.
+def max_time_before(events: DataFrame, order: str = "seq", ts: str = "ts_ms") -> DataFrame:
+    """Add ``_max_before``: the greatest event time among events earlier in ``order``.
 
-    Arrival order is ``order``; ``arrival`` (never smaller for a later
-    ``order``) cuts it into one-minute blocks.  The maximum is taken within
-    each block, then across earlier blocks (one row per block), so no task
-    scans the whole stream.
+    ``order`` (a number) is cut into equal ranges between its least and
+    greatest value.  The maximum is taken within each range, then across
+    earlier ranges (one row per range), so no task scans the whole stream.
     """
-    keyed = events.withColumn("_block", window_start(F.col(arrival), ARRIVAL_BLOCK_MS))
+    bounds = events.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    lo, hi = bounds.lo or 0, bounds.hi or 0
+    width = max(1, (hi - lo) // ORDER_BLOCKS + 1)
+    keyed = events.withColumn("_block", window_start(F.col(order) - F.lit(lo), width))
     within = F.max(ts).over(
         Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -197,7 +199,6 @@ def delay_needed(
     delay_ms: int = WATERMARK_DELAY_MS,
     order: str = "seq",
     ts: str = "ts_ms",
-    arrival: str = "arrival_ms",
 ) -> DataFrame:
     """Late events under ``delay_ms`` with ``delay_needed_ms``, the least delay that keeps each.
 
@@ -206,7 +207,7 @@ def delay_needed(
     event time minus the window end.
     """
     # The running maximum needs every event, so it is taken before keeping the late ones.
-    ranked = max_time_before(events, order, ts, arrival)
+    ranked = max_time_before(events, order, ts)
     late = classify(ranked, order, ts, size_ms, delay_ms).where(F.col("status") == "late")
     window_end = F.col("window_start_ms") + F.lit(size_ms)
     return late.withColumn(

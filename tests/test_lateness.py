@@ -91,10 +91,9 @@ def test_delay_needed_keeps_each_late_event_and_no_less(spark):
     events=st.lists(st.tuples(st.integers(0, 10**6), st.integers(0, 40000)), min_size=2, max_size=25, unique_by=lambda e: e[0])
 )
 def test_delay_needed_is_the_least_delay_that_keeps_the_event(spark, events):
-    rows = [(seq, ts, seq // 10) for seq, ts in events]
-    df = spark.createDataFrame(rows, "seq long, ts_ms long, arrival_ms long")
+    df = spark.createDataFrame(events, "seq long, ts_ms long")
     for r in delay_needed(df).collect():
         end = r.window_start_ms + 5000
-        earlier = [t for s, t, _ in rows if s < r.seq]
+        earlier = [t for s, t in events if s < r.seq]
         need = max(0, max(earlier) - end + 1)
         assert r.delay_needed_ms == need and need > 1000

@@ -4,6 +4,7 @@ import os
 import re
 import unicodedata
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chronoline.plans import changes, records, reorder
@@ -73,3 +74,15 @@ def test_entity_key_variants_groups_case_space_and_unicode_form(spark, scratch_d
         tuple(sorted({" " + nfc + " ", "CAF\u00c9-1", nfc, nfd})): (4, 5),
         ("Other", "other"): (2, 2),
     }
+
+
+def test_exported_lines_are_stored_in_entity_order(spark):
+    tables = data_dir("sf0.01")
+    lines = reorder.export_reordered_lines(spark, tables)
+    stored = lines.select(
+        "id", "window_start_ms", "pos", F.col("_metadata.file_name").alias("f"), F.col("_metadata.row_index").alias("r")
+    )
+    in_storage = Window.partitionBy("id").orderBy("f", "r")
+    stepped = stored.withColumn("prev", F.lag(F.struct("window_start_ms", "pos")).over(in_storage))
+    assert stepped.where(F.col("prev") > F.struct("window_start_ms", "pos")).count() == 0
+    assert lines.where(~F.col("line").contains(",")).count() == 0

@@ -53,24 +53,42 @@ def save_positions(processed: DataFrame, consumer: str, saved_at: dt.datetime |
     )
 
 
-def resume_from_checkpoints(
-    spark: SparkSession, tables_dir: str, consumer: str = DEFAULT_CONSUMER
-) -> DataFrame:
-    """Records a restarted consumer must process, read from its latest saved positions.
-
-    The selected records are written as a table, and the positions reached
-    are saved as new checkpoint rows next to it.
+def resume_and_save(
+    spark: SparkSession,
+    tables_dir: str,
+    consumer: str = DEFAULT_CONSUMER,
+    records_path: str | None = None,
+    positions_path: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Select the records to process after a restart, then save the positions reached.
+
+    Positions are read before the records; the selected records are written
+    first and the new checkpoint rows (one per shard, the greatest ``seq``
+    written) only after them, so a save never gets ahead of the data.
+    Returns both tables as written.
     """
     positions = latest_positions(inputs.shard_checkpoints(spark, tables_dir).where(F.col("consumer") == consumer))
     todo = resume_records(inputs.stream_lines(spark, tables_dir), positions).select(
         "seq", "shard_id", "arrival_ms", "value"
     )
-    done = write_table(todo, "resumed_records")
-    write_table(
+    done = write_table(todo, "resumed_records", records_path)
+    saved = write_table(
         save_positions(done, consumer).select(*[f.name for f in SHARD_CHECKPOINTS_SCHEMA.fields]),
         "saved_positions",
+        positions_path,
     )
-    return done
+    return done, saved
+
+
+def resume_from_checkpoints(
+    spark: SparkSession, tables_dir: str, consumer: str = DEFAULT_CONSUMER
+) -> DataFrame:
+    """Records a restarted consumer must process, read from its latest saved positions.
+
+    The records are written as a table and the positions reached are saved
+    beside them (see ``resume_and_save`` to choose both paths).
+    """
+    return resume_and_save(spark, tables_dir, consumer)[0]
 
 
 def consumer_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:

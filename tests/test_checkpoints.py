@@ -2,7 +2,16 @@
 
 import datetime as dt
 
-from chronoline.plans.checkpoints import latest_positions, resume_records, save_positions
+from pyspark.sql import functions as F
+
+from chronoline.plans.checkpoints import (
+    DEFAULT_CONSUMER,
+    latest_positions,
+    resume_and_save,
+    resume_records,
+    save_positions,
+)
+from tests.support import data_dir
 
 
 def test_resume_from_latest_positions(spark):
@@ -26,3 +35,14 @@ def test_resume_from_latest_positions(spark):
     assert sorted(r.seq for r in todo.collect()) == [8]
     saved = save_positions(todo, "c", t).collect()
     assert [(r.consumer, r.shard_id, r.resume_after_seq) for r in saved] == [("c", "s0", 8)]
+
+
+def test_resume_and_save_writes_new_positions(spark, scratch_dir):
+    tables = data_dir("sf0.01")
+    done, saved = resume_and_save(
+        spark, tables, records_path=scratch_dir + "/records", positions_path=scratch_dir + "/positions"
+    )
+    want = {r.shard_id: r.m for r in done.groupBy("shard_id").agg(F.max("seq").alias("m")).collect()}
+    got = {r.shard_id: r.resume_after_seq for r in saved.collect()}
+    assert got == want and len(got) > 0
+    assert {r.consumer for r in saved.collect()} == {DEFAULT_CONSUMER}

@@ -2,14 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from chronoline.functions import render_text
+from chronoline.plans.changes import publish_keyed
 from chronoline.sources.records import STREAM_RECORDS_SCHEMA, read_stream_records_stream
 from chronoline.sources.sinks import console_stream
 from chronoline.streaming.dedupe import start_dedupe
-from chronoline.streaming.ingest import QUARANTINE_COLUMNS, VALID_COLUMNS, read_batches, start_ingest
 from chronoline.streaming.common import finish, run_once, stream_mutations
+from chronoline.streaming.ingest import QUARANTINE_COLUMNS, VALID_COLUMNS, read_batches, start_ingest
 from chronoline.streaming.reorder import run_event_time_stream
 from chronoline.streaming.upsert import read_keyed_table, start_latest_upsert
 
@@ -97,3 +99,13 @@ def test_latest_upsert_survives_restart_and_ignores_stragglers(spark, scratch_di
     run_once(start_latest_upsert(spark, src + "/*", table, ckpt, max_files_per_trigger=1))
     got = sorted((r.id, r.ts_ms, r.seq, r.n_events) for r in read_keyed_table(spark, table).collect())
     assert got == [("a", 100, 0, 2), ("b", 60, 3, 3)]
+
+
+def test_keyed_publish_fails_when_the_write_fails(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "a", "op", 5)], "change_id long, id string, operation string, ts_ms long")
+    rows.write.parquet(os.path.join(scratch_dir, "rows"))
+    blocker = os.path.join(scratch_dir, "not-a-folder")
+    with open(blocker, "w") as f:
+        f.write("a file where the sink expects a folder")
+    with pytest.raises(Exception):
+        publish_keyed(spark, os.path.join(scratch_dir, "rows"), blocker + "/out", os.path.join(scratch_dir, "ckpt"))

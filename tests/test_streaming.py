@@ -12,6 +12,7 @@ from chronoline.sources.sinks import console_stream
 from chronoline.streaming.dedupe import start_dedupe
 from chronoline.streaming.common import finish, run_once, stream_mutations
 from chronoline.streaming.ingest import QUARANTINE_COLUMNS, VALID_COLUMNS, read_batches, start_ingest
+from chronoline.streaming.landed import run_landed_stream
 from chronoline.streaming.reorder import run_event_time_stream
 from chronoline.streaming.upsert import read_keyed_table, start_latest_upsert
 
@@ -109,3 +110,25 @@ def test_keyed_publish_fails_when_the_write_fails(spark, scratch_dir):
         f.write("a file where the sink expects a folder")
     with pytest.raises(Exception):
         publish_keyed(spark, os.path.join(scratch_dir, "rows"), blocker + "/out", os.path.join(scratch_dir, "ckpt"))
+
+
+def test_landed_file_stream_orders_lines_and_resumes(spark, scratch_dir):
+    folder, out, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ckpt"))
+    os.makedirs(folder)
+
+    def drop(name, text, mtime):
+        # Landed CSV files made up for the test, stamped in landing order.
+        path = os.path.join(folder, name)
+        with open(path, "w") as f:
+            f.write(text)
+        os.utime(path, (mtime, mtime))
+
+    drop("one.csv", "id,operation,timeStamp\na,second,1010\na,first,1000\n", 1_000)
+    first = run_landed_stream(spark, folder + "/*.csv", out, ckpt)
+    assert first.count() == 0  # nothing has reached window end + delay yet
+    drop("two.csv", "b,closer,7000\na,late,1005\n", 2_000)
+    rows = run_landed_stream(spark, folder + "/*.csv", out, ckpt)
+    got = sorted((r.id, r.window_start_ms, r.pos, r.operation, r.line_no) for r in rows.collect())
+    # The straggler a:1005 lands in the batch that moves the watermark past the
+    # window, so it is still accepted; the window is emitted once, in order.
+    assert got == [("a", 0, 0, "first", 3), ("a", 0, 1, "late", 2), ("a", 0, 2, "second", 2)]

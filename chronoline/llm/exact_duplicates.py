@@ -34,6 +34,8 @@ def _follow(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # With many small stores, files allocated ahead would take more disk than the state.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     changes = f"{state_dir}/changes"
     schema = spark.read.parquet(source).select("digest", "id", "place").schema
     state = (

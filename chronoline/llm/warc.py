@@ -157,7 +157,7 @@ def _read_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for content, entries in zip(frame["content"], frame["entries"]):
             rows, held = [], 0
-            for entry in entries:
+            for entry in entries.split(b"\0")[:-1]:
                 offset, length = map(int, entry.split())
                 head, _, rest = zlib.decompress(content[offset : offset + length], 31).partition(BREAK)
                 told = _headers(head)
@@ -185,18 +185,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns ``warc_type, page_id, refers_to, target_uri, payload_bytes,
     payload_digest`` (of the full payload, for revisits too) and ``payload``.
     """
-    name = F.element_at(F.split("path", "/"), -1)
-    index = (
-        spark.read.schema("value string, part string")
-        .text(path, lineSep="\0")
-        .filter("part = 'index'")
-        .select(F.element_at(F.split("_metadata.file_path", "/"), -1).alias("name"), "value")
-        .groupBy("name")
-        .agg(F.collect_list("value").alias("entries"))
-    )
+    name = F.element_at(F.split("path", "/"), -1).alias("name")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    files = files.filter(F.col("path").contains("/part=archive/"))
-    return files.select(name.alias("name"), "content").join(index, "name").mapInPandas(_read_members, RECORD)
+    index = files.filter(F.col("path").contains("/part=index/")).select(name, F.col("content").alias("entries"))
+    archives = files.filter(F.col("path").contains("/part=archive/")).select(name, "content")
+    return archives.join(index, "name").mapInPandas(_read_members, RECORD)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

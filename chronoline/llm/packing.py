@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoline.llm.staging import read_table, text_chunks
-from chronoline.llm.token_ids import Encoder, tokenizer_file
+from chronoline.llm.token_ids import tokenizer_file, worker_encoder
 from chronoline.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -112,7 +112,7 @@ class _Packer:
 
 
 def _pack(frames: Iterator[pd.DataFrame], tokenizer_json: str, capacity: int, end_id: int) -> Iterator[pd.DataFrame]:
-    encoder = Encoder(tokenizer_json)
+    encoder = worker_encoder(tokenizer_json)
     end = np.array([end_id], "<u4").tobytes()
     packer = None
     for frame in frames:

@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoline.llm.staging import read_table, text_chunks
-from chronoline.llm.token_ids import Encoder, tokenizer_file
+from chronoline.llm.staging import read_table, staged, text_chunks
+from chronoline.llm.token_ids import tokenizer_file, worker_encoder
 from chronoline.settings import fresh_path
 from chronoline.shipping import ship_by_value
 
@@ -44,14 +44,18 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     """Words, first word of each block, escaped ids and first escape of each block."""
     ids = ids.astype(np.uint64)
     n = len(ids)
-    end = np.minimum((np.arange(n) // BLOCK + 1) * BLOCK, n)  # a word never crosses a block
-    at = np.arange(n)
-    selector = np.full(n, ESCAPE)
+    selector = np.full(n, ESCAPE, np.int8)
+    room = np.minimum(BLOCK - np.arange(n, dtype=np.int32) % BLOCK, n - np.arange(n, dtype=np.int32))
+    wide = np.zeros(n + 1, np.int32)  # ids so far that are too wide
     for code in range(13, -1, -1):
-        wide = np.concatenate(([0], np.cumsum(ids >> np.uint64(BITS_PER_ID[code]) != 0)))
-        stop = at + IDS_PER_WORD[code]
-        fits = stop <= end
-        selector[fits & (wide[np.minimum(stop, n)] == wide[:-1])] = code
+        count = IDS_PER_WORD[code]
+        np.cumsum(ids >= np.uint64(1 << BITS_PER_ID[code]), out=wide[1:])
+        if count <= n:
+            # A word never crosses a block.
+            fits = (wide[count:] == wide[: n + 1 - count]) & (room[: n + 1 - count] >= count)
+            if not fits.any():
+                break  # and no denser word fits anywhere either
+            selector[: n + 1 - count][fits] = code
     # All blocks are walked at once, one word per step.
     starts = np.arange(0, n, BLOCK)
     heads, cursor = [], starts
@@ -103,12 +107,12 @@ def read_records(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
         for kind, count in (("<i8", docs), ("<i8", docs), ("<u8", 2 * blocks), ("<u8", words), ("<u8", escapes)):
             parts.append(np.frombuffer(data, kind, count, at))
             at += 8 * count
-        yield parts[0], parts[1], decode_ids(parts[3], parts[4])
         at += 1  # the zero byte
+        yield parts[0], parts[1], decode_ids(parts[3], parts[4])
 
 
 def _write(frames: Iterator[pd.DataFrame], tokenizer_json: str, end_id: int) -> Iterator[pd.DataFrame]:
-    encoder = Encoder(tokenizer_json)
+    encoder = worker_encoder(tokenizer_json)
     end = np.array([end_id], "<u4").tobytes()
     for frame in frames:
         done = 0
@@ -165,7 +169,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All of ``documents`` written as token files and read back: place, number and checksum of each one's ids."""
     path = fresh_path(spark, "llm/token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
-    found = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    found = staged(read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-places")
     # One number per file gives the ids of all files before it.
     sizes = sorted(found.groupBy("file").agg(F.sum("n_tokens")).collect())
     before = np.concatenate(([0], np.cumsum([size for _, size in sizes], dtype=np.int64)))[:-1]

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,7 +26,7 @@ _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 # White space with the letters after it, if a space, a full stop or a comma ends them; else up to the next space.
 _PIECE = re.compile(f"[{_SPACE}]*(?:[{_LETTER}]+(?=[{_SPACE}.,]|\\Z)|[^{_SPACE}]+)|[{_SPACE}]+")
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000  # about 150 MB; pieces met later are encoded again each time
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,10 +52,14 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [_PIECE.findall(text) for text in texts]
-        if len(self._known) > CACHED_PIECES:
-            self._known = {}
-        self._learn(set(chain.from_iterable(pieces)).difference(self._known))
-        return [b"".join(map(self._known.__getitem__, found)) for found in pieces]
+        new = set(chain.from_iterable(pieces)).difference(self._known)
+        full = len(self._known) + len(new) > CACHED_PIECES
+        self._learn(new)
+        ids = [b"".join(map(self._known.__getitem__, found)) for found in pieces]
+        if full:
+            for piece in new:
+                del self._known[piece]
+        return ids
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces; those that start with a space and end without one go together, as one text."""
@@ -72,3 +78,12 @@ class Encoder:
         for piece, high in zip(joined, cuts.tolist()):
             self._known[piece] = ids[low:high].tobytes()
             low = high
+
+
+def worker_encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this Python worker process, kept between tasks with all it has learned."""
+    # This module is sent along with each task, so it can't hold what should outlast one.
+    holder = sys.modules.setdefault("chronoline_worker_encoder", ModuleType("chronoline_worker_encoder"))
+    if getattr(holder, "source", None) != tokenizer_json:
+        holder.encoder, holder.source = Encoder(tokenizer_json), tokenizer_json
+    return holder.encoder

@@ -137,7 +137,7 @@ def _part_costs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "conv": frame["conv"].to_numpy()[cuts[:-1]], "part": frame["part"].to_numpy()[cuts[:-1]],
                 "costs": [run_costs(roles[a:b]).ravel() for a, b in zip(cuts[:-1], cuts[1:])],
             }
-        )
+        )
 
 
 def _part_ends(frame: pd.DataFrame) -> pd.DataFrame:
@@ -181,7 +181,7 @@ def _render(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "conv_id": frame["conv_id"], "turn": frame["turn"], "role": frame["role"], "repaired_role": roles,
                 "action": actions, "inserted": inserted, "rendered": rendered,
             }
-        )
+        )
 
 
 def repair_roles(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -200,7 +200,7 @@ def repair_roles(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         "conv_id", F.col("turn").cast("long").alias("turn"), "role", "text",
         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv"),
         F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-(1 << 62))).cast("long").alias("part"),
-    )
+    )
     # Conversations within one part need no second look.
     long_ones = staged(
         rows.groupBy("conv").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a < b").select("conv"),

@@ -9,10 +9,12 @@ compared byte for byte.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chronoline.llm.staging import attach_groups, read_table, staged
 from chronoline.settings import fresh_path
@@ -25,7 +27,7 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _follow(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+def _follow(spark: SparkSession, source: str, schema: StructType, state_dir: str) -> DataFrame:
     """Feed stored documents to the keyed state; return each digest's latest entry.
 
     ``source`` is a folder of Parquet files with ``digest, id, place``.  Files
@@ -37,7 +39,6 @@ def _follow(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
     # With many small stores, files allocated ahead would take more disk than the state.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     changes = f"{state_dir}/changes"
-    schema = spark.read.parquet(source).select("digest", "id", "place").schema
     state = (
         session.readStream.schema(schema)
         .option("maxFileAge", "36500d")
@@ -78,15 +79,18 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, st
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = staged(
-        docs.select(
-            F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), digest(text).alias("digest"),
-            F.monotonically_increasing_id().alias("place"),
-        ),
-        "exact-duplicate-rows",
+    # Runs with one state share a source folder, from which the stream takes new files only.
+    state_dir = state_dir or fresh_path(spark, "llm/exact-duplicate-state")
+    source = f"{state_dir}/rows"
+    mine = f"{source}/run={uuid.uuid4().hex}"
+    marked = docs.select(
+        F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), digest(text).alias("digest"),
+        F.monotonically_increasing_id().alias("place"),
     )
-    source = rows.inputFiles()[0].rsplit("/", 1)[0]
-    groups = staged(_follow(spark, source, state_dir or fresh_path(spark, "llm/exact-duplicate-state")), "exact-groups")
+    marked.write.parquet(mine)
+    rows = spark.read.schema(marked.schema).parquet(mine)
+    schema = rows.select("digest", "id", "place").schema
+    groups = staged(_follow(spark, source, schema, state_dir), "exact-groups")
     text = F.coalesce(F.col("doc.text"), F.lit(""))
 
     # Compare whole texts where a digest was hit again.

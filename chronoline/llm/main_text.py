@@ -34,15 +34,15 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe",
 BOILERPLATE = {
     "nav", "header", "footer", "aside", "form", "menu", "dialog", "head", "select", "button", "svg", "canvas", "object",
     "audio", "video", "map", "fieldset", "datalist",
-} | RAW
+} | RAW
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
     "img", "input", "ins", "kbd", "label", "mark", "q", "ruby", "rb", "rp", "rt", "s", "samp", "small", "span",
     "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr",
-}
+}
 # Words in class, id or role that mark parts beside the article.
 BESIDE = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -50,7 +50,7 @@ BESIDE = {
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted",
     "promotion", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
-}
+}
 ARTICLE = {"article", "main"}
 
 

@@ -29,7 +29,7 @@ FEATURES = (
     "log_bytes", "log_words", "word_bytes", "upper_share", "digit_share", "space_share", "newline_share",
     "sentence_mark_share", "comma_share", "symbol_share", "distinct_word_share", "repeated_word_share",
     "short_word_share", "long_word_share",
-)
+)
 
 
 class Model(NamedTuple):

@@ -155,7 +155,7 @@ def _read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         "file": path, "doc_id": doc_ids, "start": before + ends - counts, "n_tokens": counts,
                         "ids": [ids[a:b].tobytes() for a, b in zip(ends - counts, ends)],
                     }
-                )
+                )
                 before += int(counts.sum())
 
 

@@ -41,7 +41,7 @@ def archive_pages(pages: DataFrame, path: str) -> None:
         F.col("page_id").cast("long").alias("page_id"),
         F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", " ").alias("url"),
         html.alias("html"), F.octet_length(html).cast("long").alias("size"), F.sha2(html, 256).alias("digest"),
-    )
+    )
     copies = staged(
         rows.filter(F.col("page_id").isNotNull() & (F.col("size") >= LEAST_REVISIT_BYTES))
         .groupBy("digest")
@@ -71,7 +71,7 @@ def archive_pages(pages: DataFrame, path: str) -> None:
         header("WARC-Payload-Length", F.col("size")),
         header("Content-Length", F.octet_length(body)),
         F.lit(BREAK.decode()), body,
-    )
+    )
     # The text writer ends each row with the two line breaks that end a record.
     rows.select(record).write.option("compression", "gzip").text(path, lineSep=BREAK.decode())
 

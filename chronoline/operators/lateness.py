@@ -28,6 +28,9 @@ from chronoline.settings import EVENT_WINDOW_MS, WATERMARK_DELAY_MS, checkpoint_
 BLOCK_WINDOWS = 4096  # windows per block of the two-level suffix minimum
 STATUSES = ("emitted", "late", "pending")
 
+# Window tables of up to so many rows (a few numbers each) are sent to every task.
+BROADCAST_WINDOWS = 500_000
+
 
 def window_close(
     events: DataFrame,
@@ -103,6 +106,11 @@ def status_of(order: str, close: str) -> F.Column:
     )
 
 
+def _small_enough(windows: DataFrame) -> DataFrame:
+    """Mark the window table for broadcast if it has few rows, so that events need no shuffle to meet it."""
+    return F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
+
+
 def classify(
     events: DataFrame,
     order: str = "seq",
@@ -115,7 +123,7 @@ def classify(
         "window_start_ms", F.col("close_key").alias("_close")
     )
     keyed = events.withColumn("window_start_ms", window_start(F.col(ts), size_ms))
-    return keyed.join(closes, "window_start_ms").withColumn("status", status_of(order, "_close")).drop("_close")
+    return keyed.join(_small_enough(closes), "window_start_ms").withColumn("status", status_of(order, "_close")).drop("_close")
 
 
 def status_counts(classified: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -143,7 +151,7 @@ def delay_sweep(
     )
     wide = wide.select("window_start_ms", *[F.col(str(int(d))).alias(f"_c{int(d)}") for d in delays_ms])
     keyed = events.select(order, window_start(F.col(ts), size_ms).alias("window_start_ms"))
-    joined = keyed.join(wide, "window_start_ms")
+    joined = keyed.join(_small_enough(wide), "window_start_ms")
     sums = []
     for d in delays_ms:
         st = status_of(order, f"_c{int(d)}")

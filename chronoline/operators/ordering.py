@@ -115,13 +115,20 @@ def sort_items(items: ColumnLike) -> Column:
     return F.sort_array(_col(items))
 
 
-def merge_lists(df: DataFrame, groups: Sequence[str], items: str = "items", order: str = "partial_id") -> DataFrame:
-    """Concatenate stored lists per group in ``order``: ``n_partials, n_items, items``."""
+def merge_lists(
+    df: DataFrame,
+    groups: Sequence[str],
+    items: str = "items",
+    order: str = "partial_id",
+    also: Sequence[Column] = (),
+) -> DataFrame:
+    """Concatenate stored lists per group in ``order``: ``n_partials, n_items, items``, and aggregates in ``also``."""
     parts = F.sort_array(F.collect_list(F.struct(F.col(order).alias("_k"), F.col(items).alias("_v"))))
     return df.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n_partials"),
         F.sum(F.size(items)).cast("bigint").alias("n_items"),
         F.flatten(F.transform(parts, lambda x: x["_v"])).alias("items"),
+        *also,
     )
 
 

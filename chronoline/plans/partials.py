@@ -21,9 +21,8 @@ NULL_TIME_BUCKET = -(2**63)
 def merge_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One list per (id, window) concatenating its partials in ``partial_id`` order; nothing removed or fixed."""
     parts = inputs.window_partials(spark, tables_dir)
-    merged = merge_lists(parts, ["id", "window_start_ms"])
-    ends = parts.groupBy("id", "window_start_ms").agg(F.max("window_end_ms").alias("window_end_ms"))
-    return merged.join(ends, ["id", "window_start_ms"]).select(
+    end = F.max("window_end_ms").alias("window_end_ms")
+    return merge_lists(parts, ["id", "window_start_ms"], also=[end]).select(
         "id", "window_start_ms", "window_end_ms", "n_partials", "n_items", "items"
     )
 

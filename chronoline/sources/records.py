@@ -54,6 +54,17 @@ def read_stream_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STREAM_RECORDS_SCHEMA).parquet(path)
 
 
+def _first_start(spark: SparkSession, checkpoint: str | None) -> datetime.datetime:
+    """When the query with this checkpoint was first started: now, unless an earlier start is on record."""
+    now = datetime.datetime.now(datetime.timezone.utc)
+    if checkpoint is None:
+        return now
+    path = f"{checkpoint.rstrip('/')}-first-start"
+    spark.createDataFrame([(now,)], "started timestamp").coalesce(1).write.mode("append").parquet(path)
+    first = spark.read.parquet(path).agg(F.min(F.unix_micros("started"))).first()[0]
+    return datetime.datetime.fromtimestamp(0, datetime.timezone.utc) + datetime.timedelta(microseconds=first)
+
+
 def read_stream_records_stream(
     spark: SparkSession,
     path: str,
@@ -61,6 +72,7 @@ def read_stream_records_stream(
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Records as a streaming DataFrame with the declared schema.
 
@@ -70,21 +82,24 @@ def read_stream_records_stream(
     file sources have no such option, so records stamped before the start
     are filtered out (existing files are read once and contribute nothing;
     land new data in a fresh folder to skip that read).  ``fmt`` and
-    ``options`` pass through to the source.
+    ``options`` pass through to the source.  With the query's ``checkpoint``
+    folder given, the start time is kept beside it, so a restarted query goes
+    on from its first start and misses nothing that arrived in between.
     """
     if starting not in STARTING_POSITIONS:
         raise ValueError(f"starting must be one of {STARTING_POSITIONS}, got {starting!r}")
     reader = spark.readStream.format(fmt).options(**(options or {}))
     is_files = fmt in FILE_FORMATS
     if is_files:
-        reader = reader.schema(STREAM_RECORDS_SCHEMA)
+        # By default, files a week older than the newest one would be ignored silently.
+        reader = reader.schema(STREAM_RECORDS_SCHEMA).option("maxFileAge", "36500d")
     else:
         reader = reader.option("startingOffsets", starting)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.load(stream_source_path(spark, path) if is_files else path)
     if is_files and starting == "latest":
-        started = datetime.datetime.now(datetime.timezone.utc)
+        started = _first_start(spark, checkpoint)
         records = records.where(F.col("arrival_ts") >= F.lit(started))
     return records
 

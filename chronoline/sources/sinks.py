@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chronoline.settings import fresh_path
 from chronoline.shipping import ship_by_value
@@ -37,7 +38,9 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     if partition_by:
-        return spark.read.parquet(target)
+        # With its schema given, a table without rows can be read back as well.
+        kept = [field for field in df.schema if field.name not in partition_by]
+        return spark.read.schema(StructType(kept + [df.schema[name] for name in partition_by])).parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 
 
@@ -45,10 +48,11 @@ def _print_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     out = sys.stdout
     for batch in batches:
         lines = batch.iloc[:, 0]
-        if len(lines):
-            out.write("\n".join(lines.astype(str)) + "\n")
+        # Tasks share the output, so each line is written whole.
+        for line in lines.astype(str):
+            out.write(line + "\n")
+            out.flush()
         yield pd.DataFrame({"n": [len(lines)]})
-    out.flush()
 
 
 def print_lines(df: DataFrame, text: str = "text") -> int:
@@ -67,21 +71,21 @@ def print_in_entity_order(
 ) -> None:
     """Print rows so each entity's lines come out in ``order``.
 
-    Rows are range-partitioned on ``(key, *order)``, so a hot entity spans
-    several tasks, each holding a contiguous run of its lines in order.
+    One task prints all lines of an entity: tasks run at once, so lines spread
+    over several would mix.  Rows stream through after a sort that can spill.
     """
-    ordered = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    ordered = df.repartition(key).sortWithinPartitions(key, *order)
     print_lines(ordered, text)
 
 
-def console_stream(df: DataFrame, checkpoint: str, trigger_available_now: bool = True, num_rows: int = 20):
-    """Start a streaming query that prints each micro-batch to the console sink."""
-    writer = (
-        df.writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", str(num_rows))
-        .option("checkpointLocation", checkpoint)
-    )
+def console_stream(df: DataFrame, checkpoint: str, trigger_available_now: bool = True, text: str | None = None):
+    """Start a streaming query that prints every row of each micro-batch, on the executors.
+
+    ``text`` is the column to print, by default the first one.
+    """
+    column = text or df.columns[0]
+    writer = df.writeStream.foreachBatch(lambda batch, _: print_lines(batch, column) and None)
+    writer = writer.option("checkpointLocation", checkpoint)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -11,12 +11,11 @@ from chronoline.operators.parsing import valid_mutations
 from chronoline.settings import MIN_TS_MS
 from chronoline.sources.records import read_stream_records_stream, scan_records
 
-DEFAULT_TIMEOUT_S = 900.0
-
-
-def finish(query: StreamingQuery, timeout_s: float = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to end; raise its failure, or time out."""
-    if not query.awaitTermination(timeout_s):
+def finish(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to end, however long it takes unless ``timeout_s`` is given."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:
@@ -24,7 +23,7 @@ def finish(query: StreamingQuery, timeout_s: float = DEFAULT_TIMEOUT_S) -> Strea
     return query
 
 
-def run_once(writer: DataStreamWriter, timeout_s: float = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+def run_once(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now (then one idle batch) and stop."""
     return finish(writer.trigger(availableNow=True).start(), timeout_s)
 
@@ -34,9 +33,10 @@ def stream_mutations(
     source: str,
     starting: str = "earliest",
     max_files_per_trigger: int | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Valid mutations of a record stream: ``id, operation, ts_ms, seq, arrival_ms``."""
-    records = read_stream_records_stream(spark, source, starting, max_files_per_trigger)
+    records = read_stream_records_stream(spark, source, starting, max_files_per_trigger, checkpoint=checkpoint)
     return valid_mutations(scan_records(records))
 
 
@@ -45,9 +45,14 @@ def timed_stream(mutations: DataFrame) -> DataFrame:
 
     A watermark starts at the epoch, so events before 1970 would count as
     late in the first batch.  The clock therefore measures time from year 1
-    (``ts_ms - MIN_TS_MS``); that offset is a whole number of seconds, so
-    windows on it line up with epoch-aligned windows.
+    (``ts_ms - MIN_TS_MS``); ``event_clock_window`` cuts it at the same times
+    as epoch-aligned windows of any size.
     """
     return mutations.where(in_event_time_range(F.col("ts_ms"))).withColumn(
         "_event_clock", F.timestamp_millis(F.col("ts_ms") - F.lit(MIN_TS_MS))
     )
+
+
+def event_clock_window(size_ms: int, clock: str = "_event_clock", offset_ms: int = MIN_TS_MS):
+    """Tumbling window of a clock that runs ``-offset_ms`` ahead of the epoch, cut at multiples of ``size_ms``."""
+    return F.window(clock, f"{size_ms} milliseconds", startTime=f"{-offset_ms % size_ms} milliseconds")

@@ -25,7 +25,7 @@ def start_dedupe(
     starting: str = "earliest",
     max_files_per_trigger: int | None = None,
 ):
-    records = read_stream_records_stream(spark, source, starting, max_files_per_trigger)
+    records = read_stream_records_stream(spark, source, starting, max_files_per_trigger, checkpoint=checkpoint)
     return (
         records.dropDuplicates(["seq"])
         .writeStream.format("parquet")

@@ -55,7 +55,7 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
 ):
     """Writer for the ingest query; call ``.start()`` or pass to ``run_once``."""
-    lines = scan_records(read_stream_records_stream(spark, source, starting, max_files_per_trigger))
+    lines = scan_records(read_stream_records_stream(spark, source, starting, max_files_per_trigger, checkpoint=checkpoint))
     return (
         lines.writeStream.foreachBatch(_ingest_batch(valid_root, quarantine_root))
         .option("checkpointLocation", checkpoint)

@@ -11,6 +11,7 @@ window; disorder across windows survives, as in the batch arrival-time job.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Iterator
 
@@ -94,7 +95,7 @@ def run_live(
     checkpoint: str,
     trigger_ms: int = 500,
     quiet_batches: int = 3,
-    timeout_s: float = 900.0,
+    timeout_s: float | None = None,
 ) -> DataFrame:
     """Run the live reorder until the source is drained and every window flushed.
 
@@ -111,7 +112,7 @@ def run_live(
         .trigger(processingTime=f"{trigger_ms} milliseconds")
         .start()
     )
-    deadline = time.monotonic() + timeout_s
+    deadline = math.inf if timeout_s is None else time.monotonic() + timeout_s
     try:
         quiet, seen = 0, None
         while time.monotonic() < deadline:

@@ -23,12 +23,12 @@ from chronoline.settings import (
     fresh_path,
     table_path,
 )
-from chronoline.streaming.common import run_once, stream_mutations, timed_stream
+from chronoline.streaming.common import event_clock_window, run_once, stream_mutations, timed_stream
 
 
 def _ordered_windows(keyed: DataFrame, clock: str, size_ms: int, delay_ms: int, offset_ms: int) -> DataFrame:
     watermarked = keyed.withWatermark(clock, f"{delay_ms} milliseconds")
-    lists = watermarked.groupBy("id", F.window(clock, f"{size_ms} milliseconds").alias("_w")).agg(
+    lists = watermarked.groupBy("id", event_clock_window(size_ms, clock, offset_ms).alias("_w")).agg(
         F.sort_array(F.collect_list(item_struct())).alias("_items")
     )
     start = (F.unix_millis(F.col("_w.start")) + F.lit(offset_ms)).alias("window_start_ms")
@@ -79,7 +79,7 @@ def run_event_time_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the event-time stream over what ``source`` holds now; return everything emitted so far."""
-    rows = reorder_event_time_rows_stream(stream_mutations(spark, source, starting, max_files_per_trigger))
+    rows = reorder_event_time_rows_stream(stream_mutations(spark, source, starting, max_files_per_trigger, checkpoint))
     run_once(start_reorder(rows, out_path, checkpoint))
     return spark.read.schema(rows.schema).parquet(out_path)
 
@@ -93,7 +93,7 @@ def run_processing_time_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the arrival-time stream over what ``source`` holds now; return everything emitted so far."""
-    rows = reorder_processing_time_rows_stream(stream_mutations(spark, source, starting, max_files_per_trigger))
+    rows = reorder_processing_time_rows_stream(stream_mutations(spark, source, starting, max_files_per_trigger, checkpoint))
     run_once(start_reorder(rows, out_path, checkpoint))
     return spark.read.schema(rows.schema).parquet(out_path)
 

@@ -38,7 +38,7 @@ def start_latest_upsert(
     starting: str = "earliest",
     max_files_per_trigger: int | None = None,
 ):
-    events = timed_stream(stream_mutations(spark, source, starting, max_files_per_trigger))
+    events = timed_stream(stream_mutations(spark, source, starting, max_files_per_trigger, checkpoint))
     latest = latest_per_key(events)
     return (
         latest.writeStream.outputMode("update")

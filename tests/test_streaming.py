@@ -1,5 +1,6 @@
 """Streaming jobs over micro-batches built here, including stops and restarts."""
 
+import datetime
 import os
 
 import pytest
@@ -13,7 +14,7 @@ from chronoline.streaming.dedupe import start_dedupe
 from chronoline.streaming.common import finish, run_once, stream_mutations
 from chronoline.streaming.ingest import QUARANTINE_COLUMNS, VALID_COLUMNS, read_batches, start_ingest
 from chronoline.streaming.landed import run_landed_stream
-from chronoline.streaming.reorder import run_event_time_stream
+from chronoline.streaming.reorder import reorder_event_time_rows_stream, run_event_time_stream, start_reorder
 from chronoline.streaming.upsert import read_keyed_table, start_latest_upsert
 
 BASE = 1_700_000_000_000
@@ -132,3 +133,31 @@ def test_landed_file_stream_orders_lines_and_resumes(spark, scratch_dir):
     # The straggler a:1005 lands in the batch that moves the watermark past the
     # window, so it is still accepted; the window is emitted once, in order.
     assert got == [("a", 0, 0, "first", 3), ("a", 0, 1, "late", 2), ("a", 0, 2, "second", 2)]
+
+
+def test_latest_start_outlasts_a_restart(spark, scratch_dir):
+    src, checkpoint = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "ckpt")
+    land(spark, src, 0, [(0, line("a", 1))])
+
+    def run():
+        stream = read_stream_records_stream(spark, src + "/*", starting="latest", checkpoint=checkpoint)
+        writer = stream.writeStream.format("parquet").option("path", scratch_dir + "/out")
+        run_once(writer.option("checkpointLocation", checkpoint))
+
+    run()
+    # This record arrives while the query is stopped.
+    now = datetime.datetime.now(datetime.timezone.utc)
+    missed = spark.createDataFrame([(7, "s", "k", now, line("b", 2))], STREAM_RECORDS_SCHEMA)
+    missed.write.parquet(os.path.join(src, "missed"))
+    run()
+    assert [r.seq for r in spark.read.schema(STREAM_RECORDS_SCHEMA).parquet(scratch_dir + "/out").collect()] == [7]
+
+
+def test_stream_windows_align_with_the_epoch_at_any_size(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    land(spark, src, 0, [(0, line("a", 6999)), (1, line("a", 7000)), (2, line("z", 90_000))])
+    land(spark, src, 1, [(3, line("z", 91_000))])
+    rows = reorder_event_time_rows_stream(stream_mutations(spark, src + "/*", max_files_per_trigger=1), size_ms=7000)
+    run_once(start_reorder(rows, scratch_dir + "/out", scratch_dir + "/ckpt"))
+    found = spark.read.parquet(scratch_dir + "/out").where("id = 'a'").collect()
+    assert sorted((r.ts_ms, r.window_start_ms) for r in found) == [(6999, 0), (7000, 7000)]

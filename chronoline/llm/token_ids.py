@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import sys
 from itertools import chain
 from types import ModuleType
 
-import numpy as np
 from tokenizers import Tokenizer
 
 from chronoline.shipping import ship_by_value
@@ -62,22 +62,11 @@ class Encoder:
         return ids
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces; those that start with a space and end without one go together, as one text."""
-        joined = [p for p in pieces if p[0] == " " and not p[-1].isspace()]
-        others = list(pieces.difference(joined))
-        for piece, found in zip(others, self._tokenizer.encode_batch(others, add_special_tokens=False)):
-            self._known[piece] = np.array(found.ids, "<u4").tobytes()
-        if not joined:
-            return
-        found = self._tokenizer.encode("".join(joined), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        starts = np.fromiter((offset[0] for offset in found.offsets), np.int64, len(ids))
-        ends = np.cumsum([len(p) for p in joined])
-        cuts = np.searchsorted(starts, ends, "left")
-        low = 0
-        for piece, high in zip(joined, cuts.tolist()):
-            self._known[piece] = ids[low:high].tobytes()
-            low = high
+        new = list(pieces)
+        # The fast form leaves out character offsets, which nobody needs here.
+        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = found.ids
+            self._known[piece] = struct.pack(f"<{len(ids)}I", *ids)
 
 
 def worker_encoder(tokenizer_json: str) -> Encoder:

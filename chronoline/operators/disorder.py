@@ -65,28 +65,39 @@ def count_inversions(values: np.ndarray) -> int:
 
 def _stats_of_batches(groups: list[str], ts: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+        held: list[pd.DataFrame] = []  # pieces of one group that may go on, joined once it ends
         for batch in batches:
-            pdf = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
-            if pdf.empty:
+            if batch.empty:
                 continue
-            keys = pdf[groups]
-            change = (keys != keys.shift()).any(axis=1).to_numpy()
-            gid = np.cumsum(change) - 1
-            last = gid[-1]
-            # The last group may continue in the next batch; hold it back.
-            done = gid < last
-            carry = pdf[~done].reset_index(drop=True)
-            if done.any():
-                yield _summarise(pdf[done], gid[done], groups, ts)
-        if carry is not None and not carry.empty:
-            keys = carry[groups]
-            gid = np.cumsum((keys != keys.shift()).any(axis=1).to_numpy()) - 1
-            yield _summarise(carry, gid, groups, ts)
+            gid = _group_numbers(batch[groups])
+            if held and not _group_numbers(pd.concat([held[-1][groups].tail(1), batch[groups].head(1)]))[-1]:
+                own = gid == 0
+                held.append(batch[own])
+                batch, gid = batch[~own], gid[~own]
+                if batch.empty:
+                    continue
+            if held:
+                yield _summarise_whole(held, groups, ts)
+            last = gid == gid[-1]
+            if not last.all():
+                yield _summarise(batch[~last], gid[~last], groups, ts)
+            held = [batch[last]]
+        if held:
+            yield _summarise_whole(held, groups, ts)
 
     return run
 
 
+def _group_numbers(keys: pd.DataFrame) -> np.ndarray:
+    """Runs of equal keys, numbered from 0."""
+    return np.cumsum((keys != keys.shift()).any(axis=1).to_numpy()) - 1
+
+
+def _summarise_whole(pieces: list[pd.DataFrame], groups: list[str], ts: str) -> pd.DataFrame:
+    whole = pd.concat(pieces, ignore_index=True)
+    return _summarise(whole, np.zeros(len(whole), np.int64), groups, ts)
+
+
 def _summarise(pdf: pd.DataFrame, gid: np.ndarray, groups: list[str], ts: str) -> pd.DataFrame:
     gid = gid - gid[0]
     inv = grouped_inversions(gid, pdf[ts].to_numpy())

@@ -8,15 +8,16 @@ and windows never closed are still pending when the input ends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoline.operators.lateness import classify, delay_needed, delay_sweep, status_counts, window_close
 from chronoline.plans import inputs
 from chronoline.plans.inputs import WITH_CLASSIFIED, WITH_TIMED
 from chronoline.operators.parsing import timed_events
-from chronoline.plans.reorder import order_in_windows, reorder_processing_time_rows
-from chronoline.settings import EVENT_WINDOW_MS, checkpoint_root
+from chronoline.functions import window_start
+from chronoline.plans.reorder import ORDERED_COLUMNS, order_in_windows, reorder_event_time_replay, reorder_processing_time_rows
+from chronoline.settings import EVENT_WINDOW_MS, WATERMARK_DELAY_MS, checkpoint_root
 from chronoline.sources.sinks import write_table
 
 # Watermark delays compared by watermark_delay_sweep, in ms.
@@ -130,6 +131,72 @@ def compare_reorder_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def window_state_size(
+    spark: SparkSession, tables_dir: str, batch_ms: int = 10_000, delay_ms: int = WATERMARK_DELAY_MS
+) -> DataFrame:
+    """Events and entity windows that the event-time stream holds after each micro-batch.
+
+    Records are cut into micro-batches by arrival time.  An event is held from
+    its own batch until the batch that closes its window, so both numbers are
+    running totals of what each batch adds and releases.  Only that last step
+    sees all batches at once, with one row for each.
+    """
+    batch = window_start(F.col("arrival_ms"), batch_ms)
+    events = inputs.timed(spark, tables_dir).select("id", "ts_ms", batch.alias("_batch"))
+    closes = window_close(events, "_batch", delays_ms=(delay_ms,)).select("window_start_ms", F.col("close_key").alias("_close"))
+    cells = events.groupBy("id", window_start(F.col("ts_ms"), EVENT_WINDOW_MS).alias("window_start_ms"), "_batch").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    first = F.min("_batch").over(Window.partitionBy("id", "window_start_ms"))
+    held = (
+        cells.withColumn("_opens", (F.col("_batch") == first).cast("bigint"))
+        .join(closes, "window_start_ms")
+        .where(F.col("_close").isNull() | (F.col("_batch") < F.col("_close")))
+    )
+    steps = held.select(F.inline(F.array(
+        F.struct(F.col("_batch").alias("batch_start_ms"), F.col("_n").alias("_events"), F.col("_opens").alias("_windows")),
+        F.struct(F.col("_close").alias("batch_start_ms"), (-F.col("_n")).alias("_events"), (-F.col("_opens")).alias("_windows")),
+    ))).where(F.col("batch_start_ms").isNotNull())
+    zero = F.lit(0).cast("bigint")
+    batches = (
+        inputs.stream_lines(spark, tables_dir).where(F.col("arrival_ms").isNotNull())
+        .select(batch.alias("batch_start_ms")).distinct()
+        .select("batch_start_ms", zero.alias("_events"), zero.alias("_windows"))
+    )
+    per_batch = steps.union(batches).groupBy("batch_start_ms").agg(
+        F.sum("_events").alias("_events"), F.sum("_windows").alias("_windows")
+    )
+    so_far = Window.orderBy("batch_start_ms").rowsBetween(Window.unboundedPreceding, 0)
+    return per_batch.select(
+        "batch_start_ms", F.sum("_events").over(so_far).alias("n_events"), F.sum("_windows").over(so_far).alias("n_windows")
+    )
+
+
+def replace_windows(published: DataFrame, repaired: DataFrame) -> DataFrame:
+    """``published`` with the rows of each (id, window) in ``repaired`` replaced; other windows stay as they are."""
+    keys = repaired.select("id", "window_start_ms").distinct()
+    kept = published.join(keys, ["id", "window_start_ms"], "left_anti")
+    return kept.select(*ORDERED_COLUMNS).union(repaired.select(*ORDERED_COLUMNS))
+
+
+def repair_late_windows(spark: SparkSession, tables_dir: str, repaired_table: str | None = None) -> DataFrame:
+    """Every entity window that lost late events, complete and in order.
+
+    The published output of the event-time job, with these windows replaced,
+    is written to ``repaired_table`` (a fresh folder by default).
+    """
+    events = inputs.timed(spark, tables_dir).select("id", "operation", "ts_ms", "seq")
+    labelled = write_table(classify(events), "labelled_events")
+    broken = labelled.where(F.col("status") == "late").select("id", "window_start_ms").distinct()
+    whole = labelled.join(broken, ["id", "window_start_ms"], "left_semi").select(
+        "id", "window_start_ms", (F.col("window_start_ms") + F.lit(EVENT_WINDOW_MS)).alias("window_end_ms"),
+        "operation", "ts_ms", "seq", (F.col("status") == "late").alias("was_late"),
+    )
+    repaired = write_table(order_in_windows(whole).select(*ORDERED_COLUMNS, "was_late"), "repaired_windows")
+    write_table(replace_windows(reorder_event_time_replay(spark, tables_dir), repaired), "published_windows", repaired_table)
+    return repaired
+
+
 # Check SQL (DuckDB over the same tables), used by tests.
 WATERMARK_WINDOW_CLOSE_SQL = WITH_CLASSIFIED + """
 SELECT window_start_ms, window_start_ms + 5000 AS window_end_ms, count(*) AS n_events,
@@ -195,3 +262,19 @@ SELECT seq, id, ts_ms, window_start_ms, greatest(0, max_before - (window_start_m
 FROM (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
       FROM classified)
 WHERE status = 'late'"""
+
+WINDOW_STATE_SIZE_SQL = WITH_TIMED + """,
+b AS (SELECT DISTINCT epoch_us(arrival_ts) // 10000000 * 10000 AS batch_start_ms FROM stream_records),
+t AS (SELECT *, arrival_ms // 10000 * 10000 AS batch FROM timed),
+m AS (SELECT batch_start_ms, (SELECT max(ts_ms) FROM t WHERE batch <= batch_start_ms) AS top FROM b)
+SELECT batch_start_ms, count(t.ts_ms) AS n_events,
+       count(DISTINCT CASE WHEN t.ts_ms IS NOT NULL THEN (t.id, t.window_start_ms) END) AS n_windows
+FROM m LEFT JOIN t ON t.batch <= m.batch_start_ms AND t.window_start_ms + 6000 > m.top
+GROUP BY batch_start_ms"""
+
+REPAIR_LATE_WINDOWS_SQL = WITH_CLASSIFIED + """
+SELECT id, window_start_ms, window_start_ms + 5000 AS window_end_ms,
+       row_number() OVER (PARTITION BY id, window_start_ms ORDER BY ts_ms, seq) - 1 AS pos,
+       operation, ts_ms, seq, status = 'late' AS was_late
+FROM classified SEMI JOIN (SELECT id, window_start_ms FROM classified WHERE status = 'late') l
+  USING (id, window_start_ms)"""

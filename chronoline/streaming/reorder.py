@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronoline.functions import render_text
 from chronoline.operators.ordering import item_struct
 from chronoline.plans.records import DROP_MALFORMED_SQL
 from chronoline.plans.reorder import ORDERED_COLUMNS, REORDER_EVENT_TIME_SQL, REORDER_PROCESSING_TIME_SQL
@@ -23,6 +24,7 @@ from chronoline.settings import (
     fresh_path,
     table_path,
 )
+from chronoline.sources.sinks import print_in_entity_order
 from chronoline.streaming.common import event_clock_window, run_once, stream_mutations, timed_stream
 
 
@@ -114,6 +116,24 @@ def reorder_processing_time_stream(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def print_reordered_streams(spark: SparkSession, tables_dir: str, echo: bool = True) -> DataFrame:
+    """Everything the arrival-time and the event-time stream emit, printed per entity in order.
+
+    Both orders of one change stream can be compared line by line.  Returns
+    the printed records; ``echo=False`` leaves out the printing.
+    """
+    jobs = {"processing_time": reorder_processing_time_stream, "event_time": reorder_event_time_stream}
+    text = render_text(F.col("id"), F.col("operation"), F.col("ts_ms")).alias("text")
+    processing, event = (
+        run(spark, tables_dir).select(F.lit(job).alias("job"), "id", "window_start_ms", "pos", text)
+        for job, run in jobs.items()
+    )
+    printed = processing.union(event)
+    if echo:
+        print_in_entity_order(printed, order=("job", "window_start_ms", "pos"))
+    return printed
+
+
 # Check SQL (DuckDB over the same tables), used by tests: the whole table
 # read as one micro-batch emits exactly the closed windows of the batch jobs.
 REORDER_EVENT_TIME_STREAM_SQL = (
@@ -125,3 +145,10 @@ REORDER_PROCESSING_TIME_STREAM_SQL = (
     "WITH r AS (" + REORDER_PROCESSING_TIME_SQL + "),\nm AS (" + DROP_MALFORMED_SQL + ")\n"
     "SELECT * FROM r WHERE window_end_ms <= (SELECT max(arrival_ms) FROM m)"
 )
+
+PRINT_REORDERED_STREAMS_SQL = (
+    "WITH e AS (SELECT 'processing_time' AS job, * FROM (" + REORDER_PROCESSING_TIME_STREAM_SQL + ")\n"
+    "UNION ALL SELECT 'event_time', * FROM (" + REORDER_EVENT_TIME_STREAM_SQL + "))\n"
+    "SELECT job, id, window_start_ms, pos, 'Mutation{id=''' || id || ''', operation=''' || operation"
+    " || ''', timeStamp=' || ts_ms || '}' AS text FROM e"
+)

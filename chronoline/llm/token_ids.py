@@ -7,6 +7,7 @@ wherever the piece comes back, which gives the same ids as encoding whole texts.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -14,7 +15,7 @@ import sys
 from itertools import chain
 from types import ModuleType
 
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from chronoline.shipping import ship_by_value
 
@@ -26,6 +27,8 @@ _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 # White space with the letters after it, if a space, a full stop or a comma ends them; else up to the next space.
 _PIECE = re.compile(f"[{_SPACE}]*(?:[{_LETTER}]+(?=[{_SPACE}.,]|\\Z)|[^{_SPACE}]+)|[{_SPACE}]+")
 
+_WORD = re.compile(f" [{_LETTER}]+")
+
 CACHED_PIECES = 1_000_000  # about 150 MB; pieces met later are encoded again each time
 
 
@@ -38,6 +41,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+# Byte-level tokenizers see each byte of a text as one printable character.
+_BYTE_FORM = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+_LINE_END = _BYTE_FORM.pre_tokenize_str("\n")[0][0]
+
+
+def _word_tokenizer(tokenizer_json: str) -> Tokenizer | None:
+    """The model alone, for words in byte form; None unless the tokenizer leaves a space and its word in one part."""
+    parts = json.loads(tokenizer_json)
+    cut = parts["pre_tokenizer"] or {}
+    if parts["normalizer"] or cut.get("type") != "ByteLevel" or cut["add_prefix_space"] or not cut["use_regex"]:
+        return None
+    return Tokenizer.from_str(json.dumps(parts | {"pre_tokenizer": None, "post_processor": None, "added_tokens": []}))
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
@@ -49,6 +66,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._words = _word_tokenizer(tokenizer_json)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [_PIECE.findall(text) for text in texts]
@@ -62,9 +80,17 @@ class Encoder:
         return ids
 
     def _learn(self, pieces: set[str]) -> None:
-        new = list(pieces)
+        words = [p for p in pieces if _WORD.fullmatch(p)] if self._words else []
+        if words:
+            # All words are put in byte form at once; a line end, which no word holds, parts them.
+            (in_bytes, _), = _BYTE_FORM.pre_tokenize_str("\n".join(words))
+            self._keep(words, self._words, in_bytes.split(_LINE_END))
+        others = list(pieces.difference(words))
+        self._keep(others, self._tokenizer, others)
+
+    def _keep(self, pieces: list[str], tokenizer: Tokenizer, forms: list[str]) -> None:
         # The fast form leaves out character offsets, which nobody needs here.
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        for piece, found in zip(pieces, tokenizer.encode_batch_fast(forms, add_special_tokens=False)):
             ids = found.ids
             self._known[piece] = struct.pack(f"<{len(ids)}I", *ids)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chronoline.plans import inputs
 from chronoline.plans.inputs import STREAM_LINES_SQL
+from chronoline.settings import fresh_path
 from chronoline.sources.sinks import write_table
 from chronoline.sources.tables import SHARD_CHECKPOINTS_SCHEMA
 
@@ -53,6 +54,11 @@ def save_positions(processed: DataFrame, consumer: str, saved_at: dt.datetime |
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def resume_and_save(
     spark: SparkSession,
     tables_dir: str,
@@ -65,18 +71,21 @@ def resume_and_save(
     Positions are read before the records; the selected records are written
     first and the new checkpoint rows (one per shard, the greatest ``seq``
     written) only after them, so a save never gets ahead of the data.
-    Returns both tables as written.
+    Returns the records as written and the positions saved by this run.
+
+    Positions that earlier runs saved in ``positions_path`` count as well, so
+    the next run with the same folder goes on where this one stopped.
     """
-    positions = latest_positions(inputs.shard_checkpoints(spark, tables_dir).where(F.col("consumer") == consumer))
+    saves = inputs.shard_checkpoints(spark, tables_dir)
+    if positions_path and _exists(spark, positions_path):
+        saves = saves.unionByName(spark.read.schema(SHARD_CHECKPOINTS_SCHEMA).parquet(positions_path))
+    positions = latest_positions(saves.where(F.col("consumer") == consumer))
     todo = resume_records(inputs.stream_lines(spark, tables_dir), positions).select(
         "seq", "shard_id", "arrival_ms", "value"
     )
     done = write_table(todo, "resumed_records", records_path)
-    saved = write_table(
-        save_positions(done, consumer).select(*[f.name for f in SHARD_CHECKPOINTS_SCHEMA.fields]),
-        "saved_positions",
-        positions_path,
-    )
+    saved = save_positions(done, consumer).select(*[f.name for f in SHARD_CHECKPOINTS_SCHEMA.fields])
+    saved.write.mode("append").parquet(positions_path or fresh_path(spark, "saved_positions"))
     return done, saved
 
 

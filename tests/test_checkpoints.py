@@ -46,3 +46,8 @@ def test_resume_and_save_writes_new_positions(spark, scratch_dir):
     got = {r.shard_id: r.resume_after_seq for r in saved.collect()}
     assert got == want and len(got) > 0
     assert {r.consumer for r in saved.collect()} == {DEFAULT_CONSUMER}
+    # The next run reads what this one saved, and finds nothing left to do.
+    again, _ = resume_and_save(
+        spark, tables, records_path=scratch_dir + "/more-records", positions_path=scratch_dir + "/positions"
+    )
+    assert again.count() == 0

@@ -31,6 +31,7 @@ _MARKUP = re.compile(
 _LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
+_RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.I | re.A) for name in RAW}
 BOILERPLATE = {
     "nav", "header", "footer", "aside", "form", "menu", "dialog", "head", "select", "button", "svg", "canvas", "object",
     "audio", "video", "map", "fieldset", "datalist",
@@ -66,7 +67,6 @@ def _blocks(page: str) -> list[tuple[str, int]]:
     beside: list[str] = []  # open elements of the part being passed over, outermost first
     inside = 0
     at = 0
-    lowered = page.lower()
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -98,8 +98,8 @@ def _blocks(page: str) -> list[tuple[str, int]]:
             continue
         if name in RAW:
             # Nothing in here is markup, up to the element's own end.
-            end = lowered.find(f"</{name}", at)
-            at = len(page) if end < 0 else end
+            end = _RAW_ENDS[name].search(page, at)
+            at = end.start() if end else len(page)
             beside.append(name)
         elif name in VOID or tag[3].endswith("/"):
             continue

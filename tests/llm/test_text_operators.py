@@ -163,6 +163,11 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text("<p>unclosed <div") != ""
 
 
+def test_scripts_end_after_letters_that_grow_in_lower_case():
+    page = "<article><p>\u0130\u0130</p><script>var a = '<p>';</SCRIPT><p>Text</p></article>"
+    assert main_text.main_text(page) == "\u0130\u0130\nText"
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>text</p>")], "page_id long, url string, html string")
     rows = {r.page_id: r for r in main_text.extract_main_text(pages).collect()}

@@ -1,9 +1,10 @@
 """Main text of web pages, by the distribution of text over their blocks.
 
 Markup is stripped to a list of text blocks.  Text lengths are summed over a
-sliding window of blocks; the main text starts where the sum surges and ends
-where it dives to nothing.  Navigation, adverts, forms and the like weigh
-nothing, and where a page marks its article, so does everything outside it.
+sliding window of blocks; the main text starts where the sum first surges and
+ends where it dives to nothing for the last time after a surge.  Navigation,
+adverts, forms and the like weigh nothing, and where a page marks its article,
+so does everything outside it.
 """
 
 from __future__ import annotations
@@ -124,9 +125,10 @@ def main_text(page: str) -> str:
     # Regions between dives; a marked article needs no surge, however short it is.
     flat = np.flatnonzero(np.diff(np.concatenate(([0], window > 0, [0]))))
     regions = [slice(a, b) for a, b in zip(flat[0::2], flat[1::2])]
-    if not marked:
-        surging = [r for r in regions if window[r].max() >= SURGE] or regions
-        regions = [max(surging, key=lambda r: weight[r].sum())]
+    surging = [k for k, r in enumerate(regions) if window[r].max() >= SURGE]
+    if surging and not marked:
+        # Adverts and link lists may split an article: it goes on to the end of the last surge.
+        regions = regions[surging[0] : surging[-1] + 1]
     return "\n".join(blocks[i][0] for r in regions for i in range(r.start, r.stop) if weight[i])
 
 

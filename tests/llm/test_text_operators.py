@@ -168,6 +168,13 @@ def test_scripts_end_after_letters_that_grow_in_lower_case():
     assert main_text.main_text(page) == "\u0130\u0130\nText"
 
 
+def test_unmarked_article_goes_on_after_adverts():
+    first, last = "first part " * 20, "last " * 20
+    between = '<ul class="share"><li>a</li></ul><div class="ad">b</div><div class="related">c</div>'
+    page = f"<body><p>{first}</p>{between}<p>Short.</p>{between}<p>{last}</p>{between}<p>End of page</p></body>"
+    assert main_text.main_text(page) == f"{first.strip()}\nShort.\n{last.strip()}"
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>text</p>")], "page_id long, url string, html string")
     rows = {r.page_id: r for r in main_text.extract_main_text(pages).collect()}

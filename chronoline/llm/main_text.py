@@ -4,14 +4,17 @@ Markup is stripped to a list of text blocks.  Text lengths are summed over a
 sliding window of blocks; the main text starts where the sum first surges and
 ends where it dives to nothing for the last time after a surge.  Navigation,
 adverts, forms and the like weigh nothing, and where a page marks its article,
-so does everything outside it.
+so does everything outside it.  An element that looks like one of those but
+holds the article is not passed over.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,7 +32,7 @@ SURGE = 80  # characters in a window that start the main text of a page without
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
 )
-_LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_LABELS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 _RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.I | re.A) for name in RAW}
@@ -45,34 +48,61 @@ INLINE = {
 VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr",
 }
-# Words in class, id or role that mark parts beside the article.
+# Whole names in class, id or role that mark parts beside the article.
 BESIDE = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "masthead",
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted",
     "promotion", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
+    "ad-banner", "ad-container", "ad-slot", "adsbygoogle", "comment-form", "comment-list", "comments-area", "cookie-banner",
+    "cookie-consent", "cookie-notice", "main-nav", "main-navigation", "nav-links", "nav-menu", "newsletter-signup",
+    "page-footer", "post-navigation", "related-articles", "related-links", "related-posts", "search-form", "share-buttons",
+    "share-links", "sidebar-widget", "site-footer", "site-header", "site-nav", "site-navigation", "social-links",
+    "social-media", "social-share", "widget-area",
 }
 ARTICLE = {"article", "main"}
-
-
-def _labels(attributes: str) -> set[str]:
-    found = " ".join("".join(match) for match in _LABELS.findall(attributes)).lower()
-    return set(re.split(r"[^a-z0-9]+", found))
-
-
-def _blocks(page: str) -> list[tuple[str, int]]:
-    """Text blocks in page order, with 0 for those beside the article, 2 inside a marked one, else 1."""
-    blocks: list[tuple[str, int]] = []
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that end where the next of their kind starts.
+UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th"}
+
+
+class Block(NamedTuple):
+    text: str
+    beside: int  # the innermost element beside the article around it, by number; 0 for none
+    article: int  # the outermost marked article around it within that element, by number; 0 for none
+
+
+def _is_beside(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's name or labels say that it stands beside the article."""
+    if name in HEADINGS:
+        return False
+    # A header inside the article holds its title.
+    passed = {"header"} if in_article else set()
+    if name in BOILERPLATE - passed:
+        return True
+    labels = set()
+    for kind, *values in _LABELS.findall(attributes):
+        # The id of a section says what it is about.
+        if kind.lower() != "id" or name != "section":
+            labels.update("".join(values).lower().replace("_", "-").split())
+    return bool(labels & (BESIDE - passed))
+
+
+def _blocks(page: str) -> tuple[list[Block], set[int]]:
+    """Text blocks in page order, and the elements beside the article that hold a page title."""
+    blocks: list[Block] = []
     parts: list[str] = []
-    beside: list[str] = []  # open elements of the part being passed over, outermost first
-    inside = 0
+    opened: list[tuple[str, int, int]] = []  # open elements, with ``beside`` and ``article`` around them
+    held: Counter[str] = Counter()  # open elements by name
+    titled: set[int] = set()
+    beside = article = 0
     at = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, 0 if beside else 2 if inside else 1))
+            blocks.append(Block(text, beside, article))
         parts.clear()
 
     while True:
@@ -80,7 +110,7 @@ def _blocks(page: str) -> list[tuple[str, int]]:
         parts.append(page[at : tag.start()] if tag else page[at:])
         if tag is None:
             close()
-            return blocks
+            return blocks, titled
         at = tag.end()
         if tag[2] is None:
             continue
@@ -90,35 +120,62 @@ def _blocks(page: str) -> list[tuple[str, int]]:
                 parts.append(" ")
             continue
         close()
+        last = opened[-1][0] if opened else ""
+        if not closing and (last == "p" or (last == name and name in UNCLOSED)):
+            _, beside, article = opened.pop()
+            held[last] -= 1
         if closing:
-            if name in beside:
-                while beside.pop() != name:
-                    pass
-            elif name in ARTICLE and not beside:
-                inside = max(0, inside - 1)
+            if held[name]:
+                # Only its own tag ends an article, so a stray one can't.
+                k = len(opened) - 1
+                while opened[k][0] != name and (name in ARTICLE or opened[k][0] not in ARTICLE):
+                    k -= 1
+                if opened[k][0] == name:
+                    _, beside, article = opened[k]
+                    held.subtract(element[0] for element in opened[k:])
+                    del opened[k:]
+            continue
+        if name not in RAW and (name in VOID or tag[3].endswith("/")):
             continue
+        if name == "body" or name == "html":
+            continue
+        opened.append((name, beside, article))
+        held[name] += 1
+        if name in ARTICLE:
+            article = article or len(blocks) + 1
+        elif _is_beside(name, tag[3], article > 0):
+            beside, article = at, 0
+        elif name == "h1" and beside and not article:
+            titled.add(beside)
         if name in RAW:
             # Nothing in here is markup, up to the element's own end.
             end = _RAW_ENDS[name].search(page, at)
             at = end.start() if end else len(page)
-            beside.append(name)
-        elif name in VOID or tag[3].endswith("/"):
-            continue
-        elif beside:
-            beside.append(name)
-        elif name in ARTICLE:
-            inside += 1
-        elif name != "body" and name != "html":
-            # A header inside the article holds its title.
-            if (name in BOILERPLATE and not (name == "header" and inside)) or _labels(tag[3]) & BESIDE:
-                beside.append(name)
+
+
+def _weights(blocks: list[Block], titled: set[int]) -> tuple[np.ndarray, bool]:
+    """Length of each block that may be of the article, else 0; and whether the article is marked."""
+    sizes: Counter[tuple[int, int]] = Counter()
+    for text, beside, article in blocks:
+        sizes[beside, article] += len(text)
+    marked = any(article and not beside for beside, article in sizes)
+    taken = {place for place in sizes if not place[0] and (place[1] or not marked)}
+    size = sum(sizes[place] for place in taken)
+    # What looks like a part beside the article holds it if there is more text in an article or under a title there.
+    inner = [place for place in sizes if place[0] and (place[1] or place[0] in titled)]
+    around, article = max(inner, key=sizes.get, default=(0, 0))
+    if sizes[around, article] > size:
+        if article and size < SURGE:
+            taken = set()
+        taken |= {place for place in sizes if place[0] == around and (place[1] or not article)}
+        marked = marked or article > 0
+    return np.array([len(b.text) if (b.beside, b.article) in taken else 0 for b in blocks], np.int64), marked
 
 
 def main_text(page: str) -> str:
     """The article of one page: its blocks joined by line breaks, or an empty string."""
-    blocks = _blocks(page)
-    marked = any(kind == 2 for _, kind in blocks)
-    weight = np.array([len(text) if kind == 2 or (kind == 1 and not marked) else 0 for text, kind in blocks], np.int64)
+    blocks, titled = _blocks(page)
+    weight, marked = _weights(blocks, titled)
     if not weight.any():
         return ""
     window = np.convolve(weight, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # block i and those after it
@@ -129,7 +186,7 @@ def main_text(page: str) -> str:
     if surging and not marked:
         # Adverts and link lists may split an article: it goes on to the end of the last surge.
         regions = regions[surging[0] : surging[-1] + 1]
-    return "\n".join(blocks[i][0] for r in regions for i in range(r.start, r.stop) if weight[i])
+    return "\n".join(blocks[i].text for r in regions for i in range(r.start, r.stop) if weight[i])
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

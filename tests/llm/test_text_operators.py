@@ -175,6 +175,19 @@ def test_unmarked_article_goes_on_after_adverts():
     assert main_text.main_text(page) == f"{first.strip()}\nShort.\n{last.strip()}"
 
 
+def test_elements_that_hold_the_article_stay():
+    text = "some text " * 20
+    article = f"""<article><div class="entry-header"><h1>Title</h1></div><p>{text}</p>
+      <section id="search"><h2 id="share">Search</h2></section><div class="widget ad">Buy!</div></article>"""
+    expected = f"Title\n{text.strip()}\nSearch"
+    for label in ("content has-sidebar", "content sidebar"):
+        assert main_text.main_text(f'<p>Home</p><div class="{label}">{article}</div><footer>End</footer>') == expected
+    assert main_text.main_text(f"<form><h1>Title</h1><p>{text}</p><nav>Menu</nav></form>") == f"Title\n{text.strip()}"
+    # Comments may be marked as articles too.
+    page = f"<h1>Title</h1><p>{text}</p><div class='comments'><article>Nice</article><article>Good</article></div>"
+    assert main_text.main_text(page) == f"Title\n{text.strip()}"
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>text</p>")], "page_id long, url string, html string")
     rows = {r.page_id: r for r in main_text.extract_main_text(pages).collect()}

@@ -9,6 +9,8 @@ the same or a higher priority is dropped.  All of it is built-in expressions.
 from __future__ import annotations
 
 import json
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,7 +70,7 @@ NAMES = (
     ("gfdl", "free documentation", r"(?:gnu )?free documentation license(?: v| version)?(?: 1 [1-3])?"),
     ("gpl-2", "general public", r"(?<!affero )(?<!lesser )(?:gnu )?general public license(?: v| version)? ?2(?: 0)?"),
     ("gpl-3", "general public", r"(?<!affero )(?<!lesser )(?:gnu )?general public license(?: v| version)? ?3(?: 0)?"),
-    ("isc", "isc", r"isc license"),
+    ("isc", "isc license", r"isc license"),
     ("lgpl-2.1", "general public", r"(?:gnu )?(?:lesser|library) general public license(?: v| version)? ?2(?: [01])?"),
     ("lgpl-3", "general public", r"(?:gnu )?lesser general public license(?: v| version)? ?3(?: 0)?"),
     ("lppl", "latex project", r"latex project public license(?: v| version)?(?: 1 3c?)?"),
@@ -77,12 +79,12 @@ NAMES = (
     ("mpl-1.1", "mozilla", r"mozilla public license(?: v| version)? ?1(?: 1)?"),
     ("mpl-2.0", "mozilla", r"mozilla public license(?: v| version)? ?2(?: 0)?"),
     ("ms-pl", "microsoft public", r"microsoft public license"),
-    ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source license"),
+    ("ncsa", "ncsa open source license", r"(?:university of illinois )?ncsa open source license"),
     ("odbl", "open database", r"open (?:data commons open )?database license(?: v| version)?(?: 1 0)?"),
     ("ofl-1.1", "open font", r"(?:sil )?open font license(?: v| version)?(?: 1 1)?"),
-    ("openssl", "openssl", r"openssl license"),
+    ("openssl", "openssl license", r"openssl license"),
     ("osl-3.0", "open software", r"open software license(?: v| version)?(?: 3 0)?"),
-    ("postgresql", "postgresql", r"postgresql license"),
+    ("postgresql", "postgresql license", r"postgresql license"),
     ("psf-2.0", "python software", r"python software foundation license(?: v| version)?(?: 2)?"),
     ("public-domain", "public domain", r"(?:in|into|to) the public domain"),
     ("sspl-1.0", "server side public", r"server side public license(?: v| version)?(?: 1)?"),
@@ -115,12 +117,11 @@ def _rules() -> list[Rule]:
             Rule(keyword, name, label, 3),
         ]
         tag = label.replace("-", " ").replace(".", " ")
-        rules.append(Rule(tag, rf"spdx license identifier {tag}(?: 0)?(?: only| or later)?", label, 1))
+        rules.append(Rule(f"license identifier {tag}", rf"spdx license identifier {tag}(?: 0)?(?: only| or later)?", label, 1))
     return rules
 
 
 RULES = _rules()
-GATE = "licen|copyright|cc by|cc0|rights reserved|public domain|hereby granted|redistribution and use|wtfpl|cecill|general public"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -133,6 +134,13 @@ def plain_words(text: Column) -> Column:
     return F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), _BREAKS, " ")
 
 
+def gate_terms(rules: list[Rule]) -> list[str]:
+    """Fewest pieces of the rules' keywords of which every text with a match contains one."""
+    # Most keywords hold this stem, so that one search does for all of them.
+    pieces = {"licen" if "licen" in rule.keyword else rule.keyword for rule in rules}
+    return sorted(p for p in pieces if not any(other in p for other in pieces - {p}))
+
+
 def _word_count(words: Column) -> Column:
     """Words in a piece of ``plain_words`` output: every word has one space before it."""
     return F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit("")))
@@ -224,7 +232,9 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
         return F.when(F.contains(words, F.lit(f" {phrase} ")), marked).otherwise(F.array().cast(place))
 
     base = [phrase_places(phrase, label) for phrase, label in BASE_PHRASES.items()]
-    found = F.when(words.rlike(GATE), _without_contained(_detections(words, rules or RULES)))
+    rules = rules or RULES
+    worth_it = reduce(or_, [F.contains(words, F.lit(term)) for term in gate_terms(rules)])
+    found = F.when(worth_it, _without_contained(_detections(words, rules)))
     return rows.select(
         "doc_id",
         F.greatest(_word_count(words) - 1, F.lit(0)).cast("long").alias("n_words"),

@@ -154,6 +154,15 @@ def test_license_places_and_containment(spark):
     assert not rows[7].detections and not rows[1].detections
 
 
+def test_license_rules_pass_their_own_gate(spark):
+    texts = {
+        "Released under the BSD 3-Clause": "bsd-3-clause", "simplified BSD": "bsd-2-clause",
+        "This software is provided 'as-is', without any express or implied warranty.": "zlib",
+    }
+    rows = licenses.scan_licenses(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [[d.label for d in r.detections] for r in rows] == [[label] for label in texts.values()]
+
+
 def test_main_text_keeps_the_article_only():
     page = """<html><head><title>t</title><script>var a = "</p>";</script></head><body><nav><a>Menu</a></nav>
       <div class="ad">Buy!</div><article><h1>Title &amp; more</h1><p>First <b>bold</b>\n line<br>goes on<p>Short.

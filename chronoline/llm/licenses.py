@@ -27,7 +27,7 @@ BASE_PHRASES = {
 
 
 class Rule(NamedTuple):
-    keyword: str  # plain text that any match contains
+    keyword: str  # plain text that any match contains, with the space before it
     pattern: str  # regular expression over lower-case words with single spaces between
     label: str
     priority: int  # 1 is strongest: notices, then identifiers, then names
@@ -95,27 +95,169 @@ NAMES = (
     ("zlib", "zlib", r"zlib license"),
 )
 
-# Sentences of license texts that name no license.
-NOTICES = (
-    Rule("permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy", "mit", 1),
-    Rule("permission to use copy", r"permission to use copy modify and or distribute this software for any purpose", "isc", 1),
-    Rule("redistribution and use", r"redistribution and use in source and binary forms with or without modification", "bsd", 1),
-    Rule("free and unencumbered", r"this is free and unencumbered software released into the public domain", "unlicense", 1),
-    Rule("provided as is", r"this software is provided as is without any express or implied warranty", "zlib", 1),
-    Rule("all rights reserved", r"all rights reserved", "proprietary", 4),
+# Names without a version, abbreviations and identifiers.
+_V = r"(?: licen[cs]e)? ?(?:v |v|version )?"
+_LATER = r"(?: only| or later| or newer)?"
+SHORT_NAMES = (
+    ("0bsd", " bsd 0", r"bsd 0 clause(?: license)?"),
+    ("afl-3.0", " afl", rf"afl{_V}3 0"),
+    ("afl", "academic free license", r"academic free license"),
+    ("agpl-3", " agpl", rf"(?:gnu )?agpl{_V}3(?: 0)?{_LATER}"),
+    ("agpl", " agpl", r"(?:gnu )?agpl(?: licen[cs]e)?"),
+    ("agpl", "affero", r"(?:gnu )?affero (?:general public licen[cs]e|gpl)"),
+    ("apache-1.1", "apache", r"apache 1 1(?: licen[cs]e)?(?! [0-9])"),
+    ("apache-2", "apache", r"apache ?(?:v |v|version )?2 0(?: licen[cs]e)?(?! [0-9])"),
+    ("apache-2", "apache", r"apache ?(?:v |v|version )?2 licen[cs]e"),
+    ("apache-2", " asl 2", r"asl 2 0"),
+    ("apache", "apache", r"apache(?: software)? licen[cs]e"),
+    ("apsl-2.0", "apple public source", r"apple public source license(?: v| version)?(?: 2 0)?"),
+    ("artistic", "artistic license", r"artistic license"),
+    ("artistic-2", "artistic 2", r"artistic 2 0"),
+    ("beerware", "beerware", r"beerware(?: license)?"),
+    ("bsd", " bsd", r"bsd(?: style| type| like)? licen[cs]ed?"),
+    ("bsd-2-clause", "two clause bsd", r"two clause bsd(?: license)?"),
+    ("bsd-3-clause", "three clause bsd", r"three clause bsd(?: license)?"),
+    ("bsd-4-clause", "four clause bsd", r"four clause bsd(?: license)?"),
+    ("bsl-1.0", "boost", r"boost license"),
+    ("bsl-1.0", " bsl 1 0", r"bsl 1 0"),
+    ("busl-1.1", " busl", r"busl(?: 1 1)?"),
+    ("busl-1.1", " bsl 1 1", r"bsl 1 1"),
+    ("cc", "creative commons license", r"creative commons license"),
+    ("cc0", "creative commons", r"creative commons (?:cc0|zero)(?: 1 0)?(?: universal)?"),
+    ("cc0", " cc zero", r"cc zero"),
+    ("cc-by", "creative commons", r"creative commons by(?: [1-4] [05])?(?! nc| nd| sa)"),
+    ("cc-by-nc", "creative commons", r"creative commons by nc(?: [1-4] [05])?(?! nd| sa)"),
+    ("cc-by-nc-nd", "creative commons", r"creative commons by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "creative commons", r"creative commons by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nd", "creative commons", r"creative commons by nd(?: [1-4] [05])?"),
+    ("cc-by-sa", "creative commons", r"creative commons by sa(?: [1-4] [05])?"),
+    ("cddl-1.0", " cddl", r"cddl(?: v| version)?(?: 1 [01])?"),
+    ("commons-clause", "commons clause", r"commons clause(?: license)?(?: condition)?"),
+    ("cpal-1.0", "common public attribution", r"common public attribution license(?: v| version)?(?: 1 0)?"),
+    ("curl", "curl license", r"curl license"),
+    ("elastic-2.0", "elastic license", r"elastic license(?: v| version)? ?(?:2(?: 0)?)?"),
+    ("epl-1.0", " epl", r"epl(?: ?v1(?: 0)?| 1 0)"),
+    ("epl-2.0", " epl", r"epl(?: ?v2(?: 0)?| 2 0)"),
+    ("epl", "eclipse public license", r"eclipse public license"),
+    ("eupl-1.2", " eupl", r"eupl ?(?:v |v|version )?(?:1 [0-2])?"),
+    ("gfdl", " gfdl", r"gfdl(?: v| version)?(?: 1 [1-3])?"),
+    ("gfdl", " gnu fdl", r"gnu fdl(?: v| version)?(?: 1 [1-3])?"),
+    ("gpl-1", " gpl", rf"(?:gnu )?gpl{_V}1(?: 0)?{_LATER}"),
+    ("gpl-2", " gpl", rf"(?:gnu )?gpl{_V}2(?: 0)?{_LATER}"),
+    ("gpl-3", " gpl", rf"(?:gnu )?gpl{_V}3(?: 0)?{_LATER}"),
+    ("gpl", " gpl", r"(?:gnu )?gpl(?: licen[cs]ed?)?"),
+    ("gpl", "general public", r"(?:gnu )?(?<!affero )(?<!lesser )(?<!library )general public licen[cs]e"),
+    ("hpnd", "historical permission notice", r"historical permission notice and disclaimer"),
+    ("ibmpl-1.0", "ibm public license", r"ibm public license(?: v| version)?(?: 1 0)?"),
+    ("imagemagick", "imagemagick license", r"imagemagick license"),
+    ("isc", "isc licensed", r"isc licensed"),
+    ("json", "json license", r"json license"),
+    ("lgpl-2.1", " lgpl", rf"(?:gnu )?lgpl{_V}2(?: [01])?{_LATER}"),
+    ("lgpl-3", " lgpl", rf"(?:gnu )?lgpl{_V}3(?: 0)?{_LATER}"),
+    ("lgpl", " lgpl", r"(?:gnu )?lgpl(?: licen[cs]ed?)?"),
+    ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[cs]e"),
+    ("libpng", "libpng license", r"libpng license"),
+    ("lppl", " lppl", r"lppl(?: v| version)?(?: 1 [0-3]c?)?"),
+    ("mit", "mit licen", r"mit licen[cs]ed?"),
+    ("mit", "mit style licen", r"mit style licen[cs]ed?"),
+    ("mit", "mit x11 licen", r"mit x11 licen[cs]ed?"),
+    ("mit", "expat license", r"expat license"),
+    ("mit-0", " mit 0 license", r"mit 0 license"),
+    ("mpl-1.1", " mpl", rf"mpl{_V}1(?: [01])?"),
+    ("mpl-2.0", " mpl", rf"mpl{_V}2(?: 0)?"),
+    ("mpl", "mozilla public license", r"mozilla public license"),
+    ("ms-pl", " ms pl", r"ms pl"),
+    ("ms-rl", "microsoft reciprocal license", r"microsoft reciprocal license"),
+    ("mulan-psl-2.0", "mulan p", r"mulan (?:psl|permissive software license)(?: ?v2| 2 0)?"),
+    ("nasa-1.3", "nasa open source agreement", r"nasa open source agreement(?: 1 3)?"),
+    ("odbl", " odbl", r"odbl(?: v| version)?(?: 1 0)?"),
+    ("odc-by", "open data commons attribution", r"open data commons attribution license(?: 1 0)?"),
+    ("ofl-1.1", " ofl", r"(?:sil )?ofl(?: v| version)?(?: 1 1)?"),
+    ("ogl-3.0", "open government licence", r"open government licence(?: v| version)? ?(?:v?3(?: 0)?)?"),
+    ("openldap", "openldap public license", r"openldap public license(?: v| version)?(?: 2 [0-8])?"),
+    ("openrail", "openrail", r"(?:creativeml |bigscience |bigcode )?openrail(?: m)?(?: license)?"),
+    ("osl-3.0", " osl 3 0", r"osl 3 0"),
+    ("pddl", "public domain dedication and license", r"(?:open data commons )?public domain dedication and license"),
+    ("php-3.01", "php license", r"php license(?: v| version)?(?: 3 01?)?"),
+    ("polyform", "polyform", r"polyform (?:noncommercial|small business|shield|strict|free trial)(?: license)?(?: 1 0 0)?"),
+    ("psf-2.0", " psf", r"psf(?: 2 0| license)"),
+    ("public-domain", "public domain", r"public domain (?:dedication|work|software)"),
+    ("qpl-1.0", " q public license", r"q public license(?: 1 0)?"),
+    ("rpl-1.5", "reciprocal public license", r"reciprocal public license(?: 1 5)?"),
+    ("ruby", "ruby license", r"ruby license"),
+    ("sleepycat", "sleepycat license", r"sleepycat license"),
+    ("sspl-1.0", " sspl", r"sspl(?: v1| 1 0)?"),
+    ("ufl-1.0", "ubuntu font licen", r"ubuntu font licen[cs]e(?: 1 0)?"),
+    ("w3c", "w3c software", r"w3c software(?: notice and| and document)? license"),
+    ("wtfpl", "you want to public license", r"do what the (?:fuck|f) you want to public license"),
+    ("x11", "x11 license", r"(?<!mit )x11 license"),
+    ("zlib", "zlib libpng license", r"zlib libpng license"),
+    ("zpl-2.1", "zope public license", r"zope public license(?: v| version)?(?: 2 [01])?"),
 )
 
+# Words that name a license only where the text says that they do.
+GRANTED_NAMES = (
+    ("apache", "apache"), ("artistic", "artistic"), ("bsd", "bsd"), ("bsl-1.0", "boost"), ("epl", "epl"), ("isc", "isc"),
+    ("mit", "mit"), ("mpl", "mpl"), ("postgresql", "postgresql"), ("zlib", "zlib"),
+)
+
+# Sentences of license texts.
+NOTICES = tuple(
+    Rule(sentence, sentence, label, 1)
+    for label, sentence in (
+        ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+        ("mit", "this permission notice shall be included in all copies or substantial portions of the software"),
+        ("mit", "the software is provided as is without warranty of any kind express or implied"),
+        ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+        ("isc", "permission to use copy modify and or distribute this software for any purpose"),
+        ("isc", "permission to use copy modify and distribute this software for any purpose"),
+        ("bsd", "redistribution and use in source and binary forms with or without modification"),
+        ("bsd", "redistributions of source code must retain the above copyright notice"),
+        ("bsd", "redistributions in binary form must reproduce the above copyright notice"),
+        ("bsd-3-clause", "contributors may be used to endorse or promote products derived from this software"),
+        ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display"),
+        ("unlicense", "this is free and unencumbered software released into the public domain"),
+        ("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software"),
+        ("zlib", "this software is provided as is without any express or implied warranty"),
+        ("zlib", "the origin of this software must not be misrepresented"),
+        ("zlib", "altered source versions must be plainly marked as such"),
+        ("apache-2", "you may not use this file except in compliance with the license"),
+        ("apache-2", "software distributed under the license is distributed on an as is basis"),
+        ("gpl", "you should have received a copy of the gnu general public license"),
+        ("lgpl", "you should have received a copy of the gnu lesser general public license"),
+        ("agpl", "you should have received a copy of the gnu affero general public license"),
+        ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+        ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
+        ("perl", "under the same terms as perl itself"),
+        ("json", "the software shall be used for good not evil"),
+        ("fsfap", "copying and distribution of this file with or without modification are permitted in any medium without royalty"),
+        ("beerware", "you can buy me a beer in return"),
+        ("proprietary", "unauthorized copying of this file via any medium is strictly prohibited"),
+    )
+) + (Rule("all rights reserved", "all rights reserved", "proprietary", 4),)
+
+_GRANTED = r"(?:licen[cs]ed|released|distributed|redistributed|available|published|provided|offered|shared)"
+_GRANT = rf"{_GRANTED} under(?: the| an?)?(?: terms(?: and conditions)? of)?(?: the| an?)?"
+
 
 def _rules() -> list[Rule]:
     """Notices, then for every name: a grant, a document's own license line, an identifier tag, and the bare name."""
     rules = list(NOTICES)
-    for label, keyword, name in NAMES:
+    for label, name in GRANTED_NAMES:
+        rules += [
+            Rule(f"under {name}", rf"{_GRANTED} under {name}", label, 1),
+            Rule(f"under the {name}", rf"{_GRANTED} under the {name}", label, 1),
+            # In German, "mit" means "with".
+            Rule(f"license {name}", rf"license {name}(?! de[mnr] | eine[mnr]? )", label, 2),
+        ]
+    for label, keyword, name in NAMES + SHORT_NAMES:
         rules += [
-            Rule(keyword, rf"(?:licensed|released|distributed|available|published) under(?: the)?(?: terms of)?(?: the)? {name}", label, 1),
+            Rule(keyword, rf"{_GRANT} {name}", label, 1),
             Rule(keyword, rf"license(?: is|d as)?(?: the)? {name}", label, 2),
             Rule(keyword, rf"spdx license identifier {name}", label, 1),
             Rule(keyword, name, label, 3),
         ]
+    for label in dict.fromkeys(label for label, _, _ in NAMES + SHORT_NAMES):
         tag = label.replace("-", " ").replace(".", " ")
         rules.append(Rule(f"license identifier {tag}", rf"spdx license identifier {tag}(?: 0)?(?: only| or later)?", label, 1))
     return rules

@@ -163,6 +163,19 @@ def test_license_rules_pass_their_own_gate(spark):
     assert [[d.label for d in r.detections] for r in rows] == [[label] for label in texts.values()]
 
 
+def test_common_license_wordings(spark):
+    texts = {
+        "licensed under GPLv3": "gpl-3", "GPL-3.0": "gpl-3", "the LGPL": "lgpl", "MPL 2.0": "mpl-2.0", "Apache-2.0 license": "apache-2",
+        "a BSD license": "bsd", "GNU General Public License": "gpl", "GNU Lesser General Public License": "lgpl",
+        "GPL-2.0-or-later": "gpl-2", "License: MIT": "mit", "Released under MIT": "mit", "Apache 2.4.1 is a server": None,
+        "die License mit der Nummer, mit 0 Fehlern": None,
+    }
+    rows = licenses.scan_licenses(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [{d.label for d in r.detections} for r in rows] == [{label} - {None} for label in texts.values()]
+    for rule in licenses.RULES:
+        assert any(term in rule.keyword for term in licenses.gate_terms(licenses.RULES))
+
+
 def test_main_text_keeps_the_article_only():
     page = """<html><head><title>t</title><script>var a = "</p>";</script></head><body><nav><a>Menu</a></nav>
       <div class="ad">Buy!</div><article><h1>Title &amp; more</h1><p>First <b>bold</b>\n line<br>goes on<p>Short.

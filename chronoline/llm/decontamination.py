@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoline.llm.staging import read_table, staged, text_chunks
+from chronoline.llm.staging import read_table, staged, text_chunks, with_row_key
 from chronoline.llm.words import mix, split_words
 from chronoline.shipping import ship_by_value
 
@@ -28,7 +28,7 @@ SEGMENT = 512  # words that one cursor walks over
 _TABLE_BITS = 20
 
 FOUND = (
-    "doc_id long, n_words long, spans array<struct<start: long, stop: long>>, items array<string>"
+    "doc_id long, row_key long, n_words long, spans array<struct<start: long, stop: long>>, items array<string>"
 )
 
 
@@ -134,7 +134,7 @@ def _search(frames: Iterator[pd.DataFrame], tables: list[Patterns], names: list[
     for frame in frames:
         done = 0
         for chunk in text_chunks(frame["text"]):
-            ids = frame["doc_id"].iloc[done : done + len(chunk)]
+            ids = frame[["doc_id", "row_key"]].iloc[done : done + len(chunk)].reset_index(drop=True)
             done += len(chunk)
             words = split_words(chunk)
             change = np.zeros(len(words.codes) + 1, np.int64)
@@ -162,9 +162,7 @@ def _search(frames: Iterator[pd.DataFrame], tables: list[Patterns], names: list[
             items: list[list[str]] = [[] for _ in chunk]
             for doc, item in np.unique(np.concatenate(met), axis=0):
                 items[doc].append(named[item])
-            yield pd.DataFrame(
-                {"doc_id": ids.to_numpy(), "n_words": np.diff(words.bounds), "spans": spans, "items": items}
-            )
+            yield ids.assign(n_words=np.diff(words.bounds), spans=spans, items=items)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -175,30 +173,38 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     strings, of the items whose windows occur).  A null text has no words; an
     item without words is never found; items without an id are found but not
     named.  A benchmark of more than ``BENCHMARK_CHARS`` characters is searched
-    for in several passes, whose results are merged; then rows that share a
-    doc_id are merged too.
+    for in several passes, whose results are merged row by row.
     """
+    return _find_passages(docs.withColumn("row_key", F.lit(0).cast("long")), benchmark, window, keyed=False).drop("row_key")
+
+
+def _find_passages(docs: DataFrame, benchmark: DataFrame, window: int, keyed: bool) -> DataFrame:
+    """``find_benchmark_passages`` with the ``row_key`` of each row, which is stored and unique if ``keyed``."""
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = max(1, math.ceil(size / BENCHMARK_CHARS))
+    docs = docs.select("doc_id", "row_key", "text")
+    if passes > 1 and not keyed:
+        docs = with_row_key(docs.drop("row_key"), "benchmark-documents")
     found = None
     for number in range(passes):
         part = benchmark.select("item_id", "text").filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
         rows = part.filter("text IS NOT NULL").withColumn("item_id", F.col("item_id").cast("string")).collect()
         tables = build_patterns([r.text for r in rows], window)
         names = [r.item_id for r in rows]
-        more = docs.select("doc_id", "text").mapInPandas(
+        more = docs.select("doc_id", "row_key", "text").mapInPandas(
             lambda frames, tables=tables, names=names: _search(frames, tables, names), FOUND
         )
         found = more if found is None else found.union(more)
     if passes > 1:
         covered = F.flatten(F.collect_list(F.transform("spans", lambda s: F.sequence(s.start, s.stop - 1))))
-        found = staged(found, "benchmark-passages").groupBy("doc_id").agg(
+        found = staged(found, "benchmark-passages").groupBy("row_key").agg(
+            F.max("doc_id").alias("doc_id"),
             F.max("n_words").alias("n_words"),
             F.array_distinct(F.flatten(covered)).alias("covered"),
             F.flatten(F.collect_list("items")).alias("items"),
         )
         found = found.select(
-            "doc_id", "n_words",
+            "doc_id", "row_key", "n_words",
             F.transform("covered", lambda w: F.struct(w.alias("start"), (w + 1).alias("stop"))).alias("spans"), "items",
         )
     named = F.filter("items", lambda i: i.isNotNull())

@@ -26,6 +26,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored, with a unique number for every row in ``row_key``; ids may be null or repeat."""
+    return staged(df.withColumn("row_key", F.monotonically_increasing_id()), name)
+
+
 def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
     """Inner-join ``rows`` to the one row of their key in ``groups``.
 

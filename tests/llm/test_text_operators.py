@@ -140,6 +140,18 @@ def test_benchmark_passages_match_brute_force(spark, monkeypatch, limit):
         assert (row.n_words, covered, row.items) == (n_words, hit, names)
 
 
+@pytest.mark.parametrize("limit", [decontamination.BENCHMARK_CHARS, 10])
+def test_benchmark_passages_of_rows_without_an_id_of_their_own(spark, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, "BENCHMARK_CHARS", limit)
+    rows = [(None, "a b c d"), (None, "x"), (7, "e f g h i"), (7, "y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "a b c"), (2, "e f g"), (3, "q r s")], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(docs, benchmark, 3).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r["items"]) for r in found) == [
+        (0, 1, []), (0, 4, ["1"]), (7, 2, []), (7, 5, ["2"])
+    ]
+
+
 def test_license_places_and_containment(spark):
     texts = [
         None, "", "Under the MIT license under the MIT License!", "licensed under the GNU General Public License, version 3.",

@@ -224,6 +224,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark passage; rows with a null doc_id stay."""
-    hit = find_benchmark_passages(docs, benchmark).filter(F.size("spans") > 0)
-    return docs.join(staged(hit.select("doc_id"), "contaminated"), "doc_id", "left_anti")
+    """``docs`` without those that hold a benchmark passage."""
+    rows = with_row_key(docs, "decontamination-documents")
+    hit = _find_passages(rows, benchmark, WINDOW, keyed=True).filter(F.size("spans") > 0)
+    return rows.join(staged(hit.select("row_key"), "contaminated"), "row_key", "left_anti").select(*docs.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoline.llm.components import components
-from chronoline.llm.staging import attach_groups, read_table, staged, text_chunks
+from chronoline.llm.staging import attach_groups, read_table, staged, text_chunks, with_row_key
 from chronoline.llm.words import mix, ngram_codes, split_words
 from chronoline.shipping import ship_by_value
 
@@ -261,8 +261,14 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_per_class(docs: DataFrame) -> DataFrame:
     """``docs`` without the near duplicates of a document that stays: the one with the least doc_id.
 
-    Rows with a null doc_id stay.
+    A null doc_id ranks above all others; of rows that share the least one, an arbitrary one stays.
     """
-    classes = near_duplicates(docs)
-    dropped = staged(classes.filter("doc_id <> class_id").select("doc_id"), "near-duplicates-dropped")
-    return docs.join(dropped, "doc_id", "left_anti")
+    rows = with_row_key(docs, "near-duplicate-documents")
+    classes = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).filter("n_links > 0")
+    members = staged(
+        classes.select(F.col("doc_id").alias("row_key"), "class_id").join(rows.select("row_key", "doc_id"), "row_key"),
+        "near-duplicate-rows",
+    )
+    kept = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least"))
+    dropped = members.join(kept.select(F.col("least.row_key").alias("row_key")), "row_key", "left_anti").select("row_key")
+    return rows.join(staged(dropped, "near-duplicates-dropped"), "row_key", "left_anti").select(*docs.columns)

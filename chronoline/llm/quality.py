@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,6 +253,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without those that score below ``threshold``; rows with a null doc_id stay."""
-    low = score_quality(docs, train(docs, labels)).filter(F.col("score") < threshold)
-    return docs.join(staged(low.select("doc_id"), "low-quality"), "doc_id", "left_anti")
+    """``docs`` without those that score below ``threshold``."""
+    model = train(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+            parts = [predict(model, text_features(chunk)) >= threshold for chunk in text_chunks(texts)]
+            if parts:
+                yield batch.filter(pa.array(np.concatenate(parts)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -33,6 +33,7 @@ LEGAL_NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSIST
 
 MERGE, RELABEL, NAME_UNKNOWN, INSERT = 1.0, 2.0, 1.0, 3.0
 PART_TURNS = 1024  # span of turn numbers worked on at once
+PART = ["conv", "part", "cut"]  # conversation, range of turn numbers, piece of a crowded range
 NEVER = 1e12
 
 
@@ -104,14 +105,14 @@ def cheapest_roles(roles: list[int | None], first: int = START, last: int | None
 
 
 def _runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Whole (conversation, part) groups out of rows sorted by both, many groups at a time."""
+    """Whole parts of conversations out of rows sorted by ``PART``, many groups at a time."""
     held = []
     for frame in frames:
         if not len(frame):
             continue
-        key = frame[["conv", "part"]].to_numpy()
+        key = frame[PART].to_numpy()
         changes = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
-        if held and (held[-1][["conv", "part"]].iloc[-1].to_numpy() != key[0]).any():
+        if held and (held[-1][PART].iloc[-1].to_numpy() != key[0]).any():
             yield pd.concat(held, ignore_index=True)
             held = []
         if len(changes):
@@ -124,7 +125,7 @@ def _runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _bounds(frame: pd.DataFrame) -> np.ndarray:
-    key = frame[["conv", "part"]].to_numpy()
+    key = frame[PART].to_numpy()
     return np.concatenate(([0], np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1, [len(frame)]))
 
 
@@ -135,6 +136,7 @@ def _part_costs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(
             {
                 "conv": frame["conv"].to_numpy()[cuts[:-1]], "part": frame["part"].to_numpy()[cuts[:-1]],
+                "cut": frame["cut"].to_numpy()[cuts[:-1]],
                 "costs": [run_costs(roles[a:b]).ravel() for a, b in zip(cuts[:-1], cuts[1:])],
             }
         )
@@ -142,7 +144,7 @@ def _part_costs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _part_ends(frame: pd.DataFrame) -> pd.DataFrame:
     """Best roles before and after each part of one conversation."""
-    frame = frame.sort_values("part", ignore_index=True)
+    frame = frame.sort_values(["part", "cut"], ignore_index=True)
     cost, back = np.array([0.0, NEVER, NEVER, NEVER]), []
     for costs in frame["costs"]:
         ways = cost[:, None] + np.asarray(costs).reshape(4, 4)
@@ -152,7 +154,7 @@ def _part_ends(frame: pd.DataFrame) -> pd.DataFrame:
     for before in reversed(back):
         ends.append(int(before[ends[-1]]))
     ends.reverse()
-    return frame[["conv", "part"]].assign(first=ends[:-1], last=ends[1:])
+    return frame[PART].assign(first=ends[:-1], last=ends[1:])
 
 
 def _render(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,6 +186,32 @@ def _render(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def _cut_crowded(rows: DataFrame, part_turns: int) -> DataFrame:
+    """``rows`` with parts of bounded size, also where turn numbers repeat or are missing.
+
+    Rows of crowded parts are sorted over all tasks and cut by their place in
+    that order, so that no task has to hold or number a whole part.
+    """
+    sizes = rows.groupBy("conv", "part").count().filter(F.col("count") > 2 * part_turns)
+    crowded = staged(sizes.select("conv", "part"), "crowded-parts")
+    if crowded.isEmpty():
+        return rows
+    # The last key spreads rows that are equal in all others.
+    order = ["conv", "part", "turn", "role", "text", "spread"]
+    # Row numbers start at a multiple of 2**33 in every task, and go up with the order.
+    tight = (
+        rows.join(F.broadcast(crowded), ["conv", "part"], "left_semi")
+        .withColumn("spread", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("cut", F.floor(F.monotonically_increasing_id() / part_turns).cast("long"))
+        .select(*rows.columns)
+    )
+    return rows.join(F.broadcast(crowded), ["conv", "part"], "left_anti").select(*rows.columns).union(
+        staged(tight, "crowded-turns")
+    )
+
+
 def repair_roles(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Every row of ``turns`` (``conv_id, turn, role, text``) with its repaired role and rendered text.
 
@@ -200,26 +228,28 @@ def repair_roles(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         "conv_id", F.col("turn").cast("long").alias("turn"), "role", "text",
         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv"),
         F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-(1 << 62))).cast("long").alias("part"),
+        F.lit(0).cast("long").alias("cut"),
     )
+    rows = _cut_crowded(rows, part_turns)
     # Conversations within one part need no second look.
     long_ones = staged(
-        rows.groupBy("conv").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a < b").select("conv"),
+        rows.groupBy("conv").agg(F.min(F.struct("part", "cut")).alias("a"), F.max(F.struct("part", "cut")).alias("b")).filter("a < b").select("conv"),
         "long-conversations",
     )
-    order = ["conv", "part", "turn", "role", "text"]
+    order = [*PART, "turn", "role", "text"]
     costs = (
         rows.join(long_ones, "conv", "left_semi")
-        .repartition("conv", "part")
+        .repartition(*PART)
         .sortWithinPartitions(*order)
-        .mapInPandas(_part_costs, "conv string, part long, costs array<double>")
+        .mapInPandas(_part_costs, "conv string, part long, cut long, costs array<double>")
     )
     ends = staged(
-        costs.groupBy("conv").applyInPandas(_part_ends, "conv string, part long, first long, last long"),
+        costs.groupBy("conv").applyInPandas(_part_ends, "conv string, part long, cut long, first long, last long"),
         "conversation-parts",
     )
     return (
-        rows.join(ends, ["conv", "part"], "left")
-        .repartition("conv", "part")
+        rows.join(ends, PART, "left")
+        .repartition(*PART)
         .sortWithinPartitions(*order)
         .mapInPandas(
             _render,

@@ -299,3 +299,28 @@ def test_role_repair_is_legal_and_the_same_in_parts(spark):
         costs.append(total)
     expected = sum(brute_cost([chat.ROLES.get(r[2]) for r in rows if r[0] == conv]) for conv in range(4))
     assert costs == [expected, expected]
+
+
+def test_conversations_without_turn_numbers_are_worked_on_in_parts(spark):
+    # Made-up turns: no ids and numbers, one number only, and equal rows.
+    rng = np.random.default_rng(5)
+    names = ["user", "assistant", "system", "bot"]
+    rows = [(None, None, names[rng.integers(4)], f"text {i:03}") for i in range(200)]
+    rows += [(1, 3, names[rng.integers(4)], f"text {i:03}") for i in range(200)] + [(2, 1, "user", "same")] * 100
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    keyed = turns.selectExpr("*", "coalesce(string(conv_id), '') conv", "coalesce(turn div 7, -1) part", "0L cut")
+    cut = chat._cut_crowded(keyed, 7)
+    assert cut.count() == len(rows)
+    assert max(r["count"] for r in cut.groupBy(*chat.PART).count().collect()) <= 7
+    whole, parts = (chat.repair_roles(turns, part_turns=n).collect() for n in (1024, 7))
+    assert len(parts) == len(rows)
+    for conv in (None, 1, 2):
+        costs = []
+        for found in (whole, parts):
+            mine = [r for r in found if r.conv_id == conv]
+            costs.append(
+                sum((r.action == "merge") + 3 * len(r.inserted) + (r.role != r.repaired_role) * (2 if r.role in chat.ROLES else 1)
+                    for r in mine)
+            )
+        ordered = sorted((r for r in rows if r[0] == conv), key=lambda r: (r[2], r[3]))
+        assert costs == [brute_cost([chat.ROLES.get(r[2]) for r in ordered])] * 2

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chronoline.llm.components import components
 from chronoline.llm.staging import attach_groups, read_table, staged, text_chunks, with_row_key
-from chronoline.llm.words import mix, ngram_codes, split_words
+from chronoline.llm.words import WORD_BYTES, mix, ngram_codes, split_words
 from chronoline.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -36,12 +36,12 @@ def bands_for(threshold: float, rows: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows))
 
 
-def ngram_sets(texts: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
+def ngram_sets(texts: list[str], n: int, inside: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct n-gram codes of each text, one after another, and where each text's begin.
 
     A text of fewer than ``n`` words, but not none, has one n-gram: all its words.
     """
-    words = split_words(texts)
+    words = split_words(texts, inside)
     grams = ngram_codes(words.codes, n)
     counts = np.diff(words.bounds)
     full = np.maximum(counts - n + 1, 0)

@@ -36,7 +36,18 @@ def _word_bytes() -> np.ndarray:
     return table
 
 
-_WORD_BYTES = _word_bytes()
+WORD_BYTES = _word_bytes()
+
+
+def _spaced_bytes() -> np.ndarray:
+    """The same for words that only ASCII white space parts; one is added to each byte, so that NUL is no gap."""
+    table = np.arange(1, 257, dtype=np.uint16)
+    table[0x41:0x5B] += 0x20
+    table[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = 0
+    return table
+
+
+SPACED_BYTES = _spaced_bytes()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -54,16 +65,17 @@ def utf8_buffer(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"\n".join(data) + b"\n", np.uint8), starts
 
 
-def split_words(texts: list[str]) -> Words:
+def split_words(texts: list[str], inside: np.ndarray = WORD_BYTES) -> Words:
     buffer, starts = utf8_buffer(texts)
-    return words_in(buffer, starts)
+    return words_in(buffer, starts, inside)
 
 
-def words_in(buffer: np.ndarray, starts: np.ndarray) -> Words:
-    low = _WORD_BYTES[buffer]
-    inside = low != 0
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    if inside[0]:
+def words_in(buffer: np.ndarray, starts: np.ndarray, inside: np.ndarray = WORD_BYTES) -> Words:
+    """The words of texts in one buffer; ``inside`` maps each byte to its value in words, or 0 for a gap."""
+    low = inside[buffer]
+    held = low != 0
+    edges = np.flatnonzero(held[1:] != held[:-1]) + 1
+    if held[0]:
         edges = np.concatenate(([0], edges))
     first, last = edges[0::2], edges[1::2]
     # A polynomial hash of each word, taken from one running sum over the buffer.

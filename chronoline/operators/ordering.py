@@ -30,11 +30,17 @@ def positions(
     bucket: ColumnLike,
     tiebreak: Sequence[str],
     pos: str = "pos",
+    spans: Sequence[int] = (),
 ) -> DataFrame:
     """Add ``pos``: 0-based rank within ``groups`` by ``(bucket, *tiebreak)``.
 
     ``tiebreak`` names columns compared ascending, nulls first.
 
+    A group with very many buckets, such as an entity's whole history, takes
+    ``spans``: rising lengths of blocks of (whole-number) buckets, each a multiple
+    of the one before.  Its counts are then added up block by block, see
+    ``rows_before``.
+
     ``groups`` columns and ``bucket`` must be non-null; rows where one is null
     are not ranked (callers map a null time to a sentinel bucket and keep the
     null in ``tiebreak``).  Rows equal in every key take adjacent positions
@@ -68,14 +74,36 @@ def positions(
         "_in", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_row").asc_nulls_first()))
     )
     counts = spread.groupBy(*keys).agg(F.count("_row").alias("_n"))
-    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    first_pos = counts.select(*keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first"))
+    first_pos = rows_before(counts, groups, spans)
     out = ranked.join(first_pos, keys).select(
         *groups, "_row.*", (F.col("_first") + F.col("_in") - 1).cast("bigint").alias(pos)
     )
     return out.select(*df.columns, pos)
 
 
+def rows_before(counts: DataFrame, groups: Sequence[str], spans: Sequence[int] = ()) -> DataFrame:
+    """``*groups, _bucket, _first``: rows of the group in earlier buckets, from ``_n`` rows in each.
+
+    Without ``spans`` one task adds up all buckets of a group.  With them, a
+    task adds up only the buckets of one block, then the blocks of one larger
+    block, and so on; a bucket's number is the sum over the blocks it lies in.
+    """
+    def running(partition: Sequence[str], order: str) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+
+    if not spans:
+        return counts.select(*groups, "_bucket", running(groups, "_bucket").alias("_first"))
+    span, *larger = spans
+    blocked = counts.withColumn("_block", F.col("_bucket") - F.pmod("_bucket", F.lit(span)))
+    within = blocked.select(*groups, "_bucket", "_block", running([*groups, "_block"], "_bucket").alias("_within"))
+    blocks = blocked.groupBy(*groups, F.col("_block")).agg(F.sum("_n").alias("_n")).withColumnRenamed("_block", "_bucket")
+    before = rows_before(blocks, groups, larger).select(*groups, F.col("_bucket").alias("_block"), F.col("_first").alias("_before"))
+    return within.join(before, [*groups, "_block"]).select(
+        *groups, "_bucket", (F.col("_within") + F.col("_before")).alias("_first")
+    )
+
+
 def positions_single_pass(
     df: DataFrame,
     groups: Sequence[str],

@@ -14,6 +14,10 @@ from chronoline.sources.sinks import write_table
 
 CHANGE = ["id", "ts_ms", "operation"]
 
+# An entity's times are added up in blocks of about a minute, then of 50 days, so that
+# no task gets more than 65,536 of its times or blocks, nor 73,000 of the largest ones.
+HISTORY_SPANS_MS = (2**16, 2**32)
+
 
 def versions(events: DataFrame) -> DataFrame:
     """``id, version, ts_ms, operation, n_stored, valid_to_ms`` per distinct change of ``events``.
@@ -23,7 +27,7 @@ def versions(events: DataFrame) -> DataFrame:
     history to one task, and each finds its successor by number.
     """
     changes = events.groupBy(*CHANGE).agg(F.count(F.lit(1)).alias("n_stored"))
-    numbered = positions(changes, ["id"], F.col("ts_ms"), ["operation"], "version")
+    numbered = positions(changes, ["id"], F.col("ts_ms"), ["operation"], "version", HISTORY_SPANS_MS)
     stored = write_table(numbered.withColumn("version", F.col("version") + 1), "entity_versions")
     following = stored.select("id", (F.col("version") - 1).alias("version"), F.col("ts_ms").alias("valid_to_ms"))
     return stored.join(following, ["id", "version"], "left").select(

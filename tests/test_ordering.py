@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chronoline.operators.latest import latest_per_key, merge_latest
-from chronoline.operators.ordering import merge_lists, positions, positions_single_pass, sort_items, unpack_items
+from chronoline.operators.ordering import merge_lists, positions, positions_single_pass, rows_before, sort_items, unpack_items
 
 
 def brute_positions(rows):
@@ -91,3 +91,26 @@ def test_latest_per_entity_is_the_same_merged_in_any_order(spark):
     backward = merge_latest(latest_per_key(parts[1]), latest_per_key(parts[0]))
     assert sorted(map(tuple, forward.collect())) == whole == sorted(map(tuple, backward.collect()))
     assert whole == [("a", 5, 2, "y", 3), ("b", 1, 1, "p", 2), ("c", 7, 3, None, 1)]
+
+
+def test_positions_over_a_long_history_add_up_block_by_block(spark):
+    # Times of one busy entity, from year 1 to 9999 and dense in places.
+    times = [-62135596800000, -1, 0, 1, 253402300799999, *range(65_530, 65_545), *(k * 86_400_000 for k in range(300))]
+    rows = [("hot", t, f"op{k}") for t in times for k in range(2)] + [("other", 5, "op")]
+    df = spark.createDataFrame(rows, "id string, ts_ms long, operation string").repartition(5)
+    ranked = positions(df, ["id"], F.col("ts_ms"), ["operation"], spans=(2**16, 2**32))
+    found = [(r.ts_ms, r.operation) for r in ranked.where("id = 'hot'").orderBy("pos").collect()]
+    assert found == sorted((t, op) for i, t, op in rows if i == "hot")
+    assert sorted(r.pos for r in ranked.collect()) == sorted([0, *range(len(found))])
+
+
+def test_no_window_holds_a_whole_history(spark):
+    counts = spark.range(200_000).select(F.lit("hot").alias("id"), (F.col("id") * 3_000).alias("_bucket"), F.lit(1).alias("_n"))
+    before = rows_before(counts, ["id"], (2**16, 2**32))
+    assert before.where("_first != _bucket / 3000").count() == 0
+    blocks = F.col("_bucket") - F.pmod("_bucket", F.lit(2**16))
+    # Rows that share a task: buckets of a block, blocks of a large one, and the large ones.
+    largest = counts.groupBy("id", blocks.alias("block")).count().agg(F.max("count")).first()[0]
+    assert largest <= 22
+    plan = before._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 3 and plan.count("Window [sum") >= 3

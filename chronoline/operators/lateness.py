@@ -68,33 +68,71 @@ def window_close(
         .agg(F.sum("_n").alias("n_events"), F.min("_first").alias("_first"))
         .withColumn("_block", window_start(F.col("window_start_ms"), size_ms * BLOCK_WINDOWS))
     )
-    # One row per window and delay: stored once in the checkpoint folder so the
+    return _first_closers(windows, "delay_ms").where(F.col("n_events").isNotNull()).select(
+        "delay_ms", "window_start_ms", "n_events", "close_key"
+    )
+
+
+def _first_closers(windows: DataFrame, of: str) -> DataFrame:
+    """Add ``close_key``: the least ``_first`` among a window and all later ones, for each value of ``of``."""
+    # One row per window and value: stored once in the checkpoint folder so the
     # two uses below do not each rescan the events.
-    checkpoint_root(events.sparkSession)
+    checkpoint_root(windows.sparkSession)
     windows = windows.checkpoint()
     newest_first = (
-        Window.partitionBy("delay_ms", "_block")
+        Window.partitionBy(of, "_block")
         .orderBy(F.desc("window_start_ms"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     in_block = windows.withColumn("_local", F.min("_first").over(newest_first))
     later_blocks = (
-        windows.groupBy("delay_ms", "_block")
+        windows.groupBy(of, "_block")
         .agg(F.min("_first").alias("_block_first"))
         .withColumn(
             "_later",
             F.min("_block_first").over(
-                Window.partitionBy("delay_ms")
+                Window.partitionBy(of)
                 .orderBy(F.desc("_block"))
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
         )
-        .select("delay_ms", "_block", "_later")
+        .select(of, "_block", "_later")
     )
-    return (
-        in_block.where(F.col("n_events").isNotNull())
-        .join(later_blocks, ["delay_ms", "_block"])
-        .select("delay_ms", "window_start_ms", "n_events", F.least("_local", "_later").alias("close_key"))
+    return in_block.join(later_blocks, [of, "_block"]).withColumn("close_key", F.least("_local", "_later"))
+
+
+def slowest_close(
+    events: DataFrame,
+    shard: str = "shard_id",
+    order: str = "seq",
+    ts: str = "ts_ms",
+    size_ms: int = EVENT_WINDOW_MS,
+    delay_ms: int = WATERMARK_DELAY_MS,
+    shards: Sequence[str] | None = None,
+) -> DataFrame:
+    """One row per occupied window: ``window_start_ms, close_key`` when event time has passed it in every shard.
+
+    Each shard closes a window at its own first arrival with ``ts >= window_end +
+    delay``; the last of these arrivals counts.  ``close_key`` is null if some
+    shard has none.  ``shards`` names all shards that take part, also those
+    without events; by default they are taken from ``events``.
+    """
+    names = [row[0] for row in events.select(shard).distinct().collect()] if shards is None else list(shards)
+    closers = events.groupBy(
+        F.col(shard).alias("_shard"), window_start(F.col(ts) - F.lit(size_ms + delay_ms), size_ms).alias("window_start_ms")
+    ).agg(F.min(order).alias("_first"))
+    nothing = F.lit(None).cast(closers.schema["_first"].dataType)
+    occupied = events.select(window_start(F.col(ts), size_ms).alias("window_start_ms")).distinct()
+    # Every occupied window is looked up in every shard; shards are few.
+    asked = occupied.select(F.explode(F.array(*map(F.lit, names))).alias("_shard"), "window_start_ms", nothing.alias("_first"), F.lit(1).alias("_asked"))
+    windows = (
+        closers.withColumn("_asked", F.lit(0)).union(asked)
+        .groupBy("_shard", "window_start_ms").agg(F.min("_first").alias("_first"), F.max("_asked").alias("_asked"))
+        .withColumn("_block", window_start(F.col("window_start_ms"), size_ms * BLOCK_WINDOWS))
+    )
+    found = _first_closers(windows, "_shard").where("_asked = 1")
+    return found.groupBy("window_start_ms").agg(
+        F.when(F.count("close_key") == F.count(F.lit(1)), F.max("close_key")).alias("close_key")
     )
 
 
@@ -117,11 +155,15 @@ def classify(
     ts: str = "ts_ms",
     size_ms: int = EVENT_WINDOW_MS,
     delay_ms: int = WATERMARK_DELAY_MS,
+    closes: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``window_start_ms`` and ``status`` (emitted, late or pending) to each event."""
-    closes = window_close(events, order, ts, size_ms, (delay_ms,)).select(
-        "window_start_ms", F.col("close_key").alias("_close")
-    )
+    """Add ``window_start_ms`` and ``status`` (emitted, late or pending) to each event.
+
+    ``closes`` (``window_start_ms, close_key``) says when windows close, by
+    default as ``window_close`` does.
+    """
+    closes = window_close(events, order, ts, size_ms, (delay_ms,)) if closes is None else closes
+    closes = closes.select("window_start_ms", F.col("close_key").alias("_close"))
     keyed = events.withColumn("window_start_ms", window_start(F.col(ts), size_ms))
     return keyed.join(_small_enough(closes), "window_start_ms").withColumn("status", status_of(order, "_close")).drop("_close")
 

@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronoline.functions import window_start
+from chronoline.operators.parsing import timed_events, valid_mutations
 from chronoline.plans import inputs
-from chronoline.plans.inputs import STREAM_LINES_SQL
-from chronoline.settings import fresh_path
+from chronoline.plans.inputs import STREAM_LINES_SQL, WITH_TIMED
+from chronoline.settings import EVENT_WINDOW_MS, WATERMARK_DELAY_MS, fresh_path
 from chronoline.sources.sinks import write_table
 from chronoline.sources.tables import SHARD_CHECKPOINTS_SCHEMA
 
@@ -100,6 +102,30 @@ def resume_from_checkpoints(
     return resume_and_save(spark, tables_dir, consumer)[0]
 
 
+def restore_open_windows(
+    spark: SparkSession,
+    tables_dir: str,
+    consumer: str = DEFAULT_CONSUMER,
+    size_ms: int = EVENT_WINDOW_MS,
+    delay_ms: int = WATERMARK_DELAY_MS,
+) -> DataFrame:
+    """Events that a stopped event-time job had read at its saved positions but not emitted yet.
+
+    A restart from these positions alone would lose them.  Event time has
+    passed a window once it has in every shard with a position, so the slowest
+    one decides which windows were still open.
+    """
+    positions = latest_positions(inputs.shard_checkpoints(spark, tables_dir).where(F.col("consumer") == consumer))
+    known = _small(positions.where(F.col("resume_after_seq").isNotNull()).select("shard_id", "resume_after_seq"))
+    lines = inputs.stream_lines(spark, tables_dir).join(known, "shard_id").where(F.col("seq") <= F.col("resume_after_seq"))
+    read = timed_events(valid_mutations(lines, keep=["seq", "shard_id"])).drop("event_time")
+    reached = known.join(read.groupBy("shard_id").agg(F.max("ts_ms").alias("top")), "shard_id", "left")
+    slowest = reached.agg(F.when(F.count("top") == F.count(F.lit(1)), F.min("top"))).first()[0]
+    start = window_start(F.col("ts_ms"), size_ms)
+    held = read if slowest is None else read.where(start + F.lit(size_ms + delay_ms) > F.lit(slowest))
+    return held.select("id", start.alias("window_start_ms"), "ts_ms", "seq", "operation")
+
+
 def consumer_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per consumer and shard: stored records after the latest position, and the oldest one's age."""
     positions = latest_positions(inputs.shard_checkpoints(spark, tables_dir))
@@ -131,6 +157,15 @@ SELECT l.seq, l.shard_id, l.arrival_ms, l.value
 FROM lines l JOIN latest p ON p.shard_id = l.shard_id
 WHERE p.consumer = 'reorder-by-event-time' AND p.resume_after_seq IS NOT NULL AND l.seq > p.resume_after_seq"""
 
+RESTORE_OPEN_WINDOWS_SQL = WITH_TIMED + ",\n" + _LATEST_SQL + """,
+positions AS (SELECT shard_id, resume_after_seq FROM latest
+              WHERE consumer = 'reorder-by-event-time' AND resume_after_seq IS NOT NULL),
+read AS (SELECT t.*, s.shard_id FROM timed t JOIN (SELECT DISTINCT seq, shard_id FROM stream_records) s USING (seq)
+         JOIN positions p ON p.shard_id = s.shard_id AND t.seq <= p.resume_after_seq),
+tops AS (SELECT shard_id, max(ts_ms) AS top FROM positions LEFT JOIN read USING (shard_id) GROUP BY shard_id)
+SELECT id, window_start_ms, ts_ms, seq, operation FROM read
+WHERE (SELECT count(*) > count(top) FROM tops) OR window_start_ms + 6000 > (SELECT min(top) FROM tops)"""
+
 CONSUMER_BACKLOG_SQL = "WITH " + _LATEST_SQL + """
 SELECT p.consumer, p.shard_id, p.saved_at, p.resume_after_seq,
        count(r.seq) AS n_behind, min(epoch_us(r.arrival_ts) // 1000) AS oldest_behind_ms

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from chronoline.operators.lateness import classify, delay_needed, delay_sweep, status_counts, window_close
 from chronoline.plans import inputs
 from chronoline.plans.inputs import WITH_CLASSIFIED, WITH_TIMED
-from chronoline.operators.parsing import timed_events
-from chronoline.functions import window_start
+from chronoline.operators.parsing import parse_mutations, timed_events
+from chronoline.functions import in_event_time_range, window_start
 from chronoline.plans.reorder import ORDERED_COLUMNS, order_in_windows, reorder_event_time_replay, reorder_processing_time_rows
 from chronoline.settings import EVENT_WINDOW_MS, WATERMARK_DELAY_MS, checkpoint_root
 from chronoline.sources.sinks import write_table
@@ -172,6 +172,43 @@ def window_state_size(
     )
 
 
+def account_stream_batches(
+    spark: SparkSession, tables_dir: str, batch_ms: int = 10_000, delay_ms: int = WATERMARK_DELAY_MS
+) -> DataFrame:
+    """What became of every record in each micro-batch of the event-time stream.
+
+    Records are cut into micro-batches by arrival time.  Each is malformed, out
+    of the range of timestamps, late (its window had closed before its batch)
+    or kept; ``n_emitted`` counts kept events whose window closed with the batch.
+    """
+    batch = window_start(F.col("arrival_ms"), batch_ms).alias("_batch")
+    lines = inputs.stream_lines(spark, tables_dir).where(F.col("arrival_ms").isNotNull())
+    checkpoint_root(spark)
+    # Parsed once and reduced to what is counted; read again to find the closing batches.
+    parsed = parse_mutations(lines.select("value", batch), keep=["_batch"]).select("_batch", "valid", "ts_ms").checkpoint()
+    timed = in_event_time_range(F.col("ts_ms"))
+    closes = window_close(parsed.where(timed), "_batch", delays_ms=(delay_ms,)).select(
+        "window_start_ms", F.col("close_key").alias("_close")
+    )
+    fate = (
+        F.when(~F.col("valid"), "malformed").when(F.col("window_start_ms").isNull(), "out_of_range")
+        .when(F.col("_close") < F.col("_batch"), "late").otherwise("kept")
+    )
+    cells = (
+        parsed.withColumn("window_start_ms", F.when(timed, window_start(F.col("ts_ms"), EVENT_WINDOW_MS)))
+        .groupBy("_batch", "valid", "window_start_ms").agg(F.count(F.lit(1)).alias("_n"))
+        .join(closes, "window_start_ms", "left").withColumn("_fate", fate)
+    )
+    counted = F.struct(F.col("_batch").alias("batch_start_ms"), "_fate", "_n")
+    emitted = F.struct(F.col("_close").alias("batch_start_ms"), F.lit("emitted").alias("_fate"), "_n")
+    both = F.when((F.col("_fate") == "kept") & F.col("_close").isNotNull(), F.array(counted, emitted)).otherwise(F.array(counted))
+    total = lambda *fates: F.coalesce(F.sum(F.when(F.col("_fate").isin(*fates), F.col("_n"))), F.lit(0))
+    fates = ["malformed", "out_of_range", "late", "kept"]
+    return cells.select(F.inline(both)).groupBy("batch_start_ms").agg(
+        total(*fates).alias("n_records"), *[total(f).alias(f"n_{f}") for f in [*fates, "emitted"]]
+    )
+
+
 def replace_windows(published: DataFrame, repaired: DataFrame) -> DataFrame:
     """``published`` with the rows of each (id, window) in ``repaired`` replaced; other windows stay as they are."""
     keys = repaired.select("id", "window_start_ms").distinct()
@@ -272,6 +309,23 @@ SELECT batch_start_ms, count(t.ts_ms) AS n_events,
 FROM m LEFT JOIN t ON t.batch <= m.batch_start_ms AND t.window_start_ms + 6000 > m.top
 GROUP BY batch_start_ms"""
 
+ACCOUNT_STREAM_BATCHES_SQL = WITH_TIMED + """,
+p AS (SELECT arrival_ms // 10000 * 10000 AS batch_start_ms, valid,
+             CASE WHEN valid THEN CAST(string_split(value, ',')[3] AS BIGINT) END AS ts_ms FROM parsed),
+t AS (SELECT *, ts_ms - ((ts_ms % 5000) + 5000) % 5000 + 6000 AS closes_at FROM p
+      WHERE ts_ms BETWEEN -62135596800000 AND 253402300799999),
+b AS (SELECT batch_start_ms, count(*) AS n_records, count(*) FILTER (WHERE NOT valid) AS n_malformed FROM p GROUP BY ALL),
+m AS (SELECT b.*, (SELECT max(ts_ms) FROM t WHERE t.batch_start_ms <= b.batch_start_ms) AS top,
+             (SELECT max(ts_ms) FROM t WHERE t.batch_start_ms < b.batch_start_ms) AS top_before FROM b),
+k AS (SELECT t.*, coalesce(closes_at <= top_before, false) AS late FROM t JOIN m USING (batch_start_ms)),
+c AS (SELECT batch_start_ms, count(*) AS n_timed, count(*) FILTER (WHERE late) AS n_late FROM k GROUP BY ALL),
+e AS (SELECT m.batch_start_ms, count(*) AS n_emitted FROM m JOIN k
+        ON NOT k.late AND k.batch_start_ms <= m.batch_start_ms AND k.closes_at <= m.top
+        AND (m.top_before IS NULL OR k.closes_at > m.top_before) GROUP BY ALL)
+SELECT batch_start_ms, n_records, n_malformed, n_records - n_malformed - coalesce(n_timed, 0) AS n_out_of_range,
+       coalesce(n_late, 0) AS n_late, coalesce(n_timed - n_late, 0) AS n_kept, coalesce(n_emitted, 0) AS n_emitted
+FROM m LEFT JOIN c USING (batch_start_ms) LEFT JOIN e USING (batch_start_ms)"""
+
 REPAIR_LATE_WINDOWS_SQL = WITH_CLASSIFIED + """
 SELECT id, window_start_ms, window_start_ms + 5000 AS window_end_ms,
        row_number() OVER (PARTITION BY id, window_start_ms ORDER BY ts_ms, seq) - 1 AS pos,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoline.functions import is_valid_payload, parse_line
@@ -141,6 +141,37 @@ def latest_event_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(latest, "latest_event_per_entity")
 
 
+def _floor_div(value: Column, by: int) -> Column:
+    """Whole quotient rounded down, exact for all 64-bit values."""
+    quotient = F.call_function("div", value, F.lit(by))
+    return quotient - F.when(value % by < 0, 1).otherwise(0)
+
+
+def repair_event_times(spark: SparkSession, tables_dir: str, tolerance_ms: int = 86_400_000) -> DataFrame:
+    """Events stamped in seconds, microseconds or nanoseconds, with their time in milliseconds.
+
+    A time fits if it is at most ``tolerance_ms`` away from the arrival.  Of
+    mutations whose time doesn't, those that fit in another unit go to a table of
+    valid events; the others have neither unit nor new time and go to quarantine.
+    """
+    fits = lambda ms: ms.between(F.col("arrival_ms") - tolerance_ms, F.col("arrival_ms") + tolerance_ms)
+    ts = F.col("ts_ms")
+    units = {
+        "seconds": F.try_multiply(ts, F.lit(1000)), "microseconds": _floor_div(ts, 1000), "nanoseconds": _floor_div(ts, 1_000_000)
+    }
+    fixes = F.coalesce(*[
+        F.when(fits(ms), F.struct(F.lit(unit).alias("unit"), ms.alias("fixed_ts_ms"))) for unit, ms in units.items()
+    ])
+    odd = inputs.mutations(spark, tables_dir).where(~fits(ts)).withColumn("_fix", fixes)
+    found = write_table(
+        odd.select("seq", "id", "operation", "ts_ms", "_fix.unit", "_fix.fixed_ts_ms", "arrival_ms"), "odd_event_times"
+    )
+    repaired = found.where(F.col("unit").isNotNull())
+    write_table(repaired.select("id", "operation", F.col("fixed_ts_ms").alias("ts_ms"), "seq", "arrival_ms"), "repaired_event_times")
+    write_table(found.where(F.col("unit").isNull()).drop("unit", "fixed_ts_ms"), "unrepaired_event_times")
+    return found.drop("arrival_ms")
+
+
 # Check SQL (DuckDB over the same tables), used by tests.
 STREAM_SCAN_SQL = WITH_LINES + "\nSELECT seq, shard_id, value, arrival_ms FROM lines"
 
@@ -183,6 +214,16 @@ ENTITY_EVENT_COUNTS_SQL = WITH_MUTATIONS + """
 SELECT id, count(*) AS n_events, min(ts_ms) AS min_ts_ms, max(ts_ms) AS max_ts_ms
 FROM mutations GROUP BY id"""
 
+REPAIR_EVENT_TIMES_SQL = WITH_MUTATIONS + """,
+u AS (SELECT *, ts_ms::HUGEINT * 1000 AS s, floor(ts_ms::DECIMAL(38, 6) / 1000)::HUGEINT AS us,
+             floor(ts_ms::DECIMAL(38, 6) / 1000000)::HUGEINT AS ns FROM mutations),
+f AS (SELECT *, CASE WHEN abs(s - arrival_ms) <= 86400000 THEN 'seconds' WHEN abs(us - arrival_ms) <= 86400000 THEN 'microseconds'
+                     WHEN abs(ns - arrival_ms) <= 86400000 THEN 'nanoseconds' END AS unit
+      FROM u WHERE abs(ts_ms::HUGEINT - arrival_ms) > 86400000)
+SELECT seq, id, operation, ts_ms, unit,
+       CAST(CASE unit WHEN 'seconds' THEN s WHEN 'microseconds' THEN us WHEN 'nanoseconds' THEN ns END AS BIGINT) AS fixed_ts_ms
+FROM f"""
+
 LATEST_EVENT_PER_ENTITY_SQL = WITH_TIMED + """
 SELECT id, ts_ms, seq, operation, n_events FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, seq DESC) AS rn,

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoline.functions import render_text, window_start, wire_line
-from chronoline.operators.lateness import classify
+from chronoline.operators.lateness import classify, slowest_close
 from chronoline.operators.ordering import collect_items, item_struct, positions, sort_items
+from chronoline.operators.parsing import timed_events, valid_mutations
 from chronoline.plans import inputs
 from chronoline.plans.inputs import WITH_CLASSIFIED, WITH_MUTATIONS, WITH_TIMED
-from chronoline.settings import ARRIVAL_WINDOW_MS, EVENT_WINDOW_MS, WATERMARK_DELAY_MS
+from chronoline.settings import ARRIVAL_WINDOW_MS, EVENT_WINDOW_MS, WATERMARK_DELAY_MS, checkpoint_root
 from chronoline.sources.sinks import print_in_entity_order, print_lines, write_table
 
 ORDERED_COLUMNS = ["id", "window_start_ms", "window_end_ms", "pos", "operation", "ts_ms", "seq"]
@@ -77,6 +78,21 @@ def reorder_event_time_replay(spark: SparkSession, tables_dir: str) -> DataFrame
     return write_table(replay_rows(inputs.timed(spark, tables_dir)), "reorder_event_time_replay")
 
 
+def reorder_event_time_per_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same, but a window closes only once event time has passed it in every shard.
+
+    So it goes when one reader for each shard feeds the job: shards that lag lose fewer events.
+    """
+    lines = inputs.stream_lines(spark, tables_dir)
+    parsed = timed_events(valid_mutations(lines, keep=["seq", "shard_id"])).select("id", "operation", "ts_ms", "seq", "shard_id")
+    shards = [row[0] for row in lines.select("shard_id").distinct().collect()]
+    checkpoint_root(spark)
+    events = parsed.checkpoint()
+    labelled = classify(events.drop("shard_id"), closes=slowest_close(events, shards=shards))
+    emitted = with_window(labelled.where(F.col("status") == "emitted").drop("status"), "ts_ms", EVENT_WINDOW_MS)
+    return write_table(order_in_windows(emitted).select(*ORDERED_COLUMNS), "reorder_event_time_per_shard")
+
+
 def reorder_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each entity's events in time order per 1 s arrival window, every valid event kept."""
     rows = reorder_processing_time_rows(inputs.mutations(spark, tables_dir))
@@ -194,6 +210,18 @@ SELECT id, window_start_ms, window_start_ms + 5000 AS window_end_ms,
        operation, ts_ms, seq
 FROM classified WHERE status = 'emitted'"""
 
+REORDER_EVENT_TIME_PER_SHARD_SQL = WITH_TIMED + """,
+sharded AS (SELECT t.*, r.shard_id FROM timed t JOIN (SELECT DISTINCT seq, shard_id FROM stream_records) r USING (seq)),
+closes AS (
+  SELECT window_start_ms, CASE WHEN count(first_seq) = count(*) THEN max(first_seq) END AS close_seq
+  FROM (SELECT w.window_start_ms, s.shard_id,
+               (SELECT min(seq) FROM sharded e WHERE e.shard_id = s.shard_id AND e.ts_ms >= w.window_start_ms + 6000) AS first_seq
+        FROM (SELECT DISTINCT window_start_ms FROM timed) w, (SELECT DISTINCT shard_id FROM stream_records) s)
+  GROUP BY window_start_ms)
+SELECT id, window_start_ms, window_start_ms + 5000 AS window_end_ms,
+       row_number() OVER (PARTITION BY id, window_start_ms ORDER BY ts_ms, seq) - 1 AS pos, operation, ts_ms, seq
+FROM timed JOIN closes USING (window_start_ms) WHERE seq <= close_seq"""
+
 REORDER_PROCESSING_TIME_SQL = WITH_MUTATIONS + """
 SELECT id, window_start_ms, window_start_ms + 1000 AS window_end_ms,
        row_number() OVER (PARTITION BY id, window_start_ms ORDER BY ts_ms, seq) - 1 AS pos,

@@ -58,6 +58,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<name>.parquet`` under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -8,6 +8,7 @@ the arrival time stamped by the stream and the payload bytes.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,8 +105,8 @@ def read_stream_records_stream(
     return records
 
 
-def scan_records(records: DataFrame) -> DataFrame:
-    """Records as text lines: ``seq, shard_id, value, arrival_ms``.
+def scan_records(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Records as text lines: ``seq, shard_id, value, arrival_ms`` and the columns in ``also``.
 
     ``value`` is the payload decoded as UTF-8 with invalid byte runs replaced,
     ``arrival_ms`` the arrival time in epoch milliseconds, rounded down.
@@ -116,4 +117,5 @@ def scan_records(records: DataFrame) -> DataFrame:
         "shard_id",
         decode_payload(F.col("data")).alias("value"),
         epoch_ms(F.col("arrival_ts")).alias("arrival_ms"),
+        *also,
     )

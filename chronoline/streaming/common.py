@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,6 +31,36 @@ def run_once(writer: DataStreamWriter, timeout_s: float | None = None) -> Stream
     return finish(writer.trigger(availableNow=True).start(), timeout_s)
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def keep_state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB on the executors' disks, not on the JVM heap."""
+    before = spark.conf.get(STATE_PROVIDER, None)
+    spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER)
+        else:
+            spark.conf.set(STATE_PROVIDER, before)
+
+
+def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
+    """Process batch after batch until the source has nothing new and no window is left to close, then stop.
+
+    For sources that cut their input into batches themselves, which ``availableNow`` would end after the first.
+    """
+    query = writer.trigger(processingTime="0 seconds").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 def stream_mutations(
     spark: SparkSession,
     source: str,

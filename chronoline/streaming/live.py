@@ -1,12 +1,12 @@
 """Reorder by the wall clock at processing time, flushing windows when input goes quiet.
 
-Each entity's events are buffered in its group state, tagged with the
-1 s window of the processing clock in which they arrived.  On every call
-(new data or a timeout) windows that have ended are sorted by
-``(ts_ms, seq)`` and emitted, and the timeout is set to the end of the
-oldest window still open, so a quiet entity is flushed on time and a busy
-one cannot postpone its own flush.  Event time only orders events inside a
-window; disorder across windows survives, as in the batch arrival-time job.
+An event belongs to the 1 s window of the processing clock in which its
+micro-batch runs.  Each entity and window has a state of its own: a list that
+events are appended to, and a timer at the window's end.  When it fires, the
+window is sorted by ``(ts_ms, seq)``, emitted and forgotten.  A call therefore
+writes only its new events, however many are held, and a busy entity cannot
+postpone its flush.  Event time only orders events inside a window; disorder
+across windows survives, as in the batch arrival-time job.
 """
 
 from __future__ import annotations
@@ -15,76 +15,59 @@ import math
 import time
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from chronoline.functions import epoch_ms, window_start
 from chronoline.plans.reorder import ORDERED_COLUMNS
 from chronoline.settings import ARRIVAL_WINDOW_MS, fresh_path, table_path
 from chronoline.shipping import ship_by_value
-from chronoline.streaming.common import stream_mutations
+from chronoline.streaming.common import keep_state_on_disk, stream_mutations
 
 ship_by_value(__name__)
 
 OUTPUT_SCHEMA = (
     "id string, window_start_ms bigint, window_end_ms bigint, pos bigint, operation string, ts_ms bigint, seq bigint"
 )
-STATE_SCHEMA = "w array<bigint>, ts array<bigint>, seq array<bigint>, op array<string>"
-BUFFER_COLUMNS = ["window_start_ms", "ts_ms", "seq", "operation"]
-
-
-def _flush(key: str, ready: pd.DataFrame, size_ms: int) -> pd.DataFrame:
-    ordered = ready.sort_values(["window_start_ms", "ts_ms", "seq"], kind="stable").reset_index(drop=True)
-    ordered["pos"] = ordered.groupby("window_start_ms").cumcount().astype(np.int64)
-    ordered["id"] = key
-    ordered["window_end_ms"] = ordered["window_start_ms"] + size_ms
-    return ordered[ORDERED_COLUMNS]
-
-
-def live_reorder_state(size_ms: int = ARRIVAL_WINDOW_MS):
-    """The per-entity state function for ``applyInPandasWithState``."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now = int(state.getCurrentProcessingTimeMs())
-        parts = []
-        if state.exists:
-            w, ts, seq, op = state.get
-            parts.append(pd.DataFrame({"window_start_ms": list(w), "ts_ms": list(ts), "seq": list(seq), "operation": list(op)}))
-        current = now - now % size_ms
-        for pdf in batches:
-            if len(pdf):
-                fresh = pdf[["ts_ms", "seq", "operation"]].copy()
-                fresh.insert(0, "window_start_ms", current)
-                parts.append(fresh)
-        buffered = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=BUFFER_COLUMNS)
-        ended = (buffered["window_start_ms"] + size_ms) <= now
-        if ended.any():
-            yield _flush(key[0], buffered[ended], size_ms)
-        left = buffered[~ended]
-        if len(left):
-            state.update((
-                left["window_start_ms"].astype("int64").tolist(),
-                left["ts_ms"].astype("int64").tolist(),
-                left["seq"].astype("int64").tolist(),
-                left["operation"].tolist(),
-            ))
-            oldest_end = int(left["window_start_ms"].min()) + size_ms
-            state.setTimeoutDuration(max(oldest_end - now, 1))
-        elif state.exists:
-            state.remove()
-
-    return step
+EVENT = ["ts_ms", "seq", "operation"]
+EMITTED_ROWS = 10_000  # rows of a window handed over at once
+
+
+class WindowBuffer(StatefulProcessor):
+    """The events of one entity in one window, held until the window ends."""
+
+    def __init__(self, size_ms: int = ARRIVAL_WINDOW_MS) -> None:
+        self.size_ms = size_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.events = handle.getListState("events", "ts_ms bigint, seq bigint, operation string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            self.events.appendList(list(batch[EVENT].itertuples(index=False, name=None)))
+        # A window that ended while its batch was waiting is flushed by the next one.
+        self.handle.registerTimer(max(key[1] + self.size_ms, timerValues.getCurrentProcessingTimeInMs() + 1))
+        yield pd.DataFrame(columns=ORDERED_COLUMNS)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        held = sorted(self.events.get(), key=lambda event: (event[0], event[1]))
+        self.events.clear()
+        for first in range(0, len(held), EMITTED_ROWS):
+            rows = pd.DataFrame(held[first : first + EMITTED_ROWS], columns=EVENT)
+            rows["id"], rows["window_start_ms"], rows["window_end_ms"] = key[0], key[1], key[1] + self.size_ms
+            rows["pos"] = range(first, first + len(rows))
+            yield rows[ORDERED_COLUMNS]
 
 
 def live_reorder_rows(mutations: DataFrame, size_ms: int = ARRIVAL_WINDOW_MS) -> DataFrame:
     """Streaming rows reordered per entity and wall-clock window (append mode)."""
-    return mutations.select("id", "ts_ms", "seq", "operation").groupBy("id").applyInPandasWithState(
-        live_reorder_state(size_ms),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
+    window = window_start(epoch_ms(F.current_timestamp()), size_ms).alias("window_start_ms")
+    keyed = mutations.select("id", window, *EVENT)
+    return keyed.groupBy("id", "window_start_ms").transformWithStateInPandas(
+        WindowBuffer(size_ms), OUTPUT_SCHEMA, "Append", "ProcessingTime"
     )
 
 
@@ -104,14 +87,15 @@ def run_live(
     no entity holds buffered events.
     """
     rows = live_reorder_rows(stream_mutations(spark, source))
-    query = (
-        rows.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(processingTime=f"{trigger_ms} milliseconds")
-        .start()
-    )
+    with keep_state_on_disk(spark):
+        query = (
+            rows.writeStream.format("parquet")
+            .option("path", out_path)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(processingTime=f"{trigger_ms} milliseconds")
+            .start()
+        )
     deadline = math.inf if timeout_s is None else time.monotonic() + timeout_s
     try:
         quiet, seen = 0, None

@@ -9,11 +9,14 @@ from ``posexplode``.  A window's buffered list lives in one task's state.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoline.functions import render_text
 from chronoline.operators.ordering import item_struct
+from chronoline.operators.parsing import valid_mutations
 from chronoline.plans.records import DROP_MALFORMED_SQL
 from chronoline.plans.reorder import ORDERED_COLUMNS, REORDER_EVENT_TIME_SQL, REORDER_PROCESSING_TIME_SQL
 from chronoline.settings import (
@@ -24,12 +27,13 @@ from chronoline.settings import (
     fresh_path,
     table_path,
 )
+from chronoline.sources.records import read_stream_records, scan_records
+from chronoline.sources.shard_log import ROWS_PER_BATCH, read_shard_log, write_shard_log
 from chronoline.sources.sinks import print_in_entity_order
-from chronoline.streaming.common import event_clock_window, run_once, stream_mutations, timed_stream
+from chronoline.streaming.common import event_clock_window, run_once, run_until_drained, stream_mutations, timed_stream
 
 
-def _ordered_windows(keyed: DataFrame, clock: str, size_ms: int, delay_ms: int, offset_ms: int) -> DataFrame:
-    watermarked = keyed.withWatermark(clock, f"{delay_ms} milliseconds")
+def _ordered_windows(watermarked: DataFrame, clock: str, size_ms: int, offset_ms: int) -> DataFrame:
     lists = watermarked.groupBy("id", event_clock_window(size_ms, clock, offset_ms).alias("_w")).agg(
         F.sort_array(F.collect_list(item_struct())).alias("_items")
     )
@@ -50,13 +54,31 @@ def reorder_event_time_rows_stream(
     mutations: DataFrame, size_ms: int = EVENT_WINDOW_MS, delay_ms: int = WATERMARK_DELAY_MS
 ) -> DataFrame:
     """Streaming event-time reorder of a stream of valid mutations (append mode)."""
-    return _ordered_windows(timed_stream(mutations), "_event_clock", size_ms, delay_ms, MIN_TS_MS)
+    watermarked = timed_stream(mutations).withWatermark("_event_clock", f"{delay_ms} milliseconds")
+    return _ordered_windows(watermarked, "_event_clock", size_ms, MIN_TS_MS)
+
+
+def reorder_by_slowest_rows_stream(
+    inputs: list[DataFrame], size_ms: int = EVENT_WINDOW_MS, delay_ms: int = WATERMARK_DELAY_MS
+) -> DataFrame:
+    """Streaming event-time reorder of several inputs, each with a watermark of its own.
+
+    Spark goes by the least of them (``spark.sql.streaming.multipleWatermarkPolicy``
+    is ``min`` by default), so a window closes once every input has passed it
+    and one that lags loses no events.  After a restart, every input has to
+    deliver an event before windows close again.
+    """
+    delay = f"{delay_ms} milliseconds"
+    merged = reduce(DataFrame.unionByName, [timed_stream(one).withWatermark("_event_clock", delay) for one in inputs])
+    return _ordered_windows(merged, "_event_clock", size_ms, MIN_TS_MS)
 
 
-def reorder_processing_time_rows_stream(mutations: DataFrame, size_ms: int = ARRIVAL_WINDOW_MS) -> DataFrame:
-    """Streaming arrival-time reorder: stored arrival time is the clock, zero delay."""
-    keyed = mutations.withColumn("_arrival_clock", F.timestamp_millis("arrival_ms"))
-    return _ordered_windows(keyed, "_arrival_clock", size_ms, 0, 0)
+def reorder_processing_time_rows_stream(
+    mutations: DataFrame, size_ms: int = ARRIVAL_WINDOW_MS, clock_ms: str = "clock_ms"
+) -> DataFrame:
+    """Streaming arrival-time reorder: ``clock_ms``, which never runs back from batch to batch, is the clock; zero delay."""
+    keyed = mutations.withColumn("_arrival_clock", F.timestamp_millis(clock_ms)).withWatermark("_arrival_clock", "0 seconds")
+    return _ordered_windows(keyed, "_arrival_clock", size_ms, 0)
 
 
 def start_reorder(
@@ -86,17 +108,41 @@ def run_event_time_stream(
     return spark.read.schema(rows.schema).parquet(out_path)
 
 
+def log_mutations(records: DataFrame) -> DataFrame:
+    """Valid mutations of a shard log's records, with ``clock_ms``."""
+    return valid_mutations(scan_records(records, ["clock_ms"]), keep=["seq", "arrival_ms", "clock_ms"])
+
+
 def run_processing_time_stream(
     spark: SparkSession,
-    source: str,
+    log: str,
     out_path: str,
     checkpoint: str,
     starting: str = "earliest",
-    max_files_per_trigger: int | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
-    """Run the arrival-time stream over what ``source`` holds now; return everything emitted so far."""
-    rows = reorder_processing_time_rows_stream(stream_mutations(spark, source, starting, max_files_per_trigger, checkpoint))
-    run_once(start_reorder(rows, out_path, checkpoint))
+    """Run the arrival-time stream over what a shard log holds now; return everything emitted so far.
+
+    No valid event is dropped: one that lands late joins the window that is open by then.
+    """
+    (records,) = read_shard_log(spark, log, checkpoint, rows_per_batch, starting)
+    rows = reorder_processing_time_rows_stream(log_mutations(records))
+    run_until_drained(start_reorder(rows, out_path, checkpoint))
+    return spark.read.schema(rows.schema).parquet(out_path)
+
+
+def run_by_slowest_shard(
+    spark: SparkSession,
+    log: str,
+    out_path: str,
+    checkpoint: str,
+    shards: list[str],
+    rows_per_batch: int = ROWS_PER_BATCH,
+) -> DataFrame:
+    """Run the event-time stream with one reader for each of ``shards``; return everything emitted so far."""
+    readers = read_shard_log(spark, log, checkpoint, rows_per_batch, shards=shards)
+    rows = reorder_by_slowest_rows_stream([log_mutations(records) for records in readers])
+    run_until_drained(start_reorder(rows, out_path, checkpoint))
     return spark.read.schema(rows.schema).parquet(out_path)
 
 
@@ -111,9 +157,8 @@ def reorder_event_time_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 def reorder_processing_time_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change stream reordered per entity and 1 s arrival window, arrival time as clock."""
     run = fresh_path(spark, "reorder_processing_time_stream")
-    return run_processing_time_stream(
-        spark, table_path(tables_dir, "stream_records"), run + "/rows", run + "/checkpoint"
-    )
+    write_shard_log(read_stream_records(spark, table_path(tables_dir, "stream_records")), run + "/log")
+    return run_processing_time_stream(spark, run + "/log", run + "/rows", run + "/checkpoint")
 
 
 def print_reordered_streams(spark: SparkSession, tables_dir: str, echo: bool = True) -> DataFrame:

@@ -39,7 +39,7 @@ SKETCH_BITS = 512
 SLACK = 3.5  # standard deviations by which an estimate may fall short of the threshold
 BLOCK_SHINGLES = 200_000  # shingles, and
 BLOCK_DOCS = 500  # documents compared with each other in one block
-PACK_DOCS = 5_000  # documents whose blocks are handled in one task
+PACK_SHINGLES = 1_000_000  # shingles of all blocks that are handled in one task
 
 SIGNED = pa.schema([
     ("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
@@ -109,23 +109,36 @@ def _links(frame: pd.DataFrame, shingle: int, threshold: float, most: int) -> pd
     frame = frame.drop_duplicates(["block", "node"]).sort_values(["block", "node"], ignore_index=True)
     nodes, groups = frame["node"].to_numpy(), frame["joined"].to_numpy()
     sketches = np.stack(frame["sketch"].to_numpy()).view(np.uint64)
+    # A document's set is built once, however many blocks it is in.
+    single = frame.drop_duplicates("node")
+    codes: list[np.ndarray] = []
+    for chunk in text_chunks(single["text"]):
+        found, bounds = ngram_sets(chunk, shingle, SPACED_BYTES)
+        codes += np.split(found, bounds[1:-1])
+    place = dict(zip(single["node"].tolist(), range(len(single))))
+    mine = np.array([place[node] for node in nodes.tolist()])
+    sizes = np.array([len(found) for found in codes])[mine]
     sets: dict[int, set] = {}
+    unlike: set[tuple[int, int]] = set()
     links: list[tuple[int, int]] = []
 
-    def shingles(row: int) -> set:
-        node = nodes[row]
-        if node not in sets:
-            sets[node] = set(ngram_sets([frame["text"].iloc[row] or ""], shingle, SPACED_BYTES)[0].tolist())
-        return sets[node]
+    def shingles(document: int) -> set:
+        if document not in sets:
+            sets[document] = set(codes[document].tolist())
+        return sets[document]
 
     block = frame["block"].to_numpy()
     edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(frame)]
     for first, last in zip(edges[:-1], edges[1:]):
-        close = []
+        pairs = []
         for row in range(first + 1, last):
-            apart = np.bitwise_count(sketches[first:row] ^ sketches[row]).sum(axis=1)
-            near = np.flatnonzero((apart <= most) & (groups[first:row] != groups[row]))
-            close += [(apart[k], first + k, row) for k in near]
+            others = slice(first, row)
+            apart = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1)
+            # Sets whose sizes differ too much can't be similar enough.
+            alike = np.minimum(sizes[others], sizes[row]) >= threshold * np.maximum(sizes[others], sizes[row]) - 1e-9
+            near = np.flatnonzero((apart <= most) & alike & (groups[others] != groups[row]))
+            pairs.append(np.stack((apart[near], near + first, np.full(len(near), row)), axis=1, dtype=np.int64, casting="unsafe"))
+        close = np.concatenate(pairs) if pairs else np.zeros((0, 3), np.int64)
         top = {group: group for group in groups[first:last].tolist()}
 
         def find(group: int) -> int:
@@ -134,15 +147,18 @@ def _links(frame: pd.DataFrame, shingle: int, threshold: float, most: int) -> pd
                 group = top[group]
             return group
 
-        for _, one, other in sorted(close):
+        for _, one, other in close[np.argsort(close[:, 0], kind="stable")].tolist():
             a, b = find(int(groups[one])), find(int(groups[other]))
-            if a != b:
-                left, right = shingles(one), shingles(other)
-                shared = len(left & right)
-                if shared >= threshold * (len(left) + len(right) - shared) - 1e-9:
-                    top[b] = a
-                    links.append((nodes[one], nodes[other]))
-        sets.clear()
+            pair = int(mine[one]), int(mine[other])
+            if a == b or pair in unlike:
+                continue
+            left, right = shingles(pair[0]), shingles(pair[1])
+            shared = len(left & right)
+            if shared >= threshold * (len(left) + len(right) - shared) - 1e-9:
+                top[b] = a
+                links.append((nodes[one], nodes[other]))
+            else:
+                unlike.add(pair)
     return pd.DataFrame(links, columns=["node", "root"], dtype=np.int64)
 
 
@@ -226,8 +242,9 @@ def odd_sketch_duplicates(
         "odd-sketch-members",
     )
 
-    def compared(blocks: DataFrame, rows: int, name: str) -> DataFrame:
-        packs = max(1, math.ceil(rows / PACK_DOCS))
+    def compared(blocks: DataFrame, crowds: DataFrame, name: str) -> DataFrame:
+        # A group in several parts is in the blocks of all pairs of them.
+        packs = max(1, math.ceil((crowds.agg(F.sum(F.col("weight") * F.col("parts"))).first()[0] or 0) / PACK_SHINGLES))
         return staged(
             blocks.join(sources, "node").groupBy(F.pmod("block", F.lit(packs))).applyInPandas(
                 lambda frame: _links(frame, shingle, threshold, most), "node long, root long"
@@ -263,7 +280,7 @@ def odd_sketch_duplicates(
     blocks = rays.unionByName(centres).select(
         F.xxhash64("hub", "part").alias("block"), "node", F.col("node").alias("joined"), "sketch"
     )
-    links = compared(blocks, around.count(), "odd-sketch-hub-links")
+    links = compared(blocks, stars, "odd-sketch-hub-links")
     # Then, within bands that hold several groups, all documents that may link two of them.
     joined = _joined(links, "odd-sketch-groups")
     grouped = staged(
@@ -298,7 +315,7 @@ def odd_sketch_duplicates(
     crossing = placed.select(
         F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"), "node", "joined", "sketch"
     )
-    more = compared(crossing, rest.count(), "odd-sketch-more-links")
+    more = compared(crossing, crowds, "odd-sketch-more-links")
     roots = _joined(links.union(more), "odd-sketch-components")
     named = classes.select(*sets, "node", "least_id", "copies").join(roots, "node", "left").withColumn(
         "joined", F.coalesce("joined", "node")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from chronoline.llm.components import components
 from chronoline.llm.near_duplicates import bands_for, mix_light, ngram_sets
-from chronoline.llm.staging import attach_groups, read_table, staged, text_chunks
+from chronoline.llm.staging import attach_groups, possible_matches, read_table, staged, text_chunks
 from chronoline.llm.words import SPACED_BYTES, mix
 from chronoline.shipping import ship_by_value
 
@@ -204,7 +204,7 @@ def odd_sketch_duplicates(
     """
     bands = bands_for(threshold, rows_per_band, recall)
     most = most_different(threshold, bands * rows_per_band)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text", "doc_id").alias("text_key"))
     signed = staged(
         texts.mapInArrow(
             lambda batches: _signatures(batches, shingle, rows_per_band, bands),
@@ -217,7 +217,7 @@ def odd_sketch_duplicates(
     classes = staged(
         signed.filter("n_shingles > 0").groupBy(*sets).agg(
             F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles"),
-            F.min("text_key").alias("text_key"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+            F.min(F.struct("text_key", "doc_id")).alias("source"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
         ).withColumn("node", F.monotonically_increasing_id()),
         "odd-sketch-classes",
     )
@@ -229,12 +229,12 @@ def odd_sketch_duplicates(
     # How many documents share bands with each one; the hub of a group has the most.
     sharing = shared.groupBy("node").agg(F.sum("docs").alias("company"))
     nodes = staged(
-        classes.join(sharing, "node").select("node", "company", "n_shingles", "text_key", "sketch"), "odd-sketch-nodes"
+        classes.join(sharing, "node").select("node", "company", "n_shingles", "source", "sketch"), "odd-sketch-nodes"
     )
-    one_text = texts.select("text_key", "text").join(nodes.select("text_key").distinct(), "text_key", "left_semi")
+    wanted = nodes.select("node", "source.text_key", F.col("source.doc_id").alias("source_id"))
+    found = possible_matches(texts, wanted.select("text_key"), "text_key").join(wanted, "text_key")
     sources = staged(
-        one_text.groupBy("text_key").agg(F.first("text").alias("text")).join(nodes.select("node", "text_key"), "text_key")
-        .select("node", "text"),
+        found.filter(F.col("doc_id").eqNullSafe(F.col("source_id"))).groupBy("node").agg(F.first("text").alias("text")),
         "odd-sketch-texts",
     )
     members = staged(

@@ -13,6 +13,8 @@ from chronoline.settings import fresh_path, table_path
 # are never more frequent keys than its inverse.
 FREQUENT_SHARE = 0.001
 
+MAP_SLOTS = 1 << 20  # words of 64 bits in a map of hashes
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -48,6 +50,20 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str
     return here.unionByName(moved)
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose 64-bit hash ``key`` is not in ``wanted``, before they have to be moved.
+
+    The wanted hashes set bits in a map of at most ``MAP_SLOTS`` words, which is
+    small enough for every task whatever the data.  A full map lets more rows
+    through, so an exact join has to follow.
+    """
+    slot = F.pmod(F.col(key), F.lit(MAP_SLOTS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(shiftright(`{key}`, 32), 64) AS int))")
+    words = wanted.groupBy(slot.alias("map_slot")).agg(F.bit_or(bit).alias("map_bits"))
+    marked = rows.withColumn("map_slot", slot).join(F.broadcast(words), "map_slot")
+    return marked.filter(F.col("map_bits").bitwiseAND(bit) != 0).drop("map_slot", "map_bits")
+
+
 def text_chunks(texts: Iterable, limit: int = 1 << 20) -> Iterator[list[str]]:
     """Cut texts into lists of about ``limit`` characters, so that work arrays stay small.
 

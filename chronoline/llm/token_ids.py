@@ -1,8 +1,9 @@
-"""Token ids of many texts with a tokenizer file, encoding each distinct piece of text once.
+"""Token ids of many texts with a tokenizer file, encoding each distinct word once.
 
-Tokenizers cut text at white space before anything else.  Texts are cut there
-first, each new piece is encoded by the tokenizer, and its ids are reused
-wherever the piece comes back, which gives the same ids as encoding whole texts.
+Tokenizers cut text at white space before anything else.  Texts are cut at
+single spaces first, each new piece is encoded by the tokenizer, and its ids are
+reused wherever the piece comes back, which gives the same ids as encoding whole
+texts.  Plain words go to the tokenizer's model alone, very many at a time.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 import sys
+from collections.abc import Iterable
 from itertools import chain
 from types import ModuleType
 
+import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 from chronoline.shipping import ship_by_value
@@ -27,11 +29,23 @@ _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 # White space with the letters after it, if a space, a full stop or a comma ends them; else up to the next space.
 _PIECE = re.compile(f"[{_SPACE}]*(?:[{_LETTER}]+(?=[{_SPACE}.,]|\\Z)|[^{_SPACE}]+)|[{_SPACE}]+")
 
-_WORD = re.compile(f" [{_LETTER}]+")
+_LETTERS = re.compile(f"[{_LETTER}]+")
+_WORD = re.compile(f"[{_SPACE}]*[{_LETTER}]+")
+_SPACED_WORD = re.compile(f" [{_LETTER}]+")
+
+# A space that other white space or the end follows: there, pieces can't be encoded one by one.
+_WIDE_GAP = re.compile(f" (?:[{_SPACE}]|\\Z)")
 
 CACHED_PIECES = 1_000_000  # about 150 MB; pieces met later are encoded again each time
 
 
+def _plain_words(pieces: set[str]) -> set[str]:
+    """Those of ``pieces`` that hold nothing but letters."""
+    letters = set(filter(str.isalpha, pieces))
+    ascii_letters = set(filter(str.isascii, letters))
+    return ascii_letters.union(filter(_LETTERS.fullmatch, letters.difference(ascii_letters)))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Contents of a tokenizer file in ``folder``, by default the one in ``TOKENIZER_DIR``.
 
@@ -46,53 +60,117 @@ _BYTE_FORM = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 _LINE_END = _BYTE_FORM.pre_tokenize_str("\n")[0][0]
 
 
-def _word_tokenizer(tokenizer_json: str) -> Tokenizer | None:
-    """The model alone, for words in byte form; None unless the tokenizer leaves a space and its word in one part."""
-    parts = json.loads(tokenizer_json)
-    cut = parts["pre_tokenizer"] or {}
-    if parts["normalizer"] or cut.get("type") != "ByteLevel" or cut["add_prefix_space"] or not cut["use_regex"]:
-        return None
-    return Tokenizer.from_str(json.dumps(parts | {"pre_tokenizer": None, "post_processor": None, "added_tokens": []}))
+_SPACE_FORM = _BYTE_FORM.pre_tokenize_str(" ")[0][0]
 
 
-class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
+def _keeps_spaces(parts: dict) -> bool | None:
+    """Whether a word in the tokenizer's model starts with its space; None if words may be cut or changed in other ways.
 
-    Special tokens' strings inside a text are ordinary text.
+    One kind of tokenizer leaves a space and its word together.  The other puts
+    text in lower case, keeps runs of letters without white space, and marks the
+    ends of words.
     """
+    changes = [step["type"] for step in (parts["normalizer"] or {}).get("normalizers", [parts["normalizer"] or {"type": "none"}])]
+    cuts = (parts["pre_tokenizer"] or {}).get("pretokenizers", [parts["pre_tokenizer"] or {"type": "none"}])
+    last = cuts[-1]
+    if last["type"] != "ByteLevel" or last["add_prefix_space"]:
+        return None
+    if changes == ["none"] and len(cuts) == 1 and last["use_regex"]:
+        return True
+    letters = len(cuts) == 2 and cuts[0]["type"] == "Split" and cuts[0]["behavior"] == "Removed" and cuts[0]["invert"]
+    letters = letters and parts["model"].get("end_of_word_suffix")
+    if letters and "[\\p{L}]+" in cuts[0]["pattern"].get("Regex", "").split("|") and changes == ["NFC", "Replace", "Lowercase"]:
+        return False
+    return None
+
+
+class Encoder:
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does without adding special tokens."""
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        parts = json.loads(tokenizer_json)
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._words = _word_tokenizer(tokenizer_json)
+        self._special = [token["content"] for token in parts["added_tokens"]]
+        self._known: dict[str, bytes] = {}  # by piece, with the white space before it
+        self._after_space: dict[str, bytes] = {}  # by piece that a single space goes before
+        self._spaced = _keeps_spaces(parts)
+        # With these tokens a word begins, or ends.
+        mark = parts["model"].get("end_of_word_suffix")
+        vocabulary = parts["model"]["vocab"] if self._spaced is not None else {}
+        self._edges = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._edges[[i for t, i in vocabulary.items() if (t.startswith(_SPACE_FORM) if self._spaced else t.endswith(mark))]] = True
+        alone = {"type": "Split", "pattern": {"String": "\n"}, "behavior": "Removed", "invert": False}
+        self._model = Tokenizer.from_str(
+            json.dumps(parts | {"normalizer": None, "pre_tokenizer": alone, "post_processor": None, "added_tokens": []})
+        )
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [_PIECE.findall(text) for text in texts]
-        new = set(chain.from_iterable(pieces)).difference(self._known)
-        full = len(self._known) + len(new) > CACHED_PIECES
-        self._learn(new)
-        ids = [b"".join(map(self._known.__getitem__, found)) for found in pieces]
+        cut = [[] if self._whole(text) else text.split(" ") for text in texts]
+        new = set(chain.from_iterable(pieces[1:] for pieces in cut)).difference(self._after_space)
+        words = _plain_words(new)
+        ended: dict[str, str] = {}  # words with full stops or commas after them
+        mixed: dict[str, list[str]] = {}
+        for piece in new.difference(words):
+            word = piece.rstrip(".,")
+            if word != piece and word.isalpha() and (word.isascii() or _LETTERS.fullmatch(word)):
+                ended[piece] = word
+            else:
+                mixed[piece] = _PIECE.findall(" " + piece)
+        firsts = [_PIECE.findall(pieces[0]) if pieces else [] for pieces in cut]
+        rest = {text: _PIECE.findall(text) for text, pieces in zip(texts, cut) if not pieces and not self._has_special(text)}
+        ends = {piece[len(word) :] for piece, word in ended.items()}
+        others = ends.union(chain.from_iterable(chain(mixed.values(), firsts, rest.values()))).difference(self._known)
+        same = {piece: piece.strip() for piece in filter((_WORD if self._spaced is False else _SPACED_WORD).fullmatch, others)}
+        words = words.union(ended.values(), same.values()).difference(self._after_space)
+        known, after_space = self._known, self._after_space
+        full = len(known) + len(after_space) + len(others) + len(new.union(words)) > CACHED_PIECES
+        after_space.update(self._word_ids(list(words)))
+        known.update((piece, after_space[word]) for piece, word in same.items())
+        known.update(self._piece_ids(list(others.difference(same))))
+        after_space.update((piece, after_space[word] + known[piece[len(word) :]]) for piece, word in ended.items())
+        after_space.update((piece, b"".join(map(known.__getitem__, found))) for piece, found in mixed.items())
+        ids = []
+        for text, pieces, first in zip(texts, cut, firsts):
+            if pieces:
+                start = b"".join(map(known.__getitem__, first))
+                ids.append(start + b"".join(map(after_space.__getitem__, pieces[1:])))
+            elif text in rest:
+                ids.append(b"".join(map(known.__getitem__, rest[text])))
+            else:
+                ids.append(np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
         if full:
-            for piece in new:
-                del self._known[piece]
+            for learned, pieces in ((known, others), (after_space, new.union(words))):
+                for piece in pieces:
+                    del learned[piece]
         return ids
 
-    def _learn(self, pieces: set[str]) -> None:
-        words = [p for p in pieces if _WORD.fullmatch(p)] if self._words else []
-        if words:
+    def _has_special(self, text: str) -> bool:
+        return any(token in text for token in self._special)
+
+    def _whole(self, text: str) -> bool:
+        """Whether a text can't be cut at its single spaces."""
+        return self._has_special(text) or _WIDE_GAP.search(text) is not None
+
+    def _word_ids(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        """The ids of plain words with a space before them."""
+        if words and self._spaced is not None:
             # All words are put in byte form at once; a line end, which no word holds, parts them.
-            (in_bytes, _), = _BYTE_FORM.pre_tokenize_str("\n".join(words))
-            self._keep(words, self._words, in_bytes.split(_LINE_END))
-        others = list(pieces.difference(words))
-        self._keep(others, self._tokenizer, others)
-
-    def _keep(self, pieces: list[str], tokenizer: Tokenizer, forms: list[str]) -> None:
-        # The fast form leaves out character offsets, which nobody needs here.
-        for piece, found in zip(pieces, tokenizer.encode_batch_fast(forms, add_special_tokens=False)):
-            ids = found.ids
-            self._known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            forms = " " + "\n ".join(words) if self._spaced else "\n".join(words).lower()
+            (in_bytes, _), = _BYTE_FORM.pre_tokenize_str(forms)
+            # The fast form leaves out character offsets, which nobody needs here.
+            found, = self._model.encode_batch_fast([in_bytes.replace(_LINE_END, "\n")], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            edges = 4 * np.flatnonzero(self._edges[ids])
+            if len(edges) == len(words):
+                data = ids.tobytes()
+                cuts = [*edges.tolist(), len(data)] if self._spaced else [0, *(edges + 4).tolist()]
+                return zip(words, map(data.__getitem__, map(slice, cuts, cuts[1:])))
+        return ((piece[1:], ids) for piece, ids in self._piece_ids([" " + word for word in words]))
+
+    def _piece_ids(self, pieces: list[str]) -> Iterable[tuple[str, bytes]]:
+        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return ((piece, np.array(encoding.ids, "<u4").tobytes()) for piece, encoding in zip(pieces, found))
 
 
 def worker_encoder(tokenizer_json: str) -> Encoder:

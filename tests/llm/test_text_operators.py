@@ -43,7 +43,6 @@ def test_words_match_the_pattern():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_gives_the_tokenizers_ids(name):
     plain = Tokenizer.from_str(tokenizer_file(name))
-    plain.encode_special_tokens = True
     encoder = Encoder(tokenizer_file(name))
     for _ in range(2):  # the second time from memory
         for text, ids in zip(ODD_TEXTS, encoder.encode(ODD_TEXTS)):

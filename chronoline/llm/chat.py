@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoline.llm.staging import read_table, staged
+from chronoline.llm.staging import map_frames, read_table, staged
 from chronoline.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -247,15 +247,11 @@ def repair_roles(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         costs.groupBy("conv").applyInPandas(_part_ends, "conv string, part long, cut long, first long, last long"),
         "conversation-parts",
     )
-    return (
-        rows.join(ends, PART, "left")
-        .repartition(*PART)
-        .sortWithinPartitions(*order)
-        .mapInPandas(
-            _render,
-            "conv_id long, turn long, role string, repaired_role string, action string, inserted array<string>,"
-            " rendered string",
-        )
+    return map_frames(
+        rows.join(ends, PART, "left").repartition(*PART).sortWithinPartitions(*order),
+        _render,
+        "conv_id long, turn long, role string, repaired_role string, action string, inserted array<string>, rendered string",
+        ["conv_id", "turn"],
     )
 
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoline.llm.staging import read_table, staged, text_chunks, with_row_key
+from chronoline.llm.staging import map_frames, read_table, staged, text_chunks, with_row_key
 from chronoline.llm.words import mix, split_words
 from chronoline.shipping import ship_by_value
 
@@ -184,15 +184,16 @@ def _find_passages(docs: DataFrame, benchmark: DataFrame, window: int, keyed: bo
     passes = max(1, math.ceil(size / BENCHMARK_CHARS))
     docs = docs.select("doc_id", "row_key", "text")
     if passes > 1 and not keyed:
-        docs = with_row_key(docs.drop("row_key"), "benchmark-documents")
+        docs = with_row_key(docs.drop("row_key"), "benchmark-documents").select("row_key", "row.*")
     found = None
     for number in range(passes):
         part = benchmark.select("item_id", "text").filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
         rows = part.filter("text IS NOT NULL").withColumn("item_id", F.col("item_id").cast("string")).collect()
         tables = build_patterns([r.text for r in rows], window)
         names = [r.item_id for r in rows]
-        more = docs.select("doc_id", "row_key", "text").mapInPandas(
-            lambda frames, tables=tables, names=names: _search(frames, tables, names), FOUND
+        more = map_frames(
+            docs.select("doc_id", "row_key", "text"),
+            lambda frames, tables=tables, names=names: _search(frames, tables, names), FOUND, ["doc_id"],
         )
         found = more if found is None else found.union(more)
     if passes > 1:
@@ -226,5 +227,5 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark passage."""
     rows = with_row_key(docs, "decontamination-documents")
-    hit = _find_passages(rows, benchmark, WINDOW, keyed=True).filter(F.size("spans") > 0)
-    return rows.join(staged(hit.select("row_key"), "contaminated"), "row_key", "left_anti").select(*docs.columns)
+    hit = _find_passages(rows.select("row_key", "row.doc_id", "row.text"), benchmark, WINDOW, keyed=True).filter(F.size("spans") > 0)
+    return rows.join(staged(hit.select("row_key"), "contaminated"), "row_key", "left_anti").select("row.*")

@@ -9,6 +9,7 @@ compared byte for byte.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -23,6 +24,10 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 BROADCAST_DIGESTS = 100_000  # repeated digests that may be broadcast; with more, all texts are compared
 
 
+# What ranks the copies of a text: the largest id, then the earliest run (``since`` falls from run to run), then the row.
+KEEPER = ["id", "since", "place"]
+
+
 def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -30,7 +35,7 @@ def sha256(text: Column) -> Column:
 def _follow(spark: SparkSession, source: str, schema: StructType, state_dir: str) -> DataFrame:
     """Feed stored documents to the keyed state; return each digest's latest entry.
 
-    ``source`` is a folder of Parquet files with ``digest, id, place``.  Files
+    ``source`` is a folder of Parquet files with ``digest`` and ``KEEPER``.  Files
     that an earlier run with the same ``state_dir`` has read are skipped.
     """
     session = spark.newSession()
@@ -44,7 +49,7 @@ def _follow(spark: SparkSession, source: str, schema: StructType, state_dir: str
         .option("maxFileAge", "36500d")
         .parquet(source)
         .groupBy("digest")
-        .agg(F.max(F.struct("id", "place")).alias("keeper"), F.count(F.lit(1)).alias("group_size"))
+        .agg(F.max(F.struct(*KEEPER)).alias("keeper"), F.count(F.lit(1)).alias("group_size"))
     )
 
     def save(batch: DataFrame, number: int) -> None:
@@ -75,7 +80,9 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, st
 
     ``digest`` only has to be equal for equal texts; different texts with one
     digest are told apart.  The state is written to ``state_dir``, a fresh
-    shared folder by default.
+    shared folder by default.  Later runs with the same state count the texts of
+    earlier ones, compare with them in full, and keep none that an earlier run
+    kept under the same id or a larger one.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -85,17 +92,18 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, st
     mine = f"{source}/run={uuid.uuid4().hex}"
     marked = docs.select(
         F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), digest(text).alias("digest"),
-        F.monotonically_increasing_id().alias("place"),
+        F.lit(-time.time_ns()).alias("since"), F.monotonically_increasing_id().alias("place"),
     )
     marked.write.parquet(mine)
     rows = spark.read.schema(marked.schema).parquet(mine)
-    schema = rows.select("digest", "id", "place").schema
+    every_run = spark.read.schema(marked.select(F.struct("doc.text").alias("doc"), "digest", *KEEPER).schema).parquet(source)
+    schema = rows.select("digest", *KEEPER).schema
     groups = staged(_follow(spark, source, schema, state_dir), "exact-groups")
     text = F.coalesce(F.col("doc.text"), F.lit(""))
 
     # Compare whole texts where a digest was hit again.
     repeated = groups.filter("group_size > 1").select("digest")
-    suspects = rows.select("digest", text.alias("text"))
+    suspects = every_run.select("digest", text.alias("text"))
     if repeated.count() <= BROADCAST_DIGESTS:
         suspects = suspects.join(F.broadcast(repeated), "digest", "left_semi")
     clashes = staged(
@@ -104,13 +112,13 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, st
     ).select("digest")
 
     result = ["doc", "digest", "keep_id", "group_size", "kept"]
-    verdict = [F.col("keeper.id").alias("keep_id"), F.struct("id", "place").eqNullSafe(F.col("keeper")).alias("kept")]
+    verdict = [F.col("keeper.id").alias("keep_id"), F.struct(*KEEPER).eqNullSafe(F.col("keeper")).alias("kept")]
     if clashes.isEmpty():
         return attach_groups(rows, groups, ["digest"], "group_size").select("*", *verdict).select(*result)
     # Different texts share a digest: group those by the texts themselves.
     apart = rows.join(clashes, "digest", "left_semi").withColumn("text", text)
-    by_text = apart.groupBy("digest", "text").agg(
-        F.max(F.struct("id", "place")).alias("keeper"), F.count(F.lit(1)).alias("group_size")
+    by_text = every_run.join(clashes, "digest", "left_semi").withColumn("text", text).groupBy("digest", "text").agg(
+        F.max(F.struct(*KEEPER)).alias("keeper"), F.count(F.lit(1)).alias("group_size")
     )
     clear = rows.join(clashes, "digest", "left_anti")
     clear = attach_groups(clear, groups.join(clashes, "digest", "left_anti"), ["digest"], "group_size")

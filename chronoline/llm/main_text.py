@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from chronoline.llm.staging import read_table
+from chronoline.llm.staging import map_frames, read_table
 from chronoline.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -202,8 +202,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     White space inside a block is one space, and nothing of the article is
     dropped or cut.
     """
-    return pages.select("page_id", "url", "html").mapInPandas(
-        _extract, "page_id long, url string, text string, n_chars long"
+    return map_frames(
+        pages.select("page_id", "url", "html"), _extract, "page_id long, url string, text string, n_chars long", ["page_id"]
     )
 
 

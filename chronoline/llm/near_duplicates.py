@@ -179,7 +179,7 @@ def _blocks(classes: DataFrame, candidates: DataFrame, block_ngrams: int) -> Dat
     return alone.union(apart)
 
 
-def near_duplicates(
+def _row_classes(
     docs: DataFrame,
     ngram: int = NGRAM,
     threshold: float = THRESHOLD,
@@ -187,19 +187,7 @@ def near_duplicates(
     recall: float = RECALL,
     block_ngrams: int = BLOCK_NGRAMS,
 ) -> DataFrame:
-    """``doc_id, class_id, n_links`` for every row of ``docs`` (``doc_id``, ``text``; others are ignored).
-
-    Two documents are linked when the Jaccard similarity of their sets of
-    ``ngram``-word sequences is at least ``threshold``.  ``class_id`` is the
-    least doc_id that can be reached over links, ``n_links`` the number of
-    documents linked directly, exact copies included.
-
-    Texts without words (null, empty, only punctuation) have no links and are
-    their own class.  Rows that share a doc_id are linked if their texts are,
-    and each gets a row.  A row with a null doc_id keeps it; if all copies of a
-    text lack an id, they are linked to each other only and their class_id is a
-    negative number made from the text.
-    """
+    """``near_duplicates`` for rows whose ``doc_id`` is unique and not null."""
     bands = bands_for(threshold, rows_per_band, recall)
     signed = staged(
         docs.select("doc_id", "text").mapInPandas(
@@ -210,12 +198,10 @@ def near_duplicates(
     )
     worded = signed.filter("n_grams > 0")
     # Equal n-gram sets are one class from here on.
-    unnamed = -F.abs(F.xxhash64("set_a", "set_b") % F.lit(1 << 62)) - 1
     classes = staged(
         worded.groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.max("n_grams").alias("n_grams"),
-             F.first("bands").alias("bands"))
-        .withColumn("rep", F.coalesce("least_id", unnamed)),
+        .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.max("n_grams").alias("n_grams"),
+             F.first("bands").alias("bands")),
         "near-duplicate-classes",
     )
     hashes = staged(classes.select("rep", F.explode("bands").alias("band")), "near-duplicate-bands")
@@ -226,7 +212,7 @@ def near_duplicates(
     stars = attach_groups(hashes, buckets, ["band"], "docs").select(F.col("rep").alias("node"), "root")
     blocks = _blocks(classes, components(stars), block_ngrams)
     # One text per class is enough.
-    sources = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("rep"), "text")
+    sources = docs.select(F.col("doc_id").alias("rep"), "text")
     checked = staged(
         sources.join(blocks, "rep")
         .groupBy("family", "a", "b")
@@ -253,6 +239,40 @@ def near_duplicates(
     )
 
 
+def near_duplicates(
+    docs: DataFrame,
+    ngram: int = NGRAM,
+    threshold: float = THRESHOLD,
+    rows_per_band: int = ROWS_PER_BAND,
+    recall: float = RECALL,
+    block_ngrams: int = BLOCK_NGRAMS,
+) -> DataFrame:
+    """``doc_id, class_id, n_links`` for every row of ``docs`` (``doc_id``, ``text``; others are ignored).
+
+    Two documents are linked when the Jaccard similarity of their sets of
+    ``ngram``-word sequences is at least ``threshold``.  ``class_id`` is the
+    least doc_id that can be reached over links, ``n_links`` the number of
+    documents linked directly, exact copies included.
+
+    Texts without words (null, empty, only punctuation) have no links and are
+    their own class.  Each row counts on its own, also if ids repeat.  A row
+    with a null doc_id keeps it; where no row of a class has an id, neither has
+    the class.
+    """
+    rows = with_row_key(docs.select("doc_id", "text"), "near-duplicate-documents")
+    found = _row_classes(
+        rows.select(F.col("row_key").alias("doc_id"), "row.text"), ngram, threshold, rows_per_band, recall, block_ngrams
+    )
+    named = staged(
+        found.withColumnRenamed("doc_id", "row_key").join(rows.select("row_key", "row.doc_id"), "row_key"), "near-duplicate-rows"
+    )
+    least = staged(
+        named.groupBy("class_id").agg(F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("members")),
+        "near-duplicate-ids",
+    )
+    return attach_groups(named, least, ["class_id"], "members").select("doc_id", F.col("least_id").alias("class_id"), "n_links")
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every row of ``documents``."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
@@ -264,11 +284,11 @@ def one_per_class(docs: DataFrame) -> DataFrame:
     A null doc_id ranks above all others; of rows that share the least one, an arbitrary one stays.
     """
     rows = with_row_key(docs, "near-duplicate-documents")
-    classes = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).filter("n_links > 0")
+    classes = _row_classes(rows.select(F.col("row_key").alias("doc_id"), "row.text")).filter("n_links > 0")
     members = staged(
-        classes.select(F.col("doc_id").alias("row_key"), "class_id").join(rows.select("row_key", "doc_id"), "row_key"),
+        classes.select(F.col("doc_id").alias("row_key"), "class_id").join(rows.select("row_key", "row.doc_id"), "row_key"),
         "near-duplicate-rows",
     )
     kept = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least"))
     dropped = members.join(kept.select(F.col("least.row_key").alias("row_key")), "row_key", "left_anti").select("row_key")
-    return rows.join(staged(dropped, "near-duplicates-dropped"), "row_key", "left_anti").select(*docs.columns)
+    return rows.join(staged(dropped, "near-duplicates-dropped"), "row_key", "left_anti").select("row.*")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoline.llm.staging import read_table, text_chunks
+from chronoline.llm.staging import map_frames, read_table, text_chunks
 from chronoline.llm.token_ids import tokenizer_file, worker_encoder
 from chronoline.shipping import ship_by_value
 
@@ -126,7 +126,7 @@ def _pack(frames: Iterator[pd.DataFrame], tokenizer_json: str, capacity: int, en
             ids = frame["doc_id"].iloc[done : done + len(chunk)]
             done += len(chunk)
             for doc_id, found in zip(ids, encoder.encode(chunk)):
-                packer.add(None if pd.isna(doc_id) else int(doc_id), found + end)
+                packer.add(doc_id, found + end)
             packer.pack(POOL_TOKENS)
             yield packer.rows()
     if packer is not None:
@@ -148,9 +148,9 @@ def pack_documents(
     Each task packs the documents it reads, so nothing is shuffled; only the
     last few sequences of a task may be far from full.
     """
-    return (
-        docs.select("doc_id", "text", F.spark_partition_id().alias("task"))
-        .mapInPandas(lambda frames: _pack(frames, tokenizer_json, capacity, end_id), PIECES)
+    return map_frames(
+        docs.select("doc_id", "text", F.spark_partition_id().alias("task")),
+        lambda frames: _pack(frames, tokenizer_json, capacity, end_id), PIECES, ["doc_id"],
     )
 
 

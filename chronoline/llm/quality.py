@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoline.llm.staging import read_table, staged, text_chunks
+from chronoline.llm.staging import map_frames, read_table, staged, text_chunks
 from chronoline.llm.words import utf8_buffer, words_in
 from chronoline.shipping import ship_by_value
 
@@ -240,7 +240,7 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, score`` for every row: the probability, from the text alone, that its quality label is 1."""
-    return docs.select("doc_id", "text").mapInPandas(lambda frames: _scores(frames, model), "doc_id long, score double")
+    return map_frames(docs.select("doc_id", "text"), lambda frames: _scores(frames, model), "doc_id long, score double", ["doc_id"])
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_key(df: DataFrame, name: str) -> DataFrame:
-    """``df``, stored, with a unique number for every row in ``row_key``; ids may be null or repeat."""
-    return staged(df.withColumn("row_key", F.monotonically_increasing_id()), name)
+    """``row_key, row``: the rows of ``df``, stored whole, each with a unique number; ids may be null or repeat."""
+    return staged(df.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), name)
+
+
+def map_frames(rows: DataFrame, function: Callable, schema: str, ids: Sequence[str]) -> DataFrame:
+    """``mapInPandas`` that hands the 64-bit numbers in ``ids`` through as text.
+
+    In pandas, a column of numbers with nulls turns into floating point, which
+    changes large ones.  ``ids`` are columns of ``rows`` and of the result.
+    """
+    as_text = {name: F.col(name).cast("string") for name in ids}
+    for name in ids:
+        schema = schema.replace(f"{name} long", f"{name} string")
+    return rows.withColumns(as_text).mapInPandas(function, schema).withColumns({name: F.col(name).cast("long") for name in ids})
 
 
 def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:

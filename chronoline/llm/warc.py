@@ -49,12 +49,14 @@ def archive_pages(pages: DataFrame, path: str) -> None:
         .filter("copies > 1"),
         "page-copies",
     )
+    # A page that occurs with several payloads revisits only where the payload is the same.
     keys = rows.select("page_id", "digest").filter("page_id IS NOT NULL")
     revisits = staged(
-        attach_groups(keys, copies, ["digest"], "copies").filter("page_id > first_id").select("page_id", "first_id").distinct(),
+        attach_groups(keys, copies, ["digest"], "copies").filter("page_id > first_id")
+        .select("page_id", "digest", "first_id").distinct(),
         "page-revisits",
     )
-    rows = rows.join(revisits, "page_id", "left")
+    rows = rows.join(revisits, ["page_id", "digest"], "left")
     revisit = F.col("first_id").isNotNull()
     body = F.when(revisit, F.lit("")).otherwise(F.col("html"))
 

@@ -41,6 +41,15 @@ def test_copies_of_an_earlier_run(spark, scratch_dir):
     assert later["c"].group_size == 1
 
 
+def test_a_second_run_over_the_same_rows_keeps_none(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "a"), (2, "bb"), (None, "ccc")], "doc_id long, text string")
+    for digest in (exact_duplicates.sha256, lambda text: F.lit(b"one digest for all")):
+        state = f"{scratch_dir}/{id(digest)}"
+        assert exact_duplicates.find_copies(docs, digest, state).filter("kept").count() == 3
+        again = exact_duplicates.find_copies(docs, digest, state).collect()
+        assert [(r.kept, r.group_size) for r in again] == [(False, 2)] * 3
+
+
 def test_components(spark):
     rng = np.random.default_rng(5)
     edges = [(int(a), int(b)) for a, b in rng.integers(0, 300, (220, 2))] + [(i, i + 1) for i in range(1000, 1040)]

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 ColumnLike = str | Column
 
+PART_ITEMS = 100_000  # events in one row of a long list
+
 
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -143,6 +145,25 @@ def sort_items(items: ColumnLike) -> Column:
     return F.sort_array(_col(items))
 
 
+def sorted_parts(df: DataFrame, groups: Sequence[str], part_items: int = PART_ITEMS) -> DataFrame:
+    """Each group's events in time order, as lists of at most ``part_items``: ``*groups, part, n_items, items``.
+
+    For groups whose list would not fit one row or one task.  Parts count from
+    0; all but a group's last are full, so an event's place follows from its part.
+    """
+    placed = positions(df, groups, F.col("ts_ms"), ["seq", "operation"], "_pos")
+    part = F.floor(F.col("_pos") / part_items).cast("bigint").alias("part")
+    return placed.groupBy(*groups, part).agg(
+        F.count(F.lit(1)).alias("n_items"), sort_items(F.collect_list(item_struct())).alias("items")
+    )
+
+
+def unpack_parts(df: DataFrame, keep: Sequence[str], part_items: int = PART_ITEMS) -> DataFrame:
+    """One row per event of ``sorted_parts``: ``*keep, idx, <item fields>``, ``idx`` being its place in the whole group."""
+    items = df.select(*keep, "part", F.posexplode("items").alias("_at", "_item"))
+    return items.select(*keep, (F.col("part") * part_items + F.col("_at")).alias("idx"), "_item.*")
+
+
 def merge_lists(
     df: DataFrame,
     groups: Sequence[str],

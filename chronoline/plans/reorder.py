@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chronoline.functions import render_text, window_start, wire_line
 from chronoline.operators.lateness import classify, slowest_close
-from chronoline.operators.ordering import collect_items, item_struct, positions, sort_items
+from chronoline.operators.ordering import PART_ITEMS, collect_items, item_struct, positions, sort_items, sorted_parts
 from chronoline.operators.parsing import timed_events, valid_mutations
 from chronoline.plans import inputs
 from chronoline.plans.inputs import WITH_CLASSIFIED, WITH_MUTATIONS, WITH_TIMED
@@ -115,6 +115,12 @@ def sort_window_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lists
 
 
+def sort_window_parts(spark: SparkSession, tables_dir: str, part_items: int = PART_ITEMS) -> DataFrame:
+    """``sort_window_list`` for windows of any size: each list is stored in numbered parts of bounded length."""
+    windowed = with_window(inputs.timed(spark, tables_dir).drop("event_time"), "ts_ms", EVENT_WINDOW_MS)
+    return write_table(sorted_parts(windowed, ["id", "window_start_ms", "window_end_ms"], part_items), "sorted_window_parts")
+
+
 def tied_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, ts_ms) pairs holding several events, with their operations in seq order.
 
@@ -233,6 +239,13 @@ SELECT id, window_start_ms, window_start_ms + 5000 AS window_end_ms, count(*) AS
        list({'ts_ms': ts_ms, 'seq': seq, 'operation': operation} ORDER BY ts_ms, seq, operation) AS items
 FROM timed GROUP BY id, window_start_ms"""
 
+SORT_WINDOW_PARTS_SQL = WITH_TIMED + """,
+n AS (SELECT *, (row_number() OVER (PARTITION BY id, window_start_ms ORDER BY ts_ms, seq, operation) - 1) // 100000 AS part
+      FROM timed)
+SELECT id, window_start_ms, window_start_ms + 5000 AS window_end_ms, part, count(*) AS n_items,
+       list({'ts_ms': ts_ms, 'seq': seq, 'operation': operation} ORDER BY ts_ms, seq, operation) AS items
+FROM n GROUP BY id, window_start_ms, part"""
+
 TIED_EVENTS_SQL = WITH_TIMED + """
 SELECT id, ts_ms, count(*) AS n_events, list(operation ORDER BY seq, operation) AS operations
 FROM timed GROUP BY id, ts_ms HAVING count(*) >= 2"""

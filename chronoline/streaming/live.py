@@ -25,12 +25,10 @@ from chronoline.plans.reorder import ORDERED_COLUMNS
 from chronoline.settings import ARRIVAL_WINDOW_MS, fresh_path, table_path
 from chronoline.shipping import ship_by_value
 from chronoline.streaming.common import keep_state_on_disk, stream_mutations
+from chronoline.streaming.reorder import ORDERED_SCHEMA
 
 ship_by_value(__name__)
 
-OUTPUT_SCHEMA = (
-    "id string, window_start_ms bigint, window_end_ms bigint, pos bigint, operation string, ts_ms bigint, seq bigint"
-)
 EVENT = ["ts_ms", "seq", "operation"]
 EMITTED_ROWS = 10_000  # rows of a window handed over at once
 
@@ -67,7 +65,7 @@ def live_reorder_rows(mutations: DataFrame, size_ms: int = ARRIVAL_WINDOW_MS) ->
     window = window_start(epoch_ms(F.current_timestamp()), size_ms).alias("window_start_ms")
     keyed = mutations.select("id", window, *EVENT)
     return keyed.groupBy("id", "window_start_ms").transformWithStateInPandas(
-        WindowBuffer(size_ms), OUTPUT_SCHEMA, "Append", "ProcessingTime"
+        WindowBuffer(size_ms), ORDERED_SCHEMA, "Append", "ProcessingTime"
     )
 
 
@@ -114,7 +112,7 @@ def run_live(
             raise TimeoutError(f"live reorder did not drain in {timeout_s} s")
     finally:
         query.stop()
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(out_path)
+    return spark.read.schema(ORDERED_SCHEMA).parquet(out_path)
 
 
 def reorder_processing_time_live(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chronoline.functions import render_text
+from chronoline.functions import render_text, window_start
 from chronoline.operators.ordering import item_struct
 from chronoline.operators.parsing import valid_mutations
 from chronoline.plans.records import DROP_MALFORMED_SQL
@@ -30,8 +30,14 @@ from chronoline.settings import (
 from chronoline.sources.records import read_stream_records, scan_records
 from chronoline.sources.shard_log import ROWS_PER_BATCH, read_shard_log, write_shard_log
 from chronoline.sources.sinks import print_in_entity_order
+from chronoline.streaming.ingest import batch_folder
 from chronoline.streaming.common import event_clock_window, run_once, run_until_drained, stream_mutations, timed_stream
 
+ORDERED_SCHEMA = (
+    "id string, window_start_ms bigint, window_end_ms bigint, pos bigint, operation string, ts_ms bigint, seq bigint"
+)
+SLICE_MS = 250  # event time of a busy window that one task holds
+
 
 def _ordered_windows(watermarked: DataFrame, clock: str, size_ms: int, offset_ms: int) -> DataFrame:
     lists = watermarked.groupBy("id", event_clock_window(size_ms, clock, offset_ms).alias("_w")).agg(
@@ -108,6 +114,57 @@ def run_event_time_stream(
     return spark.read.schema(rows.schema).parquet(out_path)
 
 
+def _number_slices(slices: DataFrame, size_ms: int) -> DataFrame:
+    """Ordered rows of whole windows, each given as lists by slice of event time.
+
+    Only the sizes of a window's slices meet in one task; its events stay spread.
+    """
+    earlier = Window.partitionBy("id", "_w").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = slices.select(
+        "id", "_w", "_slice", F.coalesce(F.sum(F.size("_items")).over(earlier), F.lit(0)).alias("_before")
+    )
+    start = (F.unix_millis(F.col("_w.start")) + F.lit(MIN_TS_MS)).alias("window_start_ms")
+    rows = slices.join(before, ["id", "_w", "_slice"]).select("id", start, "_before", F.posexplode("_items").alias("_at", "_item"))
+    return rows.select(
+        "id", "window_start_ms", (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+        (F.col("_before") + F.col("_at")).cast("bigint").alias("pos"), "_item.operation", "_item.ts_ms", "_item.seq",
+    )
+
+
+def run_sliced_event_time_stream(
+    spark: SparkSession,
+    source: str,
+    out_path: str,
+    checkpoint: str,
+    slice_ms: int = SLICE_MS,
+    size_ms: int = EVENT_WINDOW_MS,
+    delay_ms: int = WATERMARK_DELAY_MS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The event-time stream for windows that are too large for one task; returns everything emitted so far.
+
+    State holds a window's events in slices of ``slice_ms`` of event time, which
+    are spread over tasks.  All slices of a window close in one micro-batch, where
+    the events get their positions.  A repeated batch replaces its own rows.
+    """
+    watermarked = timed_stream(stream_mutations(spark, source, max_files_per_trigger=max_files_per_trigger, checkpoint=checkpoint))
+    slices = (
+        watermarked.withWatermark("_event_clock", f"{delay_ms} milliseconds")
+        .groupBy("id", event_clock_window(size_ms).alias("_w"), window_start(F.col("ts_ms"), slice_ms).alias("_slice"))
+        .agg(F.sort_array(F.collect_list(item_struct())).alias("_items"))
+    )
+
+    def write(batch: DataFrame, number: int) -> None:
+        closed = batch.persist()
+        try:
+            _number_slices(closed, size_ms).write.mode("overwrite").parquet(batch_folder(out_path, number))
+        finally:
+            closed.unpersist()
+
+    run_once(slices.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    return spark.read.schema(ORDERED_SCHEMA).parquet(out_path).select(*ORDERED_COLUMNS)
+
+
 def log_mutations(records: DataFrame) -> DataFrame:
     """Valid mutations of a shard log's records, with ``clock_ms``."""
     return valid_mutations(scan_records(records, ["clock_ms"]), keep=["seq", "arrival_ms", "clock_ms"])

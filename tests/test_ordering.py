@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chronoline.operators.latest import latest_per_key, merge_latest
-from chronoline.operators.ordering import merge_lists, positions, positions_single_pass, rows_before, sort_items, unpack_items
+from chronoline.operators.ordering import merge_lists, positions, positions_single_pass, rows_before, sort_items, sorted_parts, unpack_items, unpack_parts
 
 
 def brute_positions(rows):
@@ -114,3 +114,14 @@ def test_no_window_holds_a_whole_history(spark):
     assert largest <= 22
     plan = before._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window [") == 3 and plan.count("Window [sum") >= 3
+
+
+def test_long_lists_are_stored_and_unpacked_in_parts(spark):
+    rows = [("hot", (k * 7) % 40, k, f"op{k}") for k in range(103)] + [("cold", 1, 0, "op")]
+    df = spark.createDataFrame(rows, "id string, ts_ms long, seq long, operation string")
+    parts = sorted_parts(df, ["id"], part_items=10)
+    sizes = sorted((r.part, r.n_items) for r in parts.where("id = 'hot'").collect())
+    assert sizes == [(k, 10) for k in range(10)] + [(10, 3)]
+    found = sorted((r.id, r.idx, r.ts_ms, r.seq) for r in unpack_parts(parts, ["id"], 10).collect())
+    expected = [("hot", k, t, s) for k, (t, s) in enumerate(sorted((t, s) for i, t, s, _ in rows if i == "hot"))]
+    assert found == [("cold", 0, 1, 0)] + expected

@@ -14,7 +14,12 @@ from chronoline.streaming.dedupe import start_dedupe
 from chronoline.streaming.common import finish, run_once, stream_mutations
 from chronoline.streaming.ingest import QUARANTINE_COLUMNS, VALID_COLUMNS, read_batches, start_ingest
 from chronoline.streaming.landed import run_landed_stream
-from chronoline.streaming.reorder import reorder_event_time_rows_stream, run_event_time_stream, start_reorder
+from chronoline.streaming.reorder import (
+    reorder_event_time_rows_stream,
+    run_event_time_stream,
+    run_sliced_event_time_stream,
+    start_reorder,
+)
 from chronoline.streaming.upsert import read_keyed_table, start_latest_upsert
 
 BASE = 1_700_000_000_000
@@ -53,6 +58,21 @@ def test_event_time_stream_micro_batches_and_restart(spark, scratch_dir):
     assert got == rows + [("b", 5000, 0, 5999), ("b", 5000, 1, 6000), ("b", 5000, 2, 9000)]
 
 
+def test_a_busy_window_is_held_in_slices(spark, scratch_dir):
+    src, out, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "out", "ckpt"))
+    # Made-up events of one busy entity, many at the same time and in mixed order.
+    busy = [(k, line("busy", (k * 37) % 6000)) for k in range(500)] + [(500 + k, line("busy", 1000)) for k in range(20)]
+    land(spark, src, 0, busy[:200])
+    land(spark, src, 1, busy[200:])
+    first = run_sliced_event_time_stream(spark, src + "/*", out, ckpt, max_files_per_trigger=1)
+    assert first.count() == 0
+    land(spark, src, 2, [(900, line("z", 90_000))])
+    found = run_sliced_event_time_stream(spark, src + "/*", out, ckpt, max_files_per_trigger=1)
+    plain = run_event_time_stream(spark, src + "/*", out + "-plain", ckpt + "-plain", max_files_per_trigger=1)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.select(*found.columns).collect()))
+    assert found.where("id = 'busy'").count() == 520
+
+
 def test_ingest_restart_lands_every_record_once(spark, scratch_dir):
     src, valid, bad, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "valid", "bad", "ckpt"))
     land(spark, src, 0, [(0, line("a", 1)), (1, b"junk"), (2, None)])

@@ -61,6 +61,13 @@ BESIDE = {
     "share-links", "sidebar-widget", "site-footer", "site-header", "site-nav", "site-navigation", "social-links",
     "social-media", "social-share", "widget-area",
 }
+# Words that mark such a part in longer names as well, such as "post-comments" or "cookie-bar",
+BESIDE_WORDS = {
+    "advert", "advertisement", "comment", "comments", "consent", "cookie", "cookies", "disqus", "gdpr", "newsletter", "replies",
+    "sponsored",
+}
+# unless another word there says that it is about the state of something larger, such as "has-comments".
+STATE_WORDS = {"closed", "disabled", "enabled", "has", "hide", "is", "no", "not", "open", "show", "with", "without"}
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that end where the next of their kind starts.
@@ -86,7 +93,8 @@ def _is_beside(name: str, attributes: str, in_article: bool) -> bool:
         # The id of a section says what it is about.
         if kind.lower() != "id" or name != "section":
             labels.update("".join(values).lower().replace("_", "-").split())
-    return bool(labels & (BESIDE - passed))
+    words = [set(label.split("-")) for label in labels]
+    return bool(labels & (BESIDE - passed)) or any(w & BESIDE_WORDS and not w & STATE_WORDS for w in words)
 
 
 def _blocks(page: str) -> tuple[list[Block], set[int]]:

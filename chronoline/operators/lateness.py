@@ -213,20 +213,17 @@ def delay_sweep(
     return out.withColumn("late_fraction", F.col("n_late") / total)
 
 
-ORDER_BLOCKS = 4096  # blocks of arrival order in the two-level running maximum
-
-
 def max_time_before(events: DataFrame, order: str = "seq", ts: str = "ts_ms") -> DataFrame:
     """Add ``_max_before``: the greatest event time among events earlier in ``order``.
 
-    ``order`` (a number) is cut into equal ranges between its least and
-    greatest value.  The maximum is taken within each range, then across
-    earlier ranges (one row per range), so no task scans the whole stream.
+    Events are cut into ranges of ``order`` that hold about as many events each.
+    The maximum is taken within each range, then across earlier ranges (one row
+    per range), so no task scans the whole stream.
     """
-    bounds = events.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    lo, hi = bounds.lo or 0, bounds.hi or 0
-    width = max(1, (hi - lo) // ORDER_BLOCKS + 1)
-    keyed = events.withColumn("_block", window_start(F.col(order) - F.lit(lo), width))
+    ranges = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(events.sparkSession)
+    # Stored, so that an event's range stays the same whenever it is read.
+    keyed = events.repartitionByRange(ranges, order).withColumn("_block", F.spark_partition_id()).checkpoint()
     within = F.max(ts).over(
         Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -8,6 +8,7 @@ empty, starts at the newest record, as a consumer positioned at LATEST does.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from chronoline.sources.sinks import write_table
 from chronoline.sources.tables import SHARD_CHECKPOINTS_SCHEMA
 
 DEFAULT_CONSUMER = "reorder-by-event-time"
+RECORDS_PER_SAVE = 10_000_000
 # Positions are one row per consumer and shard; beyond this many rows the
 # join falls back from broadcast to a shuffle join.
 BROADCAST_POSITIONS_LIMIT = 100_000
@@ -67,13 +69,16 @@ def resume_and_save(
     consumer: str = DEFAULT_CONSUMER,
     records_path: str | None = None,
     positions_path: str | None = None,
+    records_per_save: int = RECORDS_PER_SAVE,
 ) -> tuple[DataFrame, DataFrame]:
     """Select the records to process after a restart, then save the positions reached.
 
-    Positions are read before the records; the selected records are written
-    first and the new checkpoint rows (one per shard, the greatest ``seq``
-    written) only after them, so a save never gets ahead of the data.
-    Returns the records as written and the positions saved by this run.
+    Positions are read before the records.  These are processed in ranges of
+    ``seq`` of about ``records_per_save`` records.  Each range is written first
+    and its positions (one row per shard, the greatest ``seq`` written) are saved
+    only after it, so a save never gets ahead of the data and a run that breaks
+    off loses one range at most.  Returns the records as written and the
+    positions saved by this run.
 
     Positions that earlier runs saved in ``positions_path`` count as well, so
     the next run with the same folder goes on where this one stopped.
@@ -85,10 +90,20 @@ def resume_and_save(
     todo = resume_records(inputs.stream_lines(spark, tables_dir), positions).select(
         "seq", "shard_id", "arrival_ms", "value"
     )
-    done = write_table(todo, "resumed_records", records_path)
-    saved = save_positions(done, consumer).select(*[f.name for f in SHARD_CHECKPOINTS_SCHEMA.fields])
-    saved.write.mode("append").parquet(positions_path or fresh_path(spark, "saved_positions"))
-    return done, saved
+    records_path = records_path or fresh_path(spark, "resumed_records")
+    positions_path = positions_path or fresh_path(spark, "saved_positions")
+    started = dt.datetime.now(dt.timezone.utc)
+    ranges = max(1, math.ceil(todo.count() / records_per_save))
+    cuts = todo.agg(F.percentile_approx("seq", [k / ranges for k in range(1, ranges)] or [0.5])).first()[0] or []
+    ends = sorted(set(cuts))[: ranges - 1]
+    names = [field.name for field in SHARD_CHECKPOINTS_SCHEMA.fields]
+    for low, high in zip([None, *ends], [*ends, None]):
+        above = F.lit(True) if low is None else F.col("seq") > low
+        below = F.lit(True) if high is None else F.col("seq") <= high
+        done = write_table(todo.where(above & below), "resumed_records", f"{records_path}/up_to={'end' if high is None else high}")
+        save_positions(done, consumer).select(*names).write.mode("append").parquet(positions_path)
+    saved = spark.read.schema(SHARD_CHECKPOINTS_SCHEMA).parquet(positions_path).where(F.col("saved_at") >= F.lit(started))
+    return spark.read.schema(todo.schema).parquet(records_path).select(*todo.columns), saved
 
 
 def resume_from_checkpoints(

@@ -56,16 +56,31 @@ def _print_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def print_lines(df: DataFrame, text: str = "text") -> int:
-    """Print one column to the executors' standard output, one line per row.
+    """Print one column on the executors, one line per row.
 
-    Each task prints its own partition, as a console sink does on a cluster;
-    rows travel to Python in Arrow batches and only the number of printed
-    lines comes back to the driver.  Order holds within a partition.
+    Each task prints its own partition; rows travel to Python in Arrow batches
+    and only the number of printed lines comes back to the driver.  Spark sends
+    what Python workers print to the executor's standard error.  Order holds
+    within a partition, and a task that is tried again prints again.
     """
     printed = df.select(text).mapInPandas(_print_batches, "n long").agg(F.sum("n").alias("n")).first()
     return int(printed.n or 0)
 
 
+def print_here(df: DataFrame, text: str = "text") -> int:
+    """Print one column to this program's standard output, each line once.
+
+    For output that someone reads.  Rows arrive partition by partition, and only
+    from tasks that ended well, so a task that is tried again doesn't repeat lines.
+    """
+    printed = 0
+    for row in df.select(text).toLocalIterator():
+        sys.stdout.write(f"{row[0]}\n")
+        printed += 1
+    sys.stdout.flush()
+    return printed
+
+
 def print_in_entity_order(
     df: DataFrame, key: str = "id", order: Sequence[str] = ("window_start_ms", "pos"), text: str = "text"
 ) -> None:
@@ -79,12 +94,12 @@ def print_in_entity_order(
 
 
 def console_stream(df: DataFrame, checkpoint: str, trigger_available_now: bool = True, text: str | None = None):
-    """Start a streaming query that prints every row of each micro-batch, on the executors.
+    """Start a streaming query that prints every row of each micro-batch to this program's standard output.
 
     ``text`` is the column to print, by default the first one.
     """
     column = text or df.columns[0]
-    writer = df.writeStream.foreachBatch(lambda batch, _: print_lines(batch, column) and None)
+    writer = df.writeStream.foreachBatch(lambda batch, _: print_here(batch, column) and None)
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)

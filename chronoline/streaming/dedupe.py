@@ -2,9 +2,8 @@
 
 The stream keeps every ``seq`` it has written in state, so a copy is dropped
 however late it arrives.  That state grows with the number of distinct
-records; on a cluster use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so it lives on local disk
-rather than the JVM heap.
+records; the job keeps it in RocksDB on the executors' disks.  A query started
+with ``start_dedupe`` does so inside ``streaming.common.keep_state_on_disk``.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronoline.plans.records import DEDUPE_STREAM_RECORDS_SQL
 from chronoline.settings import fresh_path, table_path
 from chronoline.sources.records import STREAM_RECORDS_SCHEMA, read_stream_records_stream
-from chronoline.streaming.common import run_once
+from chronoline.streaming.common import keep_state_on_disk, run_once
 
 
 def start_dedupe(
@@ -38,7 +37,8 @@ def start_dedupe(
 def dedupe_stream_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First copies of each stream record, written once per ``seq``."""
     run = fresh_path(spark, "dedupe_stream")
-    run_once(start_dedupe(spark, table_path(tables_dir, "stream_records"), run + "/records", run + "/checkpoint"))
+    with keep_state_on_disk(spark):
+        run_once(start_dedupe(spark, table_path(tables_dir, "stream_records"), run + "/records", run + "/checkpoint"))
     return spark.read.schema(STREAM_RECORDS_SCHEMA).parquet(run + "/records")
 
 

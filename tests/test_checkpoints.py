@@ -51,3 +51,13 @@ def test_resume_and_save_writes_new_positions(spark, scratch_dir):
         spark, tables, records_path=scratch_dir + "/more-records", positions_path=scratch_dir + "/positions"
     )
     assert again.count() == 0
+
+
+def test_positions_are_saved_range_by_range(spark, scratch_dir):
+    tables = data_dir("sf0.001")
+    whole, _ = resume_and_save(spark, tables)
+    done, saved = resume_and_save(spark, tables, records_path=scratch_dir + "/records", records_per_save=max(1, whole.count() // 3))
+    assert sorted(done.collect()) == sorted(whole.collect())
+    assert saved.select("saved_at").distinct().count() >= 3
+    reached = {r.shard_id: r.resume_after_seq for r in latest_positions(saved).collect()}
+    assert reached == {r.shard_id: r.m for r in done.groupBy("shard_id").agg(F.max("seq").alias("m")).collect()}

@@ -104,12 +104,13 @@ def test_latest_start_skips_stored_records(spark, scratch_dir):
     assert spark.table("latest_start").count() == 0
 
 
-def test_console_stream_prints_rendered_mutations(spark, scratch_dir):
+def test_console_stream_prints_rendered_mutations(spark, scratch_dir, capsys):
     src = os.path.join(scratch_dir, "src")
     land(spark, src, 0, [(0, line("a", 1)), (1, b"bad")])
     muts = stream_mutations(spark, src + "/*")
     text = muts.select(render_text(F.col("id"), F.col("operation"), F.col("ts_ms")).alias("text"))
     finish(console_stream(text, os.path.join(scratch_dir, "ckpt")))
+    assert capsys.readouterr().out == "Mutation{id='a', operation='op', timeStamp=1}\n"
 
 
 def test_latest_upsert_survives_restart_and_ignores_stragglers(spark, scratch_dir):

@@ -13,6 +13,8 @@ from chronoline.settings import fresh_path, table_path
 # are never more frequent keys than its inverse.
 FREQUENT_SHARE = 0.001
 
+BATCH_ROWS = 1000
+
 MAP_SLOTS = 1 << 20  # words of 64 bits in a map of hashes
 
 
@@ -20,9 +22,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python workers ``BATCH_ROWS`` rows at a time, unless the session has a number of its own.
+
+    Spark's 10,000 rows of long texts take hundreds of megabytes on both sides.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back, which cuts its lineage."""
     spark = df.sparkSession
+    use_small_batches(spark)
     path = fresh_path(spark, f"llm/{name}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -39,6 +52,7 @@ def map_frames(rows: DataFrame, function: Callable, schema: str, ids: Sequence[s
     In pandas, a column of numbers with nulls turns into floating point, which
     changes large ones.  ``ids`` are columns of ``rows`` and of the result.
     """
+    use_small_batches(rows.sparkSession)
     as_text = {name: F.col(name).cast("string") for name in ids}
     for name in ids:
         schema = schema.replace(f"{name} long", f"{name} string")

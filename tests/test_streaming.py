@@ -154,6 +154,10 @@ def test_landed_file_stream_orders_lines_and_resumes(spark, scratch_dir):
     # The straggler a:1005 lands in the batch that moves the watermark past the
     # window, so it is still accepted; the window is emitted once, in order.
     assert got == [("a", 0, 0, "first", 3), ("a", 0, 1, "late", 2), ("a", 0, 2, "second", 2)]
+    # Every part of the state is saved once per file, so there are only a few.
+    parts = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert len(parts) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_latest_start_outlasts_a_restart(spark, scratch_dir):

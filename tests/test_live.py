@@ -2,10 +2,11 @@
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from chronoline.sources.records import STREAM_RECORDS_SCHEMA
-from chronoline.streaming.live import run_live
+from chronoline.streaming.live import WindowBuffer, run_live
 
 
 def test_live_windows_flush_every_event_once_and_in_order(spark, scratch_dir):
@@ -25,3 +26,42 @@ def test_live_windows_flush_every_event_once_and_in_order(spark, scratch_dir):
         assert [(r.ts_ms, r.seq) for r in mine] == sorted((r.ts_ms, r.seq) for r in mine)
         assert all(r.window_end_ms == window[1] + 1000 for r in mine)
     assert os.path.isdir(f"{scratch_dir}/checkpoint/state")
+
+
+class Memory:
+    """State of one key, held in a list."""
+
+    def __init__(self):
+        self.values = []
+
+    def getListState(self, name, schema):
+        return self
+
+    def appendValue(self, value):
+        self.values.append(value)
+
+    def get(self):
+        return iter(self.values)
+
+    def clear(self):
+        self.values = []
+
+    def registerTimer(self, time_ms):
+        self.timer = time_ms
+
+    def getCurrentProcessingTimeInMs(self):
+        return 0
+
+
+def test_many_entities_share_one_entry_of_state():
+    # Made-up events: three of each of 5,000 entities, the latest first.
+    events = [(f"id{k}", 10 * n, n, f"op{n}") for n in (2, 1, 0) for k in range(5000)]
+    state, buffer = Memory(), WindowBuffer()
+    buffer.init(state)
+    batch = pd.DataFrame(events, columns=["id", "ts_ms", "seq", "operation"])
+    list(buffer.handleInputRows((3000, 1), iter([batch]), state))
+    assert len(state.values) == 1 and state.timer == 4000
+    found = pd.concat(buffer.handleExpiredTimer((3000, 1), state, None))
+    assert len(found) == 15_000 and not state.values
+    assert set(zip(found["pos"], found["ts_ms"], found["operation"])) == {(0, 0, "op0"), (1, 10, "op1"), (2, 20, "op2")}
+    assert (found.groupby("id")["pos"].apply(list).map(tuple) == (0, 1, 2)).all()

@@ -33,7 +33,7 @@ from chronoline.shipping import ship_by_value
 ship_by_value(__name__)
 
 LOG_SCHEMA = "seq bigint, shard_id string, partition_key string, arrival_ts timestamp, data binary, clock_ms bigint"
-ROWS_PER_BATCH = 1_000_000
+ROWS_PER_BATCH = 10_000_000  # every micro-batch takes seconds of its own, whatever it holds
 ROWS_PER_SLICE = 250_000
 BATCH_ROWS = 10_000  # rows handed to Spark at once
 NO_CLOCK = -(2**63)

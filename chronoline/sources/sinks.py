@@ -16,6 +16,8 @@ from chronoline.shipping import ship_by_value
 # Printing runs in Python workers; send this module with the tasks.
 ship_by_value(__name__)
 
+PIPE_BYTES = 4096  # written to a pipe at once, they stay together
+
 
 def write_table(
     df: DataFrame,
@@ -48,10 +50,18 @@ def _print_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     out = sys.stdout
     for batch in batches:
         lines = batch.iloc[:, 0]
-        # Tasks share the output, so each line is written whole.
+        # Tasks share the output, so lines are written whole, as many at once as a pipe takes in one piece.
+        waiting, size = [], 0
         for line in lines.astype(str):
-            out.write(line + "\n")
-            out.flush()
+            length = len(line.encode("utf-8", "replace")) + 1
+            if size + length > PIPE_BYTES and waiting:
+                out.write("".join(waiting))
+                out.flush()
+                waiting, size = [], 0
+            waiting.append(line + "\n")
+            size += length
+        out.write("".join(waiting))
+        out.flush()
         yield pd.DataFrame({"n": [len(lines)]})
 
 

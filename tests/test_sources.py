@@ -1,10 +1,14 @@
 """Readers: landed folders as numbered lines, arrival ranks, stream paths."""
 
 import os
+import sys
 import time
 
+import pandas as pd
+
 from chronoline.sources.landed import arrival_ranks, read_landed_folder
 from chronoline.sources.records import stream_source_path
+from chronoline.sources.sinks import _print_batches
 
 
 def test_landed_folder_lines_keep_bom_and_cr(spark, scratch_dir):
@@ -37,3 +41,24 @@ def test_stream_source_path_globs_a_single_file(spark, scratch_dir):
     part = [p for p in os.listdir(folder) if p.endswith(".parquet")][0]
     single = os.path.join(folder, part)
     assert stream_source_path(spark, single) == single[:-1] + "[" + single[-1] + "]"
+
+
+def test_printing_hands_over_many_whole_lines_at_once(monkeypatch):
+    class Pipe:
+        pieces, waiting = [], ""
+
+        def write(self, text):
+            self.waiting += text
+
+        def flush(self):
+            self.pieces.append(self.waiting)
+            self.waiting = ""
+
+    lines = [f"line {k} é" for k in range(1000)] + ["x" * 10_000, "last"]
+    pipe = Pipe()
+    monkeypatch.setattr(sys, "stdout", pipe)
+    counts = [int(frame["n"].sum()) for frame in _print_batches(iter([pd.DataFrame({"text": lines})]))]
+    monkeypatch.undo()
+    assert counts == [1002] and "".join(pipe.pieces) == "\n".join(lines) + "\n"
+    assert len(pipe.pieces) < 10
+    assert all(p.endswith("\n") and (len(p.encode()) <= 4096 or p.count("\n") == 1) for p in pipe.pieces)

@@ -44,32 +44,43 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     """Words, first word of each block, escaped ids and first escape of each block."""
     ids = ids.astype(np.uint64)
     n = len(ids)
-    selector = np.full(n, ESCAPE, np.int8)
-    room = np.minimum(BLOCK - np.arange(n, dtype=np.int32) % BLOCK, n - np.arange(n, dtype=np.int32))
-    wide = np.zeros(n + 1, np.int32)  # ids so far that are too wide
+    # For each place, the narrowest selector that its widest id allows, over ever longer runs of ids.
+    widest = np.zeros(n, np.uint8)
+    for bits in BITS_PER_ID[:14]:
+        widest += ids >= np.uint64(1 << bits)
+    room = np.minimum(BLOCK - np.arange(n) % BLOCK, n - np.arange(n)).astype(np.int16)
+    fitting = np.zeros(n, np.uint8)  # selectors that fit; with one, all less dense ones do
+    longest = 1
     for code in range(13, -1, -1):
-        count = IDS_PER_WORD[code]
-        np.cumsum(ids >= np.uint64(1 << BITS_PER_ID[code]), out=wide[1:])
-        if count <= n:
-            # A word never crosses a block.
-            fits = (wide[count:] == wide[: n + 1 - count]) & (room[: n + 1 - count] >= count)
-            if not fits.any():
-                break  # and no denser word fits anywhere either
-            selector[: n + 1 - count][fits] = code
+        count = int(IDS_PER_WORD[code])
+        if count > n:
+            break
+        if count > longest:
+            # Counts at most double from one selector to the next, so two shorter runs cover the longer one.
+            widest = np.maximum(widest[: longest - count], widest[count - longest :])
+            longest = count
+        # A word never crosses a block.
+        fits = (widest <= code) & (room[: n + 1 - count] >= count)
+        if not fits.any():
+            break  # and no denser word fits anywhere either
+        fitting[: n + 1 - count] += fits
+    selector = np.where(fitting, 14 - fitting.astype(np.int8), ESCAPE).astype(np.int8)
     # All blocks are walked at once, one word per step.
     starts = np.arange(0, n, BLOCK)
-    heads, cursor = [], starts
+    is_head, cursor = np.zeros(n, bool), starts
     while len(cursor):
-        heads.append(cursor)
+        is_head[cursor] = True
         cursor = cursor + IDS_PER_WORD[selector[cursor]]
         cursor = cursor[(cursor < n) & (cursor % BLOCK != 0)]
-    head = np.sort(np.concatenate(heads)) if heads else np.zeros(0, np.int64)
+    head = np.flatnonzero(is_head)
     chosen = selector[head]
     words = chosen.astype(np.uint64) << np.uint64(60)
-    for code in range(14):
+    for code in np.flatnonzero(np.bincount(chosen, minlength=16)[:ESCAPE]):
         mine = np.flatnonzero(chosen == code)
+        first, held = head[mine], words[mine]
         for k in range(IDS_PER_WORD[code]):
-            words[mine] |= ids[head[mine] + k] << np.uint64(k * BITS_PER_ID[code])
+            held |= ids[first + k] << np.uint64(k * BITS_PER_ID[code])
+        words[mine] = held
     escaped = ids[head[chosen == ESCAPE]]
     first_word = np.searchsorted(head, starts)
     first_escape = np.concatenate(([0], np.cumsum(chosen == ESCAPE)))[first_word]
@@ -78,13 +89,16 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 def decode_ids(words: np.ndarray, escaped: np.ndarray) -> np.ndarray:
     """Ids of a run of words; ``escaped`` starts with the first escaped id among them."""
-    selector = (words >> np.uint64(60)).astype(np.int64)
-    counts = IDS_PER_WORD[selector]
-    owner = np.repeat(np.arange(len(words)), counts)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    bits = BITS_PER_ID[selector][owner].astype(np.uint64)
-    ids = (words[owner] >> (place.astype(np.uint64) * bits)) & ((np.uint64(1) << bits) - np.uint64(1))
-    ids[selector[owner] == ESCAPE] = escaped[: np.count_nonzero(selector == ESCAPE)]
+    selector = (words >> np.uint64(60)).astype(np.int8)
+    ends = np.cumsum(IDS_PER_WORD[selector])
+    ids = np.zeros(ends[-1] if len(ends) else 0, np.uint64)
+    for code in np.flatnonzero(np.bincount(selector, minlength=16)[:ESCAPE]):
+        mine = np.flatnonzero(selector == code)
+        first, held = ends[mine] - IDS_PER_WORD[code], words[mine]
+        for k in range(IDS_PER_WORD[code]):
+            ids[first + k] = (held >> np.uint64(k * BITS_PER_ID[code])) & np.uint64((1 << int(BITS_PER_ID[code])) - 1)
+    escapes = ends[selector == ESCAPE] - 1
+    ids[escapes] = escaped[: len(escapes)]
     return ids
 
 

@@ -1,5 +1,6 @@
 """Operators that look at one text at a time. All texts here are made up for the tests."""
 
+import json
 import os
 import re
 import zlib
@@ -49,6 +50,32 @@ def test_encoder_gives_the_tokenizers_ids(name):
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "lower case"])
+def test_encoder_agrees_wherever_texts_can_be_cut(name):
+    source = tokenizer_file("byte_bpe_50k.json" if name == "lower case" else name)
+    if name == "lower case":  # a tokenizer of another kind
+        source = json.dumps(json.loads(source) | {"normalizer": {"type": "Lowercase"}})
+    parts = [
+        "a", "The", "word", "'s", "'", "“", " ", " ", "  ", "\n", "\n", "\n\n", "\t", "\r\n", "\xa0", "\x85", "\u2003", "\u3000", ".",
+        ",", "|", "<|ENDOFTEXT|>", "<|endoftext|>", "12", "é", "×", "÷", "ÿ", "\u0301", "\u0338", "=", "ж", "日本", "Σ", "😀", "\x1c", "#",
+    ]
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 12, 4000)]
+    expected = Tokenizer.from_str(source).encode_batch(texts, add_special_tokens=False)
+    for text, ids, plain in zip(texts, Encoder(source).encode(texts), expected, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.ids, text
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_known_words_beside_other_signs_are_not_encoded_again(monkeypatch, name):
+    encoder = Encoder(tokenizer_file(name))
+    encoder.encode(["plain words here and some more plain words here"])
+    asked, encode = [], encoder._piece_ids
+    monkeypatch.setattr(encoder, "_piece_ids", lambda pieces: asked.extend(pieces) or encode(pieces))
+    encoder.encode(["plain words; some words! more words) and words: words here? words### words\n"])
+    assert not [piece for piece in asked if re.search("[a-z]", piece)]
+
+
 def test_packing_places_every_id_once(spark):
     texts = [None, *ODD_TEXTS, "word " * 9000, "some more words " * 40]
     pieces = packing.pack_documents(documents(spark, texts), tokenizer_file("word_bpe_49k.json"), capacity=512).collect()
